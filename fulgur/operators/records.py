@@ -55,20 +55,46 @@ def ground_flag(obj: Column) -> Column:
     return F.coalesce(P.json_bool(obj, "$.struckTheGround"), F.lit(False))
 
 
+STRIKE_COLUMNS = ["station", "t", "event_time", "arrival", "tick", "is_event", "ground",
+                  "from", "to"]
+
+
+def parse_topic(topic: DataFrame, size_ms: int = HOUR_MS, tick: int = TICK_MS,
+                with_extra: bool = False) -> DataFrame:
+    """Parse every record once and derive all that later steps need.
+
+    Columns: the record id, ``key``, ``value``, ``arrival``, ``event_time``,
+    ``t``, ``station``, ``doc``, ``is_event``, the typed payload fields
+    (``timestamp``, ``power``, ``struckTheGround``, ``longitude``,
+    ``latitude``), ``ground``, ``tick``, ``from``, ``to`` and, if asked,
+    ``extra``.
+    """
+    parsed = with_payload(topic)
+    obj = F.col("_obj")
+    cols = [*RECORD_ID, "key", "value", "arrival", "event_time", "t", "station", "doc",
+            "is_event", *P.typed_event_columns(obj), ground_flag(obj).alias("ground"),
+            tick_ms(F.col("arrival"), tick).alias("tick"),
+            window_from(F.col("t"), size_ms).alias("from"),
+            window_to(F.col("t"), size_ms).alias("to")]
+    if with_extra:
+        cols.append(P.extra_fields(obj).alias("extra"))
+    return parsed.select(*cols)
+
+
+def strike_rows(parsed: DataFrame) -> DataFrame:
+    """One row per record with the columns window counts need, from the
+    output of :func:`parse_topic` (export copies removed here)."""
+    return distinct_records(parsed.select(*RECORD_ID, *STRIKE_COLUMNS), *STRIKE_COLUMNS)
+
+
 def strike_records(topic: DataFrame, size_ms: int = HOUR_MS, tick: int = TICK_MS) -> DataFrame:
     """Deduplicated records with what the window counts need.
 
     Columns: topic, partition, offset, station, t, event_time, arrival,
-    tick (ms), is_event, ground, from, to.
+    tick (ms), is_event, ground, from, to.  Only these fixed-width columns
+    cross the deduplicating shuffle.
     """
-    parsed = with_payload(topic).select(
-        *RECORD_ID, "station", "t", "event_time", "arrival", "is_event",
-        tick_ms(F.col("arrival"), tick).alias("tick"),
-        ground_flag(F.col("_obj")).alias("ground"))
-    return (distinct_records(parsed, "station", "t", "event_time", "arrival",
-                             "tick", "is_event", "ground")
-            .withColumn("from", window_from(F.col("t"), size_ms))
-            .withColumn("to", window_to(F.col("t"), size_ms)))
+    return strike_rows(parse_topic(topic, size_ms, tick))
 
 
 def decoded_records(topic: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fulgur.operators import lateness as L
 from fulgur.operators.adapter import adapter_records
 from fulgur.operators.records import strike_records
+from fulgur.plans.sql_common import ADAPTER_RECORDS, CLASSES, PANES, TOPIC_RECORDS
 from fulgur.session import apply_defaults
 from fulgur.sources.store import read_table
 
@@ -93,3 +94,57 @@ def events_adapter_panes(spark: SparkSession, tables: str) -> DataFrame:
     """Pane history of the stand-in records under their replayed arrival."""
     apply_defaults(spark)
     return L.pane_history(L.classify(adapter_records(read_table(spark, tables, "events"))))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+WATERMARK_PER_TICK_SQL = TOPIC_RECORDS + CLASSES + """
+SELECT to_timestamp(tick / 1000) AS tick, tick_max, w AS watermark FROM wm
+"""
+
+LATENESS_CLASSES_SQL = TOPIC_RECORDS + CLASSES + """
+SELECT "partition", "offset", "from", "to", to_timestamp(tick / 1000) AS tick, timing FROM cls
+"""
+
+ON_TIME_PANES_SQL = TOPIC_RECORDS + CLASSES + """
+SELECT count(*) AS strikes, "from", "to" FROM cls WHERE timing = 'ON_TIME' GROUP BY ALL
+"""
+
+LATE_PANES_SQL = TOPIC_RECORDS + CLASSES + PANES + """
+SELECT strikes, "from", "to", late_index FROM late_panes
+"""
+
+STRIKE_PANE_HISTORY_SQL = TOPIC_RECORDS + CLASSES + PANES + """
+SELECT strikes, "from", "to", pane_index, timing FROM history
+"""
+
+LIVE_STRIKE_COUNTS_SQL = TOPIC_RECORDS + CLASSES + """
+SELECT "from", "to", count(*) AS strikes,
+       count(*) FILTER (WHERE timing = 'ON_TIME') AS on_time_strikes,
+       count(*) FILTER (WHERE timing = 'LATE') AS late_strikes
+FROM cls WHERE timing <> 'DROPPED' GROUP BY ALL
+"""
+
+DROPPED_STRIKES_SQL = TOPIC_RECORDS + CLASSES + """
+SELECT "partition", "offset", "from", "to", "timestamp" AS event_time, arrival
+FROM cls WHERE timing = 'DROPPED'
+"""
+
+LATE_SHARE_BY_STATION_SQL = TOPIC_RECORDS + CLASSES + """
+SELECT station, count(*) FILTER (WHERE timing = 'ON_TIME') AS on_time,
+       count(*) FILTER (WHERE timing = 'LATE') AS late,
+       count(*) FILTER (WHERE timing = 'DROPPED') AS dropped
+FROM cls GROUP BY ALL
+"""
+
+STATION_COUNTS_STREAM_SQL = TOPIC_RECORDS + CLASSES + """
+SELECT station, "from", "to", count(*) AS strikes FROM cls WHERE timing = 'ON_TIME' GROUP BY ALL
+"""
+
+EVENTS_ADAPTER_COUNTS_SQL = ADAPTER_RECORDS + """
+SELECT count(*) AS strikes, ws - 1 AS "from", ws + 3599999 AS "to" FROM r WHERE ground GROUP BY ws
+"""
+
+EVENTS_ADAPTER_PANES_SQL = ADAPTER_RECORDS + CLASSES + PANES + """
+SELECT strikes, "from", "to", pane_index, timing FROM history
+"""

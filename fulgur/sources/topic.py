@@ -43,7 +43,20 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, fmt: str = "
         df = (spark.readStream.format("kafka")
               .option("startingOffsets", starting).options(**options).load())
         return df.select(*KAFKA_COLUMNS, F.current_timestamp().alias("arrival"))
-    return spark.readStream.schema(schemas.TOPIC).options(**options).format(fmt).load(path)
+    folder, extra = stream_location(spark, path)
+    return (spark.readStream.schema(schemas.TOPIC).options(**extra).options(**options)
+            .format(fmt).load(folder))
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """A file stream source reads a folder; a topic recorded as one file is
+    read through its parent folder with a file-name filter."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, {}
+    return str(hpath.getParent()), {"pathGlobFilter": hpath.getName()}
 
 
 def topic_records_frame(df: DataFrame, topic: str, partitions: int = 1) -> DataFrame:
