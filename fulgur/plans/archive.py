@@ -10,6 +10,7 @@ from fulgur.functions.windows import HOUR_MS
 from fulgur.operators import store_reads as R
 from fulgur.operators.counting import with_window
 from fulgur.operators.ordered import sessions, with_position
+from fulgur.plans.sql_common import ARCHIVE_GROUND_WINDOWS, UTC_DAY
 from fulgur.session import apply_defaults
 from fulgur.sources.store import read_table
 
@@ -99,14 +100,20 @@ def top_cells_per_day(spark: SparkSession, tables: str, k: int = 10) -> DataFram
 def power_stats_per_window(spark: SparkSession, tables: str) -> DataFrame:
     """Count, min, max and exact mean power of ground strikes per hour.
 
-    The mean sums 64-bit values as DECIMAL(20,0), so extremes cannot
-    overflow.
+    Powers are summed as DECIMAL(38,0), which cannot overflow; the mean is
+    the exact integral quotient plus the remainder over the count, so the
+    double is within an ulp of the true mean even at the 64-bit limits.
     """
     df = _ground_windows(spark, tables).where(F.col("power").isNotNull())
-    return df.groupBy("from", "to").agg(
+    stats = df.groupBy("from", "to").agg(
         F.count("*").alias("strikes"), F.min("power").alias("min_power"),
         F.max("power").alias("max_power"),
-        F.avg(F.col("power").cast("decimal(20,0)")).cast("double").alias("mean_power"))
+        F.sum(F.col("power").cast("decimal(38,0)")).alias("_sum"))
+    q = F.floor(F.col("_sum") / F.col("strikes"))
+    r = F.col("_sum") - q * F.col("strikes")
+    mean = q.cast("double") + r.cast("double") / F.col("strikes")
+    return stats.select("from", "to", "strikes", "min_power", "max_power",
+                        mean.alias("mean_power"))
 
 
 def strongest_strikes_per_day(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
@@ -175,3 +182,135 @@ def storm_sessions(spark: SparkSession, tables: str, gap_ms: int = 1_800_000) ->
     than ``gap_ms`` start a new session."""
     df = R.with_cells(R.ground(_archive(spark, tables)).where(F.col("timestamp").isNotNull()))
     return sessions(df, ["cell_lon", "cell_lat"], "timestamp", gap_ms)
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+_TYPED = """
+SELECT id, coalesce("timestamp", 0) AS "timestamp", coalesce(power, 0) AS power,
+       coalesce(struckTheGround, false) AS struckTheGround,
+       CASE WHEN coordinates IS NOT NULL THEN coalesce(coordinates.longitude, 0.0) END AS longitude,
+       CASE WHEN coordinates IS NOT NULL THEN coalesce(coordinates.latitude, 0.0) END AS latitude
+"""
+
+TYPED_EVENT_SCAN_SQL = _TYPED + "FROM strike_archive"
+
+EVENTS_SINCE_SQL = _TYPED + "FROM strike_archive WHERE \"timestamp\" > 1750000000000"
+
+GROUND_STRIKES_SQL = """
+SELECT id, "timestamp", power, coordinates.longitude AS longitude,
+       coordinates.latitude AS latitude
+FROM strike_archive WHERE struckTheGround
+"""
+
+COORDINATE_RANGE_CHECK_SQL = """
+SELECT * FROM (
+  SELECT id, coordinates.longitude AS longitude, coordinates.latitude AS latitude,
+    CASE WHEN coalesce(NOT coordinates.latitude BETWEEN -90 AND 90, false)
+              AND coalesce(NOT coordinates.longitude BETWEEN -180 AND 180, false) THEN 'both'
+         WHEN coalesce(NOT coordinates.latitude BETWEEN -90 AND 90, false) THEN 'latitude'
+         WHEN coalesce(NOT coordinates.longitude BETWEEN -180 AND 180, false) THEN 'longitude'
+    END AS problem
+  FROM strike_archive)
+WHERE problem IS NOT NULL
+"""
+
+ARCHIVE_DUPLICATES_SQL = """
+SELECT min(id) AS first_id, count(*) AS copies FROM strike_archive
+GROUP BY "timestamp", power, struckTheGround, coordinates, extra HAVING count(*) >= 2
+"""
+
+DAILY_GROUND_STRIKES_SQL = f"""
+SELECT {UTC_DAY} AS day, count(*) FILTER (WHERE struckTheGround) AS ground,
+       count(*) FILTER (WHERE NOT struckTheGround) AS sky,
+       count(*) FILTER (WHERE struckTheGround IS NULL) AS unknown
+FROM strike_archive WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+ARCHIVE_WINDOW_COUNTS_SQL = ARCHIVE_GROUND_WINDOWS + """
+SELECT ws - 1 AS "from", ws + 3599999 AS "to", count(*) AS strikes FROM g GROUP BY ALL
+"""
+
+HOURLY_CELL_COUNTS_SQL = ARCHIVE_GROUND_WINDOWS + """
+SELECT ws - 1 AS "from", ws + 3599999 AS "to",
+       CAST(floor(coordinates.longitude) AS INTEGER) AS cell_lon,
+       CAST(floor(coordinates.latitude) AS INTEGER) AS cell_lat, count(*) AS strikes
+FROM g WHERE coordinates.longitude IS NOT NULL AND coordinates.latitude IS NOT NULL
+GROUP BY ALL
+"""
+
+TOP_CELLS_PER_DAY_SQL = f"""
+WITH c AS (
+  SELECT {UTC_DAY} AS day, CAST(floor(coordinates.longitude) AS INTEGER) AS cell_lon,
+         CAST(floor(coordinates.latitude) AS INTEGER) AS cell_lat, count(*) AS strikes
+  FROM strike_archive
+  WHERE struckTheGround AND "timestamp" IS NOT NULL
+    AND coordinates.longitude IS NOT NULL AND coordinates.latitude IS NOT NULL
+  GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY strikes DESC, cell_lat, cell_lon)
+                AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, cell_lon, cell_lat, strikes FROM k WHERE rank <= 10
+"""
+
+POWER_STATS_PER_WINDOW_SQL = ARCHIVE_GROUND_WINDOWS + """
+SELECT ws - 1 AS "from", ws + 3599999 AS "to", count(*) AS strikes, min(power) AS min_power,
+       max(power) AS max_power, CAST(avg(CAST(power AS HUGEINT)) AS DOUBLE) AS mean_power
+FROM g WHERE power IS NOT NULL GROUP BY ALL
+"""
+
+STRONGEST_STRIKES_PER_DAY_SQL = f"""
+WITH k AS (
+  SELECT {UTC_DAY} AS day, id, power, "timestamp",
+         row_number() OVER (PARTITION BY {UTC_DAY} ORDER BY power DESC, id) AS rank
+  FROM strike_archive
+  WHERE struckTheGround AND "timestamp" IS NOT NULL AND power IS NOT NULL)
+SELECT day, CAST(rank AS INTEGER) AS rank, id, power, "timestamp" FROM k WHERE rank <= 5
+"""
+
+GROUND_SHARE_PER_HOUR_SQL = """
+WITH g AS (
+  SELECT *, "timestamp" - (("timestamp" % 3600000) + 3600000) % 3600000 AS ws
+  FROM strike_archive WHERE "timestamp" IS NOT NULL AND struckTheGround IS NOT NULL)
+SELECT ws - 1 AS "from", ws + 3599999 AS "to", count(*) AS events,
+       count(*) FILTER (WHERE struckTheGround) AS ground,
+       count(*) FILTER (WHERE struckTheGround) / count(*) AS share
+FROM g GROUP BY ALL
+"""
+
+STRIKES_NEAR_POINT_SQL = """
+WITH d AS (
+  SELECT id, "timestamp",
+    2 * 6371.0 * asin(sqrt(least(greatest(
+      pow(sin(radians(coordinates.latitude - 45.0) / 2), 2)
+      + cos(radians(45.0)) * cos(radians(coordinates.latitude))
+        * pow(sin(radians(coordinates.longitude - 10.0) / 2), 2), 0.0), 1.0))) AS distance_km
+  FROM strike_archive
+  WHERE struckTheGround AND "timestamp" >= 1748736000000 AND "timestamp" < 1751328000000
+    AND coordinates.longitude IS NOT NULL AND coordinates.latitude IS NOT NULL)
+SELECT * FROM d WHERE distance_km <= 2500.0
+"""
+
+STORM_SESSIONS_SQL = """
+WITH s AS (
+  SELECT CAST(floor(coordinates.longitude) AS INTEGER) AS cell_lon,
+         CAST(floor(coordinates.latitude) AS INTEGER) AS cell_lat, "timestamp" AS t
+  FROM strike_archive
+  WHERE struckTheGround AND "timestamp" IS NOT NULL
+    AND coordinates.longitude IS NOT NULL AND coordinates.latitude IS NOT NULL),
+p AS (SELECT *, lag(t) OVER (PARTITION BY cell_lon, cell_lat ORDER BY t) AS prev FROM s),
+n AS (SELECT *, sum(CASE WHEN prev IS NULL OR t - prev > 1800000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY cell_lon, cell_lat ORDER BY t
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM p)
+SELECT cell_lon, cell_lat, min(t) AS session_start, max(t) AS session_end, count(*) AS strikes
+FROM n GROUP BY cell_lon, cell_lat, session
+"""
+
+HEAVY_HITTER_CELLS_SQL = """
+WITH c AS (
+  SELECT CAST(floor(coordinates.longitude) AS INTEGER) AS cell_lon,
+         CAST(floor(coordinates.latitude) AS INTEGER) AS cell_lat, count(*) AS strikes
+  FROM strike_archive
+  WHERE struckTheGround AND coordinates.longitude IS NOT NULL AND coordinates.latitude IS NOT NULL
+  GROUP BY ALL)
+SELECT * FROM c WHERE strikes >= 0.005 * (SELECT sum(strikes) FROM c)
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fulgur.functions.windows import HOUR_MS
 from fulgur.operators import stored_counts as C
+from fulgur.plans.archive import archive_window_counts
+from fulgur.plans.sql_common import CURRENT
 from fulgur.session import apply_defaults
 from fulgur.sources.store import read_table
 
@@ -61,8 +63,6 @@ def count_anomalies(spark: SparkSession, tables: str, sigmas: float = 3.0) -> Da
 
 def count_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly windows whose stored count differs from a recount of events."""
-    from fulgur.plans.archive import archive_window_counts
-
     stored = C.hourly(C.current_counts(_panes(spark, tables))).select(
         "from", "to", F.col("strikes").alias("stored"))
     recount = archive_window_counts(spark, tables).withColumnRenamed("strikes", "recount")
@@ -70,3 +70,55 @@ def count_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     diff = F.coalesce("recount", F.lit(0)) - F.coalesce("stored", F.lit(0))
     return (both.select("from", "to", "stored", "recount", diff.alias("diff"))
             .where(~F.col("stored").eqNullSafe(F.col("recount"))))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+ALL_COUNTS_SQL = 'SELECT strikes, "from", "to" FROM strike_panes'
+
+CURRENT_COUNTS_SQL = CURRENT + "SELECT * FROM cur"
+
+COUNTS_IN_RANGE_SQL = CURRENT + """
+SELECT "from", "to", strikes FROM cur
+WHERE "from" + 1 >= 1749427200000 AND "to" + 1 <= 1750032000000
+"""
+
+LATE_CORRECTION_DELTAS_SQL = """
+WITH d AS (SELECT DISTINCT "from", "to", strikes FROM strike_panes)
+SELECT "from", "to", strikes,
+       CAST(row_number() OVER (PARTITION BY "from", "to" ORDER BY strikes) AS INTEGER) AS pane_rank,
+       strikes - coalesce(lag(strikes) OVER (PARTITION BY "from", "to" ORDER BY strikes), 0) AS delta
+FROM d
+"""
+
+ROLLING_24H_COUNTS_SQL = CURRENT + """
+, h AS (SELECT "from", "to", strikes FROM cur WHERE "to" - "from" = 3600000)
+SELECT a."from", a."to", a.strikes, sum(b.strikes) AS last_24h
+FROM h a JOIN h b ON b."from" > a."from" - 86400000 AND b."from" <= a."from"
+GROUP BY ALL
+"""
+
+COUNT_ANOMALIES_SQL = CURRENT + """
+, h AS (SELECT "from", "to", strikes FROM cur WHERE "to" - "from" = 3600000),
+k AS (SELECT h."from", h."to", h.strikes, g.k FROM h, range(1, 169) g(k)),
+s AS (
+  SELECT k."from", k."to", k.strikes,
+         sum(coalesce(p.strikes, 0)) / 168.0 AS mean,
+         sqrt(greatest(sum(coalesce(p.strikes, 0) * coalesce(p.strikes, 0)) / 168.0
+                       - pow(sum(coalesce(p.strikes, 0)) / 168.0, 2), 0)) AS sd
+  FROM k LEFT JOIN h p ON p."from" = k."from" - k.k * 3600000
+  GROUP BY ALL)
+SELECT * FROM s
+WHERE "from" - 168 * 3600000 >= (SELECT min("from") FROM h) AND strikes > mean + 3 * sd
+"""
+
+COUNT_RECONCILIATION_SQL = CURRENT + """
+, st AS (SELECT "from", "to", strikes AS stored FROM cur WHERE "to" - "from" = 3600000),
+g AS (
+  SELECT *, "timestamp" - (("timestamp" % 3600000) + 3600000) % 3600000 AS ws
+  FROM strike_archive WHERE struckTheGround AND "timestamp" IS NOT NULL),
+rc AS (SELECT ws - 1 AS "from", ws + 3599999 AS "to", count(*) AS recount FROM g GROUP BY ALL)
+SELECT "from", "to", stored, recount, coalesce(recount, 0) - coalesce(stored, 0) AS diff
+FROM st FULL OUTER JOIN rc USING ("from", "to")
+WHERE stored IS DISTINCT FROM recount
+"""

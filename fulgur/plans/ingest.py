@@ -14,6 +14,7 @@ from fulgur.operators import lateness as L
 from fulgur.operators.records import parse_topic, strike_records, strike_rows
 from fulgur.operators.stored_counts import current_counts
 from fulgur.operators.topic_quality import first_arrivals
+from fulgur.plans.sql_common import CLASSES, PANES, TOPIC_RECORDS, TYPED_PAYLOAD
 from fulgur.session import apply_defaults, fresh_dir
 from fulgur.sources.store import read_table
 from fulgur.streaming.ingest import run_ingest
@@ -138,3 +139,71 @@ def dedupe_events(spark: SparkSession, tables: str) -> DataFrame:
     """Records without producer retries: the first arrival of each group of
     equal key, value and record time."""
     return first_arrivals(_topic(spark, tables))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+INGEST_EVENTS_SQL = TOPIC_RECORDS + f"""
+SELECT topic || ':' || "partition" || ':' || "offset" AS id, {TYPED_PAYLOAD},
+       txt AS doc, "timestamp" AS event_time
+FROM r WHERE obj IS NOT NULL
+"""
+
+INGEST_WITH_COUNTS_SQL = TOPIC_RECORDS + CLASSES + PANES + """
+SELECT strikes, "from", "to" FROM history
+"""
+
+BOUNDED_INGEST_SQL = """
+WITH RECURSIVE first_n AS (
+  SELECT * FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM strike_topic)
+  ORDER BY arrival, "partition", "offset" LIMIT 100),
+x AS (
+  SELECT epoch_us("timestamp") // 1000 AS t, try(decode(value)) AS txt FROM first_n),
+g AS (
+  SELECT t - ((t % 3600000) + 3600000) % 3600000 AS ws FROM x
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+    AND json_type(txt, '$.struckTheGround') = 'BOOLEAN'
+    AND json_extract(txt, '$.struckTheGround')::BOOLEAN)
+SELECT count(*) AS strikes, ws - 1 AS "from", ws + 3599999 AS "to" FROM g GROUP BY ws
+"""
+
+APPEND_TO_ARCHIVE_SQL = TOPIC_RECORDS + f"""
+, extra AS (
+  SELECT topic, "partition", "offset",
+         json_group_object(k, json_extract(obj, '$."' || k || '"')) AS extra
+  FROM (SELECT topic, "partition", "offset", obj, unnest(json_keys(obj)) AS k
+        FROM r WHERE obj IS NOT NULL)
+  WHERE NOT (
+    (k IN ('timestamp', 'power')
+       AND json_type(obj, '$."' || k || '"') IN ('BIGINT', 'UBIGINT', 'NULL'))
+    OR (k = 'struckTheGround' AND json_type(obj, '$."' || k || '"') IN ('BOOLEAN', 'NULL'))
+    OR (k = 'coordinates' AND json_type(obj, '$."' || k || '"') IN ('OBJECT', 'NULL')))
+  GROUP BY ALL)
+SELECT id, "timestamp", power, struckTheGround, coordinates.longitude AS longitude,
+       coordinates.latitude AS latitude, extra
+FROM strike_archive
+UNION ALL
+SELECT topic || ':' || "partition" || ':' || "offset" AS id, {TYPED_PAYLOAD}, extra.extra
+FROM r LEFT JOIN extra USING (topic, "partition", "offset") WHERE obj IS NOT NULL
+"""
+
+APPEND_PANES_SQL = TOPIC_RECORDS + CLASSES + PANES + """
+SELECT "from", "to", strikes FROM strike_panes
+UNION ALL
+SELECT "from", "to", strikes FROM history
+"""
+
+MERGE_CURRENT_COUNTS_SQL = TOPIC_RECORDS + CLASSES + PANES + """
+SELECT "from", "to", max(strikes) AS strikes FROM (
+  SELECT "from", "to", strikes FROM strike_panes
+  UNION ALL
+  SELECT "from", "to", strikes FROM history)
+GROUP BY ALL
+"""
+
+DEDUPE_EVENTS_SQL = TOPIC_RECORDS + """
+SELECT arg_min("partition", (arrival, "partition", "offset")) AS "partition",
+       arg_min("offset", (arrival, "partition", "offset")) AS "offset",
+       "timestamp" AS event_time
+FROM r GROUP BY key, value, "timestamp"
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fulgur.functions.keys import key_to_long
 from fulgur.operators import stored_counts as C
 from fulgur.operators.publish import encode_counts, encode_events
+from fulgur.plans.sql_common import CURRENT, EVENT_JSON
 from fulgur.session import apply_defaults, fresh_dir
 from fulgur.sources.store import read_table
 from fulgur.sources.topic import append_topic, topic_records_frame
@@ -71,3 +72,30 @@ def roundtrip_publish_ingest(spark: SparkSession, tables: str) -> DataFrame:
         key_to_long(F.col("key")).alias("key"))
     return (stored.join(topic, "id")
             .select("key", "timestamp", "power", "struckTheGround", "longitude", "latitude"))
+
+
+# Reference SQL (DuckDB) of the jobs above; JSON values compare as parsed JSON.
+
+PUBLISH_EVENTS_SQL = f"""
+SELECT unhex(lpad(hex(key), 16, '0')) AS key, {EVENT_JSON} AS value,
+       make_timestamp("timestamp" * 1000) AS "timestamp"
+FROM outgoing_events
+"""
+
+EXPORT_COUNTS_TO_TOPIC_SQL = CURRENT + """
+SELECT unhex(lpad(hex("from"), 16, '0')) AS key,
+       json_object('strikes', strikes, 'from', "from", 'to', "to") AS value,
+       make_timestamp("to" * 1000) AS "timestamp"
+FROM cur
+"""
+
+REPLAY_ARCHIVE_TO_TOPIC_SQL = f"""
+SELECT id, {EVENT_JSON} AS value, make_timestamp("timestamp" * 1000) AS "timestamp"
+FROM strike_archive WHERE "timestamp" IS NOT NULL
+"""
+
+ROUNDTRIP_PUBLISH_INGEST_SQL = """
+SELECT key, "timestamp", power, struckTheGround, coordinates.longitude AS longitude,
+       coordinates.latitude AS latitude
+FROM outgoing_events
+"""

@@ -126,3 +126,25 @@ WITH g AS (
 """
 
 UTC_DAY = "(DATE '1970-01-01' + CAST(floor(\"timestamp\" / 86400000) AS INTEGER))"
+
+# Typed payload fields of ``r`` (after TOPIC_RECORDS): JSON integers that fit
+# 64 bits, a JSON boolean, and JSON numbers under coordinates.
+TYPED_PAYLOAD = """
+CASE WHEN json_type(obj, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+     THEN try_cast(json_extract_string(obj, '$.timestamp') AS BIGINT) END AS "timestamp",
+CASE WHEN json_type(obj, '$.power') IN ('BIGINT', 'UBIGINT')
+     THEN try_cast(json_extract_string(obj, '$.power') AS BIGINT) END AS power,
+CASE WHEN json_type(obj, '$.struckTheGround') = 'BOOLEAN'
+     THEN json_extract(obj, '$.struckTheGround')::BOOLEAN END AS struckTheGround,
+CASE WHEN json_type(obj, '$.coordinates.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+     THEN json_extract(obj, '$.coordinates.longitude')::DOUBLE END AS longitude,
+CASE WHEN json_type(obj, '$.coordinates.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+     THEN json_extract(obj, '$.coordinates.latitude')::DOUBLE END AS latitude
+"""
+
+# JSON text of a typed event (timestamp, power, struckTheGround, coordinates).
+EVENT_JSON = """json_object('timestamp', "timestamp", 'power', power,
+  'struckTheGround', struckTheGround,
+  'coordinates', CASE WHEN coordinates IS NULL THEN NULL
+                      ELSE json_object('longitude', coordinates.longitude,
+                                       'latitude', coordinates.latitude) END)"""

@@ -9,6 +9,7 @@ from fulgur.functions.windows import HOUR_MS, millis, window_from, window_to
 from fulgur.operators import topic_quality as Q
 from fulgur.operators.counting import sliding_window_count, window_count
 from fulgur.operators.records import decoded_records, strike_records, validate_records
+from fulgur.plans.sql_common import TOPIC_RECORDS
 from fulgur.session import apply_defaults
 from fulgur.sources.store import read_table
 
@@ -123,3 +124,117 @@ def approx_distinct_stations(spark: SparkSession, tables: str) -> DataFrame:
             .groupBy(window_from(t, HOUR_MS).alias("from"), window_to(t, HOUR_MS).alias("to"))
             .agg(sketch.alias("sketch"))
             .select("from", "to", F.hll_sketch_estimate("sketch").alias("stations")))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+READ_TOPIC_RECORDS_SQL = TOPIC_RECORDS + """
+SELECT topic, "partition", "offset", station AS key_long, txt AS value_text,
+       "timestamp" AS event_time, arrival
+FROM r
+"""
+
+FIRST_RECORDS_SQL = TOPIC_RECORDS + """
+SELECT topic, "partition", "offset", station AS key_long, txt AS value_text,
+       "timestamp" AS event_time
+FROM r ORDER BY arrival, "partition", "offset" LIMIT 100
+"""
+
+DISTINCT_TOPIC_RECORDS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") * FROM strike_topic
+"""
+
+ASSIGN_WINDOWS_SQL = TOPIC_RECORDS + """
+SELECT "partition", "offset", t AS event_ms, ws - 1 AS "from", ws + 3599999 AS "to", ground FROM r
+"""
+
+TOPIC_VALIDATION_SQL = TOPIC_RECORDS + """
+SELECT "partition", "offset", reason FROM (
+  SELECT *, CASE
+    WHEN key IS NOT NULL AND octet_length(key) <> 8 THEN 'bad_key'
+    WHEN value IS NULL THEN 'null_value'
+    WHEN txt IS NULL THEN 'not_utf8'
+    WHEN obj IS NULL THEN 'not_object'
+    WHEN coalesce(json_type(obj, '$.struckTheGround'), 'MISSING') <> 'BOOLEAN' THEN 'bad_flag'
+  END AS reason FROM r)
+WHERE reason IS NOT NULL
+"""
+
+REDELIVERED_RECORDS_SQL = TOPIC_RECORDS + """
+SELECT arg_min("partition", (arrival, "partition", "offset")) AS first_partition,
+       arg_min("offset", (arrival, "partition", "offset")) AS first_offset,
+       count(*) AS copies
+FROM r GROUP BY key, value, "timestamp" HAVING count(*) >= 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT "partition", "offset" FROM strike_topic),
+n AS (SELECT "partition", "offset",
+             lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
+PAYLOAD_CLOCK_SKEW_SQL = TOPIC_RECORDS + """
+SELECT "partition", "offset", t AS event_ms, p AS payload_ms, p - t AS skew_ms FROM (
+  SELECT *, CASE WHEN json_type(obj, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                 THEN try_cast(json_extract_string(obj, '$.timestamp') AS BIGINT) END AS p
+  FROM r WHERE obj IS NOT NULL)
+WHERE p IS NOT NULL AND p <> t
+"""
+
+UNKNOWN_FIELD_INVENTORY_SQL = TOPIC_RECORDS + """
+SELECT field, count(*) AS events FROM (
+  SELECT DISTINCT topic, "partition", "offset", unnest(json_keys(obj)) AS field
+  FROM r WHERE obj IS NOT NULL)
+WHERE field NOT IN ('timestamp', 'power', 'struckTheGround', 'coordinates')
+GROUP BY field
+"""
+
+LATENESS_PROFILE_SQL = TOPIC_RECORDS + """
+SELECT CASE WHEN a - t < 0 THEN 'negative' WHEN a - t < 1000 THEN 'under_1s'
+            WHEN a - t < 60000 THEN '1s_to_1m' WHEN a - t < 3600000 THEN '1m_to_1h'
+            WHEN a - t < 86400000 THEN '1h_to_24h' WHEN a - t < 93600000 THEN '24h_to_26h'
+            ELSE '26h_and_more' END AS bucket,
+       count(*) AS records
+FROM r GROUP BY ALL
+"""
+
+PARTITION_REPORT_SQL = TOPIC_RECORDS + """
+SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT key) AS distinct_keys, count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       min("timestamp") AS min_event_time, max("timestamp") AS max_event_time
+FROM r GROUP BY ALL
+"""
+
+STATION_ACTIVITY_SQL = TOPIC_RECORDS + """
+SELECT station, count(*) AS records, count(*) FILTER (WHERE ground) AS ground,
+       min("timestamp") AS first_event_time, max("timestamp") AS last_event_time
+FROM r GROUP BY ALL
+"""
+
+WINDOW_STRIKE_COUNTS_SQL = TOPIC_RECORDS + """
+SELECT count(*) AS strikes, ws - 1 AS "from", ws + 3599999 AS "to" FROM r WHERE ground GROUP BY ws
+"""
+
+STATION_HOURLY_COUNTS_SQL = TOPIC_RECORDS + """
+SELECT station, ws - 1 AS "from", ws + 3599999 AS "to", count(*) AS strikes
+FROM r WHERE ground GROUP BY ALL
+"""
+
+SLIDING_WINDOW_COUNTS_SQL = TOPIC_RECORDS + """
+SELECT s - 1 AS "from", s + 3599999 AS "to", count(*) AS strikes FROM (
+  SELECT unnest(generate_series(t - ((t % 600000) + 600000) % 600000 - 3000000,
+                                t - ((t % 600000) + 600000) % 600000, 600000)) AS s
+  FROM r WHERE ground)
+GROUP BY s
+"""
+
+APPROX_DISTINCT_STATIONS_SQL = """
+WITH x AS (SELECT epoch_us("timestamp") // 1000 AS t,
+                  CASE WHEN octet_length(key) = 8 THEN key END AS k FROM strike_topic)
+SELECT t - ((t % 3600000) + 3600000) % 3600000 - 1 AS "from",
+       t - ((t % 3600000) + 3600000) % 3600000 + 3599999 AS "to",
+       count(DISTINCT k) AS stations
+FROM x GROUP BY ALL
+"""
