@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fulgur.functions.geo import haversine_km
 from fulgur.functions.windows import HOUR_MS
 from fulgur.operators import store_reads as R
+from fulgur.operators.clusters import strike_clusters as cluster_strikes
 from fulgur.operators.counting import with_window
 from fulgur.operators.ordered import sessions, with_position
 from fulgur.plans.sql_common import ARCHIVE_GROUND_WINDOWS, UTC_DAY
@@ -184,6 +185,20 @@ def storm_sessions(spark: SparkSession, tables: str, gap_ms: int = 1_800_000) ->
     return sessions(df, ["cell_lon", "cell_lat"], "timestamp", gap_ms)
 
 
+def strike_clusters(spark: SparkSession, tables: str, radius_km: float = 10.0,
+                    gap_ms: int = 600_000) -> DataFrame:
+    """Storm clusters of ground strikes: within ``radius_km`` and ``gap_ms``,
+    linked transitively; each strike with its cluster's smallest id and size."""
+    df = (R.ground(_archive(spark, tables))
+          .where(F.col("timestamp").isNotNull()
+                 & F.col("coordinates.longitude").isNotNull()
+                 & F.col("coordinates.latitude").isNotNull())
+          .select("id", F.col("timestamp").alias("t"),
+                  F.col("coordinates.longitude").alias("lon"),
+                  F.col("coordinates.latitude").alias("lat")))
+    return cluster_strikes(df, radius_km, gap_ms)
+
+
 # Reference SQL (DuckDB) of the jobs above.
 
 _TYPED = """
