@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fulgur.functions.geo import haversine_km
 from fulgur.functions.windows import HOUR_MS
+from fulgur.operators import storms as S
 from fulgur.operators import store_reads as R
 from fulgur.operators.clusters import strike_clusters as cluster_strikes
 from fulgur.operators.counting import with_window
@@ -199,6 +200,47 @@ def strike_clusters(spark: SparkSession, tables: str, radius_km: float = 10.0,
     return cluster_strikes(df, radius_km, gap_ms)
 
 
+def _located_ground(spark: SparkSession, tables: str) -> DataFrame:
+    return (R.ground(_archive(spark, tables))
+            .where(F.col("timestamp").isNotNull()
+                   & F.col("coordinates.longitude").isNotNull()
+                   & F.col("coordinates.latitude").isNotNull())
+            .select("id", F.col("timestamp").alias("t"),
+                    F.col("coordinates.longitude").alias("lon"),
+                    F.col("coordinates.latitude").alias("lat")))
+
+
+def storm_centers_kmeans(spark: SparkSession, tables: str, k: int = 5,
+                         iterations: int = 20) -> DataFrame:
+    """``k`` storm centres per UTC day by spherical k-means of ground-strike
+    locations: day, center, longitude, latitude, strikes assigned."""
+    x, y, z = S.unit_vector(F.col("lon"), F.col("lat"))
+    pts = R.with_day(_located_ground(spark, tables), F.col("t")).select(
+        "id", "day", x.alias("x"), y.alias("y"), z.alias("z"))
+    centers = S.kmeans_by_group(pts, "day", k, iterations)
+    lon, lat = S.to_degrees(F.col("x"), F.col("y"), F.col("z"))
+    return centers.select("day", "center", lon.alias("longitude"), lat.alias("latitude"), "strikes")
+
+
+def storm_tracks(spark: SparkSession, tables: str, window_ms: int = 600_000,
+                 radius_km: float = 10.0, gap_ms: int = 600_000) -> DataFrame:
+    """Storm tracks: each storm cluster (strikes linked within ``radius_km``
+    and ``gap_ms``) followed through consecutive windows of ``window_ms``,
+    with its centroid, distance moved, speed and heading per step.  Only
+    clusters seen in two or more windows are tracks."""
+    located = _located_ground(spark, tables)
+    clusters = cluster_strikes(located, radius_km, gap_ms).where(F.col("cluster_size") > 1)
+    strikes = located.join(clusters.select("id", "cluster_id"), "id")
+    centroids = S.window_centroids(strikes, "cluster_id", window_ms)
+    moving = centroids.groupBy("cluster_id").agg(F.count("*").alias("windows")).where(
+        F.col("windows") >= 2)
+    return (S.tracks(centroids.join(moving.select("cluster_id"), "cluster_id"), "cluster_id",
+                     window_ms)
+            .select(F.col("cluster_id").alias("track_id"), "step", "window_start", "window_end",
+                    "strikes", F.col("lon").alias("longitude"), F.col("lat").alias("latitude"),
+                    "distance_km", "speed_kmh", "heading_deg"))
+
+
 # Reference SQL (DuckDB) of the jobs above.
 
 _TYPED = """
