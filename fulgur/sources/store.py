@@ -24,9 +24,26 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry per-row parsing or geometry work.
+WIDE_WORK_TABLES = {"strike_topic", "strike_archive", "events", "outgoing_events"}
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read one table of a folder with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
+    return spread(df) if name in WIDE_WORK_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A table written as one large row group is read by one task, which then
+    parses every payload alone.  Such a scan is redistributed round-robin;
+    a scan of a large table already has more splits than cores and is left
+    as it is, so this costs nothing at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
