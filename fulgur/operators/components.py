@@ -33,6 +33,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_low.unionByName(low.select(F.col("a").alias("u"), F.col("m").alias("v"))).distinct()
 
 
+def _is_stars(e: DataFrame) -> bool:
+    """Converged when every edge (u, v), u > v, points at a root: a node with
+    no smaller neighbour.  Then each component is a star around its minimum."""
+    inner = e.select(F.col("u").alias("v")).distinct()
+    return e.join(inner, "v", "left_semi").isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node`` and ``component`` (the smallest node id of its component) for
     every node that appears in ``edges``; a self-edge adds a lone node.
@@ -42,11 +49,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     e = (edges.select(F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v"))
          .where(F.col("u") != F.col("v")).distinct().checkpoint())
     for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
+        e = _small_star(_large_star(e)).checkpoint()
+        if _is_stars(e):
             break
-        e = nxt
     else:
         raise RuntimeError("connected components did not converge")
     linked = e.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
