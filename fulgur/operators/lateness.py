@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fulgur.functions.windows import DAY_MS
+from fulgur.functions.windows import DAY_MS, TICK_MS, millis, tick_ms
 
 ON_TIME, LATE, DROPPED = "ON_TIME", "LATE", "DROPPED"
 
@@ -49,6 +49,12 @@ def tick_watermarks(records: DataFrame, max_delay_ms: int = MAX_DELAY_MS) -> Dat
             .withColumn("watermark", F.max("tick_max").over(earlier) - F.lit(max_delay_ms)))
 
 
+def topic_clock(topic: DataFrame, tick: int = TICK_MS) -> DataFrame:
+    """``tick`` and ``t`` of every topic row: all the watermark needs."""
+    return topic.select(tick_ms(F.col("arrival"), tick).alias("tick"),
+                        millis(F.col("timestamp")).alias("t"))
+
+
 def timing(watermark: Column, to: Column, lateness_ms: int = LATENESS_MS) -> Column:
     return (F.when(watermark.isNull() | (watermark <= to), F.lit(ON_TIME))
             .when(watermark <= to + F.lit(lateness_ms), F.lit(LATE))
@@ -56,15 +62,19 @@ def timing(watermark: Column, to: Column, lateness_ms: int = LATENESS_MS) -> Col
 
 
 def classify(records: DataFrame, max_delay_ms: int = MAX_DELAY_MS,
-             lateness_ms: int = LATENESS_MS) -> DataFrame:
+             lateness_ms: int = LATENESS_MS, clock: DataFrame | None = None) -> DataFrame:
     """Ground strikes of ``records`` with the watermark and ``timing``.
 
     ``records`` needs ``tick``, ``t``, ``ground``, ``from`` and ``to``, one
-    row per record.  The join to the tick table is left to the planner: with
-    AQE the measured tick table is broadcast when it is under the broadcast
+    row per record.  ``clock`` (``tick`` and ``t`` of every record, copies
+    allowed) feeds the watermark; it defaults to ``records``.  Passing the
+    raw topic's two time columns avoids deduplicating for the watermark.
+    The join to the tick table is left to the planner: with AQE the
+    measured tick table is broadcast when it is under the broadcast
     threshold, and a sort-merge join (with skew splitting) is the fallback.
     """
-    marks = tick_watermarks(records, max_delay_ms).select("tick", "watermark")
+    source = records if clock is None else clock
+    marks = tick_watermarks(source, max_delay_ms).select("tick", "watermark")
     strikes = records.where(F.col("ground"))
     return (strikes.join(marks, "tick", "left")
             .withColumn("timing", timing(F.col("watermark"), F.col("to"), lateness_ms)))

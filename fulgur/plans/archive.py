@@ -183,7 +183,7 @@ def storm_sessions(spark: SparkSession, tables: str, gap_ms: int = 1_800_000) ->
     """Storm sessions per one-degree cell: ground strikes separated by more
     than ``gap_ms`` start a new session."""
     df = R.with_cells(R.ground(_archive(spark, tables)).where(F.col("timestamp").isNotNull()))
-    return sessions(df, ["cell_lon", "cell_lat"], "timestamp", gap_ms)
+    return sessions(df, ["cell_lon", "cell_lat"], "timestamp", gap_ms, bucket_width=HOUR_MS)
 
 
 def strike_clusters(spark: SparkSession, tables: str, radius_km: float = 10.0,

@@ -53,7 +53,8 @@ def ingest_with_counts(spark: SparkSession, tables: str, batch_id: int = 0) -> D
     try:
         I.write_batch(I.event_rows(parsed), f"{out}/events", batch_id, ("day",))
         I.write_batch(I.quarantine_rows(parsed), f"{out}/quarantine", batch_id)
-        panes = L.pane_history(L.classify(strike_rows(parsed)))
+        panes = L.pane_history(L.classify(strike_rows(parsed),
+                                          clock=parsed.select("tick", "t")))
         I.write_batch(panes.select("strikes", "from", "to"), f"{out}/counts", batch_id)
     finally:
         parsed.unpersist()
@@ -80,36 +81,43 @@ def bounded_ingest(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
 
 
 def append_to_archive(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
-    """Append the topic's events to a copy of the stored event collection.
+    """Append the topic's events to the stored event collection and return
+    the whole collection.
 
-    The existing rows are written once as the base; the new events go in a
-    batch partition that a retry overwrites.  Returns the whole collection.
+    Only the new rows are written, into the batch's own partition of the
+    appended folder, which a retry of the same batch overwrites; the
+    existing collection is read where it is and never rewritten.
     """
     apply_defaults(spark)
     out = fresh_dir(spark, "append_to_archive")
-    archive = read_table(spark, tables, "strike_archive").select(
+    existing = read_table(spark, tables, "strike_archive").select(
         "id", "timestamp", "power", "struckTheGround",
         F.col("coordinates.longitude").alias("longitude"),
         F.col("coordinates.latitude").alias("latitude"), "extra")
-    I.write_batch(archive, f"{out}/archive", -1)
     parsed = parse_topic(I.dedupe_copies(_topic(spark, tables)), with_extra=True)
     new = I.event_rows(parsed, with_extra=True)
-    I.write_batch(new.select(*I.ARCHIVE_COLUMNS), f"{out}/archive", batch_id)
-    return spark.read.parquet(f"{out}/archive").select(*I.ARCHIVE_COLUMNS)
+    I.write_batch(new.select(*I.ARCHIVE_COLUMNS), f"{out}/appended", batch_id)
+    appended = spark.read.parquet(f"{out}/appended").select(*I.ARCHIVE_COLUMNS)
+    return existing.unionByName(appended)
 
 
 def _new_panes(spark: SparkSession, tables: str) -> DataFrame:
-    records = strike_records(_topic(spark, tables))
-    return L.pane_history(L.classify(records)).select("from", "to", "strikes")
+    topic = _topic(spark, tables)
+    records = strike_records(topic)
+    return L.pane_history(L.classify(records, clock=L.topic_clock(topic))).select(
+        "from", "to", "strikes")
 
 
 def append_panes(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
-    """Append newly computed panes to a copy of the count table."""
+    """Append newly computed panes to the count table and return all rows.
+
+    The new panes go into the batch's own partition (a retry overwrites
+    it); stored panes are never rewritten.
+    """
     out = fresh_dir(spark, "append_panes")
+    I.write_batch(_new_panes(spark, tables), f"{out}/appended", batch_id)
     old = read_table(spark, tables, "strike_panes").select("from", "to", "strikes")
-    I.write_batch(old, f"{out}/counts", -1)
-    I.write_batch(_new_panes(spark, tables), f"{out}/counts", batch_id)
-    return spark.read.parquet(f"{out}/counts").select("from", "to", "strikes")
+    return old.unionByName(spark.read.parquet(f"{out}/appended").select("from", "to", "strikes"))
 
 
 def merge_current_counts(spark: SparkSession, tables: str) -> DataFrame:

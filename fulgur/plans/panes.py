@@ -20,14 +20,15 @@ from fulgur.sources.store import read_table
 
 def _classified(spark: SparkSession, tables: str) -> DataFrame:
     apply_defaults(spark)
-    return L.classify(strike_records(read_table(spark, tables, "strike_topic")))
+    topic = read_table(spark, tables, "strike_topic")
+    return L.classify(strike_records(topic), clock=L.topic_clock(topic))
 
 
 def watermark_per_tick(spark: SparkSession, tables: str) -> DataFrame:
     """The watermark in force during each arrival tick of the topic."""
     apply_defaults(spark)
-    records = strike_records(read_table(spark, tables, "strike_topic"))
-    return (L.tick_watermarks(records)
+    clock = L.topic_clock(read_table(spark, tables, "strike_topic"))
+    return (L.tick_watermarks(clock)
             .select(F.timestamp_millis("tick").alias("tick"), "tick_max", "watermark"))
 
 
