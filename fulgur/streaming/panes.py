@@ -10,7 +10,7 @@ timer, so the pane logic runs in ``applyInPandasWithState`` keyed by window:
   move the watermark.
 * ``withWatermark(event_time, max_delay)`` gives the watermark ``W`` in
   force for the batch: the greatest event time of earlier batches minus
-  the delay, as the reference semantics require.
+  the delay, as the count's rules require.
 * Per window the state keeps the on-time count, the late count, whether
   the on-time pane was sent, the due time of the open late pane and the
   next pane index.  Strikes are on time while ``W <= to``, late while
@@ -29,7 +29,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout

@@ -1,4 +1,4 @@
-"""The reference's two scenarios and the edge cases, on rows built here.
+"""Ingest and publish scenarios and edge cases, on rows built here.
 
 All records below are made up for the tests.
 """
@@ -6,7 +6,6 @@ All records below are made up for the tests.
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from fulgur.operators import lateness as L
 from fulgur.operators.counting import window_count
