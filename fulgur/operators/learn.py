@@ -41,7 +41,7 @@ def fit_ground_classifier(labelled: DataFrame) -> PipelineModel:
     is distributed: gradients are tree-aggregated over the partitions."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25,
                                regParam=1e-4)
     return Pipeline(stages=[assembler, scaler, model]).fit(labelled)
 

@@ -18,8 +18,8 @@ def to_degrees(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
     return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
 
 
-def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 20,
-                    tolerance_km: float = 0.01) -> DataFrame:
+def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 10,
+                    tolerance_km: float = 1.0) -> DataFrame:
     """Spherical k-means of unit vectors (``x``, ``y``, ``z``) within each
     ``group``; returns group, ``center``, ``x``, ``y``, ``z``, ``strikes``.
 
@@ -34,6 +34,7 @@ def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 20,
     centers = (points.withColumn("_r", F.row_number().over(seed_order)).where(F.col("_r") <= k)
                .select(group, (F.col("_r") - 1).cast("int").alias("center"), "x", "y", "z")
                .checkpoint())
+    points = points.persist()
     for _ in range(iterations):
         per_group = centers.groupBy(group).agg(
             F.collect_list(F.struct("center", "x", "y", "z")).alias("cs"))
@@ -52,8 +53,8 @@ def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 20,
                            F.coalesce(F.col("sx") / norm, F.col("x")).alias("x"),
                            F.coalesce(F.col("sy") / norm, F.col("y")).alias("y"),
                            F.coalesce(F.col("sz") / norm, F.col("z")).alias("z"),
-                           F.coalesce("strikes", F.lit(0)).alias("strikes"))
-                   .checkpoint())
+                           F.coalesce("strikes", F.lit(0)).alias("strikes")))
+        updated = updated.checkpoint()
         shift = (updated.alias("n").join(centers.alias("o"), [group, "center"])
                  .select((F.sqrt((F.col("n.x") - F.col("o.x")) ** 2 + (F.col("n.y") - F.col("o.y")) ** 2
                                  + (F.col("n.z") - F.col("o.z")) ** 2) * EARTH_RADIUS_KM).alias("s"))
@@ -61,6 +62,7 @@ def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 20,
         centers = updated
         if shift is None or shift <= tolerance_km:
             break
+    points.unpersist()
     return centers if "strikes" in centers.columns else centers.withColumn("strikes", F.lit(0))
 
 

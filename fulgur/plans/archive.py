@@ -211,7 +211,7 @@ def _located_ground(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def storm_centers_kmeans(spark: SparkSession, tables: str, k: int = 5,
-                         iterations: int = 20) -> DataFrame:
+                         iterations: int = 10) -> DataFrame:
     """``k`` storm centres per UTC day by spherical k-means of ground-strike
     locations: day, center, longitude, latitude, strikes assigned."""
     x, y, z = S.unit_vector(F.col("lon"), F.col("lat"))
