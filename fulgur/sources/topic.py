@@ -48,6 +48,13 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, fmt: str = "
             .format(fmt).load(folder))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """A file stream source reads a folder; a topic recorded as one file is
     read through its parent folder with a file-name filter."""

@@ -47,6 +47,15 @@ REDUCED = T.StructType([
     T.StructField("tick", T.LongType()),
 ])
 
+STATION_REDUCED = T.StructType([T.StructField("station", T.LongType()), *REDUCED.fields])
+
+STATION_COUNT = T.StructType([
+    T.StructField("station", T.LongType()),
+    T.StructField("from", T.LongType()),
+    T.StructField("to", T.LongType()),
+    T.StructField("strikes", T.LongType()),
+])
+
 PANE = T.StructType([
     T.StructField("strikes", T.LongType()),
     T.StructField("from", T.LongType()),
@@ -67,23 +76,32 @@ STATE = T.StructType([
 REVISIT_MS = 1_000
 
 
-def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def reducer(keys: tuple[str, ...]):
     """Per partition: ground strikes, greatest event time and greatest tick
-    per window."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.assign(n=pdf["ground"].astype("int64"))
-        out = pdf.groupby(["from", "to"], as_index=False).agg(
-            n=("n", "sum"), event_time=("event_time", "max"), tick=("tick", "max"))
-        yield out[["from", "to", "n", "event_time", "tick"]]
+    per key (null keys, such as an unknown station, form their own group)."""
+    cols = [*keys, "n", "event_time", "tick"]
+
+    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.assign(n=pdf["ground"].astype("int64"))
+            out = pdf.groupby(list(keys), as_index=False, dropna=False).agg(
+                n=("n", "sum"), event_time=("event_time", "max"), tick=("tick", "max"))
+            yield out[cols]
+
+    return reduce_partition
 
 
 def pane_state_function(lateness_ms: int = LATENESS_MS, late_delay_ms: int = LATE_DELAY_MS,
-                        clock: str = "processing"):
-    """The per-window state machine (see the module docstring)."""
+                        clock: str = "processing", on_time_only: bool = False):
+    """The per-window state machine (see the module docstring).  The last two
+    grouping keys are the window's ``from`` and ``to``; keys before them (a
+    station) are copied to the output.  With ``on_time_only`` only the
+    on-time pane is emitted, once, as (keys, strikes)."""
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        w_from, w_to = int(key[0]), int(key[1])
+        lead = tuple(None if pd.isna(k) else int(k) for k in key[:-2])
+        w_from, w_to = int(key[-2]), int(key[-1])
         rows = [p for p in pdfs if not p.empty]
         data = pd.concat(rows) if rows else None
         watermark = state.getCurrentWatermarkMs()
@@ -96,7 +114,11 @@ def pane_state_function(lateness_ms: int = LATENESS_MS, late_delay_ms: int = LAT
 
         def emit(strikes: int, timing: str) -> None:
             nonlocal index
-            panes.append((strikes, w_from, w_to, index, timing))
+            if on_time_only:
+                if timing == ON_TIME:
+                    panes.append((*lead, w_from, w_to, strikes))
+            else:
+                panes.append((strikes, w_from, w_to, index, timing))
             index += 1
 
         if due >= 0 and now is not None and now >= due:
@@ -123,7 +145,8 @@ def pane_state_function(lateness_ms: int = LATENESS_MS, late_delay_ms: int = LAT
             state.update((on_time, late, sent, due, index))
             state.setTimeoutDuration(REVISIT_MS)
         if panes:
-            yield pd.DataFrame(panes, columns=[f.name for f in PANE.fields])
+            schema = STATION_COUNT if on_time_only else PANE
+            yield pd.DataFrame(panes, columns=[f.name for f in schema.fields])
 
     return step
 
@@ -133,13 +156,36 @@ def live_panes(records: DataFrame, max_delay: str = "1 day", lateness_ms: int =
     """Panes of a stream of parsed records (``from``, ``to``, ``ground``,
     ``event_time``, ``tick``)."""
     reduced = (records.select("from", "to", "ground", "event_time", "tick")
-               .mapInPandas(reduce_partition, REDUCED)
+               .mapInPandas(reducer(("from", "to")), REDUCED)
                .withWatermark("event_time", max_delay))
     return reduced.groupBy("from", "to").applyInPandasWithState(
         pane_state_function(lateness_ms, late_delay_ms, clock), PANE, STATE, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
 
 
+def live_station_counts(records: DataFrame, max_delay: str = "1 day",
+                        lateness_ms: int = LATENESS_MS, clock: str = "processing") -> DataFrame:
+    """Per station and window, the on-time ground-strike count, appended once
+    when the watermark passes the window (never updated afterwards)."""
+    keys = ("station", "from", "to")
+    reduced = (records.select(*keys, "ground", "event_time", "tick")
+               .mapInPandas(reducer(keys), STATION_REDUCED)
+               .withWatermark("event_time", max_delay))
+    return reduced.groupBy(*keys).applyInPandasWithState(
+        pane_state_function(lateness_ms, LATE_DELAY_MS, clock, on_time_only=True),
+        STATION_COUNT, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def start_station_counts(spark: SparkSession, source: str | None, counts_path: str,
+                         checkpoint: str, fmt: str = "parquet", clock: str = "processing",
+                         trigger: dict | None = None, **options: str) -> StreamingQuery:
+    """Stream per-station hourly on-time counts into a table (append once)."""
+    records = parse_topic(read_topic_stream(spark, source, fmt=fmt, **options))
+    writer = (live_station_counts(records, clock=clock).writeStream.format("parquet")
+              .outputMode("append").option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start(counts_path)
+
+
 def start_live_counts(spark: SparkSession, source: str | None, counts_path: str,
                       checkpoint: str, fmt: str = "parquet", starting: str = "earliest",
                       size_ms: int = HOUR_MS, clock: str = "processing",

@@ -68,3 +68,35 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, scratch_dir):
     ids = [r["id"] for r in stored.select("id").collect()]
     assert sorted(ids) == sorted(f"lightning_topic:0:{i}" for i in range(12))
     assert stored.where(F.col("struckTheGround")).count() == 8
+
+
+def test_station_stream_emits_on_time_counts_once(spark, scratch_dir):
+    from fulgur.streaming.panes import start_station_counts
+
+    topic_dir = os.path.join(scratch_dir, "topic")
+    write_files(topic_dir, trace_records())
+    out, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
+    query = start_station_counts(spark, topic_dir, out, ckpt, clock="arrival",
+                                 trigger={"processingTime": "0 seconds"}, maxFilesPerTrigger="1")
+    try:
+        await_rows(query, len(trace_records()), timeout_s=300)
+    finally:
+        query.stop()
+    got = [tuple(r) for r in spark.read.parquet(out).select("station", "from", "to", "strikes").collect()]
+    assert got == [(7, *WINDOW, 3)]
+
+
+def test_dropped_side_output_follows_the_trace(spark, scratch_dir):
+    from fulgur.streaming.dropped import start_dropped_strikes
+
+    topic_dir = os.path.join(scratch_dir, "topic")
+    write_files(topic_dir, trace_records())
+    out, ckpt = os.path.join(scratch_dir, "dropped"), os.path.join(scratch_dir, "ckpt")
+    query = start_dropped_strikes(spark, topic_dir, out, ckpt,
+                                  trigger={"processingTime": "0 seconds"}, maxFilesPerTrigger="1")
+    try:
+        await_rows(query, len(trace_records()), timeout_s=300)
+    finally:
+        query.stop()
+    got = [r["offset"] for r in spark.read.parquet(out).collect()]
+    assert got == [11]
