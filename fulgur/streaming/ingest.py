@@ -17,9 +17,11 @@ from fulgur.operators import ingest as I
 from fulgur.operators.records import RECORD_ID, parse_topic
 from fulgur.sources.topic import read_topic_stream
 
-# Export copies of a record share its arrival; state for a record id is
-# kept this long after the latest arrival seen.
-COPY_HORIZON = "1 hour"
+# Export copies of a record share its arrival; state for a record id is kept
+# this long after the latest arrival.  A streaming dedupe also discards rows
+# whose arrival is older than that, so a recorded folder must be read in
+# roughly arrival order.  Live Kafka delivers no copies and skips the step.
+COPY_HORIZON = "1 day"
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, events_path: str,
@@ -38,9 +40,10 @@ def start_ingest(spark: SparkSession, source: str | None, events_path: str,
                  starting: str = "earliest", trigger: dict | None = None,
                  **options: str) -> StreamingQuery:
     """Start the ingest query; ``trigger`` defaults to a micro-batch a minute."""
-    stream = (read_topic_stream(spark, source, fmt=fmt, starting=starting, **options)
-              .withWatermark("arrival", COPY_HORIZON)
-              .dropDuplicatesWithinWatermark(RECORD_ID))
+    stream = read_topic_stream(spark, source, fmt=fmt, starting=starting, **options)
+    if fmt != "kafka":
+        stream = (stream.withWatermark("arrival", COPY_HORIZON)
+                  .dropDuplicatesWithinWatermark(RECORD_ID))
     writer = (stream.writeStream
               .foreachBatch(lambda df, i: ingest_batch(df, i, events_path, quarantine_path))
               .option("checkpointLocation", checkpoint))

@@ -100,3 +100,20 @@ def test_dropped_side_output_follows_the_trace(spark, scratch_dir):
         query.stop()
     got = [r["offset"] for r in spark.read.parquet(out).collect()]
     assert got == [11]
+
+
+def test_dedupe_stream_keeps_first_arrival_across_restart(spark, scratch_dir):
+    from fulgur.streaming.records import start_dedupe
+
+    records = trace_records()
+    retry = dict(records[1], offset=100, arrival=records[1]["arrival"] + 5 * 60_000_000)
+    topic_dir = os.path.join(scratch_dir, "topic")
+    out, ckpt = os.path.join(scratch_dir, "kept"), os.path.join(scratch_dir, "ckpt")
+    write_files(topic_dir, records[:6], per_file=6, first_mtime=1_000_000)
+    for part in range(2):
+        if part:
+            write_files(topic_dir, records[6:] + [retry], per_file=7, first_mtime=2_000_000)
+        query = start_dedupe(spark, topic_dir, out, ckpt, trigger={"availableNow": True})
+        query.awaitTermination(300)
+    kept = sorted(r["offset"] for r in spark.read.parquet(out).collect())
+    assert kept == list(range(12))
