@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fulgur.functions.windows import utc_day
-from fulgur.operators.records import RECORD_ID
+from fulgur.operators.records import RECORD_ID, parse_topic
 
 EVENT_COLUMNS = ["id", "timestamp", "power", "struckTheGround", "longitude", "latitude",
                  "doc", "event_time"]
@@ -47,6 +47,14 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
                     F.col("event_time").alias("timestamp"), "arrival"))
 
 
+def parsed_records(topic: DataFrame, with_extra: bool = False) -> DataFrame:
+    """Parse every record once, then drop export copies.  Filters applied
+    afterwards (``is_event``, ``ground``) stay above the deduplication and
+    so never repeat the parse."""
+    parsed = parse_topic(topic, with_extra=with_extra)
+    return parsed.dropDuplicates(RECORD_ID)
+
+
 def dedupe_copies(topic: DataFrame) -> DataFrame:
     """Drop rows repeated by overlapping exports of a recorded topic."""
     return topic.dropDuplicates(RECORD_ID)

@@ -25,9 +25,14 @@ def distinct_records(topic: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per (topic, partition, offset), keeping ``columns``.
 
     Export copies are equal in every column, so any row of a group is the
-    record.  With only fixed-width columns this is a hash aggregate with a
-    map-side partial step; keys are unique per record, so partition skew of
-    the topic does not skew this shuffle.
+    record.  Keys are unique per record, so partition skew of the topic does
+    not skew this shuffle.
+
+    The kept columns are aggregate outputs, not grouping keys, so a later
+    filter on a parsed column (the ground flag, a reason) stays above this
+    step.  That is deliberate: pushed further down, the filter would carry a
+    second copy of the payload parse with it.  Parse, deduplicate, then
+    filter.
     """
     cols = list(RECORD_ID) + [c for c in columns if c not in RECORD_ID]
     return topic.select(*cols).dropDuplicates(RECORD_ID)
@@ -126,8 +131,7 @@ def validate_records(topic: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per bad record with its reason (and raw bytes if asked)."""
     parsed = with_payload(topic)
     reason = rejection_reason(F.col("key"), F.col("value"), F.col("doc"), F.col("_obj"))
-    cols = [*RECORD_ID, reason.alias("reason")]
-    if keep_raw:
-        cols += ["key", "value", "timestamp", "arrival"]
-    out = parsed.select(*cols).where(F.col("reason").isNotNull())
-    return out.dropDuplicates(RECORD_ID)
+    extra = ["key", "value", "timestamp", "arrival"] if keep_raw else []
+    records = distinct_records(parsed.select(*RECORD_ID, reason.alias("reason"), *extra),
+                               "reason", *extra)
+    return records.where(F.col("reason").isNotNull())

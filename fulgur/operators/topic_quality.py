@@ -88,9 +88,10 @@ def clock_skew(topic: DataFrame) -> DataFrame:
 
 def unknown_fields(topic: DataFrame) -> DataFrame:
     """Events carrying each top-level name outside the event shape."""
-    parsed = with_payload(topic).where(F.col("is_event"))
-    names = parsed.select(*RECORD_ID, F.explode(P.unknown_field_names(F.col("_obj"))).alias("field"))
-    return (names.distinct().groupBy("field").agg(F.count("*").alias("events")))
+    parsed = with_payload(topic).select(
+        *RECORD_ID, P.unknown_field_names(F.col("_obj")).alias("names"))
+    names = distinct_records(parsed, "names").select(F.explode("names").alias("field"))
+    return names.groupBy("field").agg(F.count("*").alias("events"))
 
 
 def delay_bucket(delay_ms):

@@ -93,7 +93,7 @@ FROM d
 
 ROLLING_24H_COUNTS_SQL = CURRENT + """
 , h AS (SELECT "from", "to", strikes FROM cur WHERE "to" - "from" = 3600000)
-SELECT a."from", a."to", a.strikes, sum(b.strikes) AS last_24h
+SELECT a."from", a."to", a.strikes, CAST(sum(b.strikes) AS BIGINT) AS last_24h
 FROM h a JOIN h b ON b."from" > a."from" - 86400000 AND b."from" <= a."from"
 GROUP BY ALL
 """

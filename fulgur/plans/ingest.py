@@ -94,8 +94,8 @@ def append_to_archive(spark: SparkSession, tables: str, batch_id: int = 0) -> Da
         "id", "timestamp", "power", "struckTheGround",
         F.col("coordinates.longitude").alias("longitude"),
         F.col("coordinates.latitude").alias("latitude"), "extra")
-    parsed = parse_topic(I.dedupe_copies(_topic(spark, tables)), with_extra=True)
-    new = I.event_rows(parsed, with_extra=True)
+    new = I.event_rows(I.parsed_records(_topic(spark, tables), with_extra=True),
+                       with_extra=True)
     I.write_batch(new.select(*I.ARCHIVE_COLUMNS), f"{out}/appended", batch_id)
     appended = spark.read.parquet(f"{out}/appended").select(*I.ARCHIVE_COLUMNS)
     return existing.unionByName(appended)

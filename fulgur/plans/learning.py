@@ -25,11 +25,12 @@ def ground_strike_classifier(spark: SparkSession, tables: str) -> DataFrame:
         F.col("struckTheGround").cast("double").alias("label"))
     model = M.fit_ground_classifier(train)
     parsed = parse_topic(read_table(spark, tables, "strike_topic"))
+    scorable = (F.col("is_event") & F.col("power").isNotNull()).alias("scorable")
     events = distinct_records(
-        parsed.where(F.col("is_event") & F.col("power").isNotNull())
-        .select(*RECORD_ID, *M.strike_features(F.col("power"), F.col("longitude"),
-                                               F.col("latitude"), F.col("timestamp"))),
-        *M.FEATURES)
+        parsed.select(*RECORD_ID, scorable,
+                      *M.strike_features(F.col("power"), F.col("longitude"),
+                                         F.col("latitude"), F.col("timestamp"))),
+        "scorable", *M.FEATURES).where(F.col("scorable"))
     return M.ground_probability(model, events).select("partition", "offset", "p_ground")
 
 

@@ -76,18 +76,19 @@ chain AS (
 ),
 late_panes AS (
   SELECT c."from", c."to", c.t0,
-    coalesce(ot.on_time, 0)
+    CAST(coalesce(ot.on_time, 0)
       + (SELECT sum(l.n) FROM lt l WHERE l."from" = c."from" AND l."to" = c."to"
-           AND l.tick < c.t0 + 600000) AS strikes,
-    row_number() OVER (PARTITION BY c."from", c."to" ORDER BY c.t0) AS late_index,
+           AND l.tick < c.t0 + 600000) AS BIGINT) AS strikes,
+    CAST(row_number() OVER (PARTITION BY c."from", c."to" ORDER BY c.t0) AS INTEGER) AS late_index,
     ot.on_time IS NOT NULL AS has_on_time
   FROM chain c LEFT JOIN ot USING ("from", "to")
 ),
 history AS (
-  SELECT on_time AS strikes, "from", "to", 0 AS pane_index, 'ON_TIME' AS timing FROM ot
+  SELECT on_time AS strikes, "from", "to", CAST(0 AS INTEGER) AS pane_index,
+         'ON_TIME' AS timing FROM ot
   UNION ALL
   SELECT strikes, "from", "to",
-         (late_index - 1 + CASE WHEN has_on_time THEN 1 ELSE 0 END) AS pane_index,
+         CAST(late_index - 1 + CASE WHEN has_on_time THEN 1 ELSE 0 END AS INTEGER) AS pane_index,
          'LATE' AS timing
   FROM late_panes
 )

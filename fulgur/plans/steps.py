@@ -49,13 +49,12 @@ def bounded_source(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
 
 def parse_events(spark: SparkSession, tables: str) -> DataFrame:
     """Topic records turned into typed events (non-events left out)."""
-    parsed = parse_topic(I.dedupe_copies(_topic(spark, tables)))
-    return I.event_rows(parsed).select(*I.EVENT_COLUMNS)
+    return I.event_rows(I.parsed_records(_topic(spark, tables))).select(*I.EVENT_COLUMNS)
 
 
 def ground_filter(spark: SparkSession, tables: str) -> DataFrame:
     """Topic events whose struckTheGround is JSON true."""
-    parsed = parse_topic(I.dedupe_copies(_topic(spark, tables)))
+    parsed = I.parsed_records(_topic(spark, tables))
     return I.event_rows(parsed.where(F.col("ground"))).select(*I.EVENT_COLUMNS)
 
 
@@ -63,11 +62,11 @@ def event_time(spark: SparkSession, tables: str) -> DataFrame:
     """Each event's two clocks: the record time that windows use and the
     payload timestamp that reads use."""
     parsed = parse_topic(_topic(spark, tables))
-    return distinct_records(
-        parsed.where(F.col("is_event")).select(
-            *RECORD_ID, "event_time", F.col("t").alias("event_ms"),
-            F.col("timestamp").alias("payload_ms")),
-        "event_time", "event_ms", "payload_ms").drop("topic")
+    return (distinct_records(
+        parsed.select(*RECORD_ID, "is_event", "event_time", F.col("t").alias("event_ms"),
+                      F.col("timestamp").alias("payload_ms")),
+        "is_event", "event_time", "event_ms", "payload_ms")
+        .where(F.col("is_event")).drop("topic", "is_event"))
 
 
 def encode_events(spark: SparkSession, tables: str) -> DataFrame:
