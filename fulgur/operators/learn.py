@@ -64,22 +64,19 @@ def seasonal_forecast(hourly: DataFrame, horizon: int = 24, days: int = 7) -> Da
     profile with a level adjustment.  All steps are joins and aggregates over
     the hourly table.
     """
-    last = hourly.agg(F.max("from").alias("last_from"))
-    future = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"),
-                         "last_from").select(
-        (F.col("last_from") + F.col("h") * HOUR_MS).alias("from"), "h")
+    last_from = hourly.agg(F.max("from")).scalar()
+    future = (hourly.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("h"))
+              .select((last_from + F.col("h") * HOUR_MS).alias("from"), "h"))
     lags = future.select("from", "h", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("d"))
     lags = lags.withColumn("past_from", F.col("from") - F.col("d") * DAY_MS)
     past = hourly.select(F.col("from").alias("past_from"), F.col("strikes").alias("c"))
     profile = (lags.join(past, "past_from", "left").groupBy("from", "h")
                .agg((F.sum(F.coalesce("c", F.lit(0))) / days).alias("profile")))
-    recent = (hourly.crossJoin(F.broadcast(last))
-              .where(F.col("from") > F.col("last_from") - days * DAY_MS)
-              .agg(F.sum(F.when(F.col("from") > F.col("last_from") - DAY_MS, F.col("strikes")))
-                   .alias("last_day"),
-                   (F.sum("strikes") / days).alias("mean_day")))
-    level = F.when(F.col("mean_day") > 0, F.col("last_day") / F.col("mean_day")).otherwise(1.0)
-    return (profile.crossJoin(F.broadcast(recent))
-            .select("from", (F.col("from") + (HOUR_MS - 1)).alias("to"), "h",
-                    (F.col("profile") * F.coalesce(level, F.lit(1.0))).alias("forecast"),
-                    "profile"))
+    recent = hourly.where(F.col("from") > last_from - days * DAY_MS)
+    last_day = recent.agg(
+        F.sum(F.when(F.col("from") > last_from - DAY_MS, F.col("strikes")))).scalar()
+    mean_day = recent.agg(F.sum("strikes") / days).scalar()
+    level = F.when(mean_day > 0, last_day / mean_day).otherwise(F.lit(1.0))
+    return profile.select("from", (F.col("from") + (HOUR_MS - 1)).alias("to"), "h",
+                          (F.col("profile") * F.coalesce(level, F.lit(1.0))).alias("forecast"),
+                          "profile")

@@ -168,15 +168,13 @@ def heavy_hitter_cells(spark: SparkSession, tables: str, share: float = 0.005) -
     """Cells holding at least ``share`` of all ground strikes.
 
     Counting per cell is a partial aggregate, so even a cell with a third of
-    the strikes is combined map-side; the cell table is bounded by the grid
-    (about 65,000 cells), and the total comes from that small table.
+    the strikes is combined map-side; the total is a scalar subquery over the
+    small per-cell table (bounded by the grid, about 65,000 cells).
     """
     cells = (R.with_cells(R.ground(_archive(spark, tables)))
              .groupBy("cell_lon", "cell_lat").agg(F.count("*").alias("strikes")))
-    total = cells.agg(F.sum("strikes").alias("n"))
-    return (cells.crossJoin(F.broadcast(total))
-            .where(F.col("strikes") >= F.col("n") * share)
-            .select("cell_lon", "cell_lat", "strikes"))
+    total = cells.agg(F.sum("strikes")).scalar()
+    return cells.where(F.col("strikes") >= total * share)
 
 
 def storm_sessions(spark: SparkSession, tables: str, gap_ms: int = 1_800_000) -> DataFrame:

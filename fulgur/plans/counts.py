@@ -52,11 +52,10 @@ def rolling_24h_counts(spark: SparkSession, tables: str) -> DataFrame:
 def count_anomalies(spark: SparkSession, tables: str, sigmas: float = 3.0) -> DataFrame:
     """Hourly windows far above the level of the week before them."""
     hourly = C.hourly(C.current_counts(_panes(spark, tables))).select("from", "to", "strikes")
-    first = hourly.agg(F.min("from").alias("first_from"))
+    first_from = hourly.agg(F.min("from")).scalar()
     stats = C.preceding_stats(hourly, WEEK_HOURS)
     return (hourly.join(stats, "from")
-            .crossJoin(F.broadcast(first))
-            .where(F.col("from") - WEEK_HOURS * HOUR_MS >= F.col("first_from"))
+            .where(F.col("from") - WEEK_HOURS * HOUR_MS >= first_from)
             .where(F.col("strikes") > F.col("mean") + sigmas * F.col("sd"))
             .select("from", "to", "strikes", "mean", "sd"))
 
