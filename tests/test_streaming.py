@@ -11,7 +11,7 @@ from fulgur.operators.records import strike_records
 from fulgur.sources.topic import read_topic
 from fulgur.streaming.ingest import run_ingest
 from fulgur.streaming.panes import start_live_counts
-from tests.trace import BASE_MS, trace_records, write_files
+from tests.trace import BASE_MS, record, trace_records, write_files
 
 def await_rows(query, rows: int, timeout_s: float) -> None:
     """Wait until the query has read ``rows`` input rows and run one batch
@@ -117,3 +117,51 @@ def test_dedupe_stream_keeps_first_arrival_across_restart(spark, scratch_dir):
         query.awaitTermination(300)
     kept = sorted(r["offset"] for r in spark.read.parquet(out).collect())
     assert kept == list(range(12))
+
+
+def test_live_stream_equals_batch_form(spark, scratch_dir):
+    """A made-up log over three windows with late, very late and sky
+    records, replayed one micro-batch per arrival tick."""
+    import random
+
+    rng = random.Random(7)
+    hour, minute = 3_600_000, 60_000
+    records, offset = [], 0
+    for tick in range(24):
+        arrival = BASE_MS + 26 * hour + tick * 10 * minute
+        for _ in range(rng.randint(1, 4)):
+            kind = rng.random()
+            if kind < 0.5:  # current events: move the watermark
+                event = arrival - rng.randint(0, 30) * minute
+            else:  # events of the first three windows, now late or dropped
+                event = BASE_MS + rng.randint(0, 3 * 60 - 1) * minute
+            records.append(record(offset, event, arrival, rng.random() < 0.7))
+            offset += 1
+    by_tick = {}
+    for r in records:
+        by_tick.setdefault(r["arrival"], []).append(r)
+    topic_dir = os.path.join(scratch_dir, "topic")
+    for n, tick in enumerate(sorted(by_tick)):
+        write_files(topic_dir, by_tick[tick], per_file=len(by_tick[tick]),
+                    first_mtime=1_000_000 + n * 10)
+    batch = L.pane_history(L.classify(strike_records(read_topic(spark, topic_dir))))
+    out, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
+    query = start_live_counts(spark, topic_dir, out, ckpt, clock="arrival",
+                              trigger={"processingTime": "0 seconds"}, maxFilesPerTrigger="1")
+    try:
+        await_rows(query, len(records), timeout_s=600)
+    finally:
+        query.stop()
+    live = spark.read.parquet(out).select("strikes", "from", "to", "pane_index", "timing")
+    expected = sorted(tuple(r) for r in batch.collect())
+    got = sorted(tuple(r) for r in live.collect())
+    # The stream keeps windows open until the watermark passes them, while
+    # the batch form flushes at the end of the log: compare every window the
+    # stream has expired, in full.
+    final_watermark = max(r["timestamp"] for r in records) // 1000 - L.MAX_DELAY_MS
+    expired = {(p[1], p[2]) for p in expected if p[2] + L.LATENESS_MS < final_watermark}
+    assert expired
+    assert any(p[4] == "LATE" for p in got if (p[1], p[2]) in expired)
+    assert [p for p in got if (p[1], p[2]) in expired] == \
+        [p for p in expected if (p[1], p[2]) in expired]
+    assert set(got) <= set(expected)
