@@ -105,10 +105,25 @@ def _fold_late_panes(on_time: Column, late: Column, late_delay_ms: int) -> Colum
     return F.aggregate(late, init, step, closed)
 
 
+def _late_pane_starts(late: Column, late_delay_ms: int) -> Column:
+    """First tick of each late pane, in firing order (same rule as the fold)."""
+    init = F.struct(F.lit(None).cast("bigint").alias("due"),
+                    F.array().cast("array<bigint>").alias("starts"))
+
+    def step(acc: Column, x: Column) -> Column:
+        opens = acc["due"].isNull() | (x["tick"] >= acc["due"])
+        return F.when(opens, F.struct((x["tick"] + F.lit(late_delay_ms)).alias("due"),
+                                      F.concat(acc["starts"], F.array(x["tick"])).alias("starts"))
+                      ).otherwise(acc)
+
+    return F.aggregate(late, init, step, lambda acc: acc["starts"])
+
+
 def window_panes(classified: DataFrame, late_delay_ms: int = LATE_DELAY_MS,
                  keys: tuple[str, ...] = ("from", "to")) -> DataFrame:
-    """One row per window with ``on_time`` (count or null), ``late`` (count)
-    and ``late_totals`` (running totals of the late panes in firing order)."""
+    """One row per window with ``on_time`` (count or null), ``late`` (count),
+    ``late_totals`` (running totals of the late panes in firing order) and
+    ``late_starts`` (the first tick of each late pane)."""
     keys = list(keys)
     per_tick = (classified.where(F.col("timing") != DROPPED)
                 .groupBy(*keys, "tick", "timing").agg(F.count("*").alias("n")))
@@ -117,8 +132,10 @@ def window_panes(classified: DataFrame, late_delay_ms: int = LATE_DELAY_MS,
         F.sum(F.when(F.col("timing") == ON_TIME, F.col("n"))).alias("on_time"),
         F.coalesce(F.sum(F.when(F.col("timing") == LATE, F.col("n"))), F.lit(0)).alias("late"),
         F.array_sort(F.collect_list(late_entry)).alias("late_ticks"))
-    return per_window.withColumn(
-        "late_totals", _fold_late_panes(F.col("on_time"), F.col("late_ticks"), late_delay_ms))
+    return (per_window
+            .withColumn("late_totals",
+                        _fold_late_panes(F.col("on_time"), F.col("late_ticks"), late_delay_ms))
+            .withColumn("late_starts", _late_pane_starts(F.col("late_ticks"), late_delay_ms)))
 
 
 def pane_history(classified: DataFrame, late_delay_ms: int = LATE_DELAY_MS,
@@ -148,3 +165,59 @@ def settled_counts(classified: DataFrame, keys: tuple[str, ...] = ("from", "to")
             .select(*keys,
                     (F.col("on_time_strikes") + F.col("late_strikes")).alias("strikes"),
                     "on_time_strikes", "late_strikes"))
+
+
+def first_tick_past(marks: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:
+    """For each row of ``thresholds`` (``from``, ``to``, ``limit``), the
+    earliest tick whose watermark is strictly greater than ``limit``.
+
+    The watermark never decreases from tick to tick, so the tick table and the
+    thresholds are merged in watermark order and each threshold takes the
+    next tick after it.  Both tables are bounded by the time span (one row
+    per tick, one per window), not by the row count, so the single ordered
+    pass is small.
+    """
+    ticks = marks.where(F.col("watermark").isNotNull()).select(
+        F.col("watermark").alias("key"), F.lit(0).alias("kind"), "tick",
+        F.lit(None).cast("bigint").alias("from"), F.lit(None).cast("bigint").alias("to"))
+    wants = thresholds.select(F.col("limit").alias("key"), F.lit(1).alias("kind"),
+                              F.lit(None).cast("bigint").alias("tick"), "from", "to")
+    after = (Window.orderBy("key", "kind", "tick")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    merged = ticks.unionByName(wants).withColumn(
+        name, F.min("tick").over(after))
+    return merged.where(F.col("kind") == 1).select("from", "to", name)
+
+
+def pane_firing(classified: DataFrame, marks: DataFrame, lateness_ms: int = LATENESS_MS,
+                late_delay_ms: int = LATE_DELAY_MS) -> DataFrame:
+    """Every pane with the tick at which it fires and its delay after the end
+    of its window.
+
+    The on-time pane fires in the first tick whose watermark passes the
+    window; a late pane fires when its timer (``late_delay`` after its first
+    tick) runs out or when the window expires, whichever comes first.  A pane
+    still pending at the end of the log has no firing tick.
+    """
+    w = window_panes(classified, late_delay_ms)
+    windows = w.select("from", "to")
+    closes = first_tick_past(marks, windows.withColumn("limit", F.col("to")), "closes")
+    expires = first_tick_past(
+        marks, windows.withColumn("limit", F.col("to") + F.lit(lateness_ms)), "expires")
+    on_time = (w.where(F.col("on_time").isNotNull())
+               .select("from", "to", F.col("on_time").cast("bigint").alias("strikes"),
+                       F.lit(0).alias("pane_index"), F.lit(ON_TIME).alias("timing"),
+                       F.lit(None).cast("bigint").alias("start")))
+    late = (w.select("from", "to", F.col("on_time").isNotNull().cast("int").alias("first"),
+                     F.posexplode(F.arrays_zip("late_totals", "late_starts")).alias("i", "p"))
+            .select("from", "to", F.col("p.late_totals").alias("strikes"),
+                    (F.col("i") + F.col("first")).alias("pane_index"),
+                    F.lit(LATE).alias("timing"), F.col("p.late_starts").alias("start")))
+    fired = (on_time.unionByName(late).join(closes, ["from", "to"], "left")
+             .join(expires, ["from", "to"], "left")
+             .withColumn("fired", F.when(F.col("timing") == ON_TIME, F.col("closes"))
+                         .otherwise(F.least(F.col("start") + F.lit(late_delay_ms),
+                                            F.col("expires")))))
+    return fired.select("from", "to", F.col("pane_index").cast("int").alias("pane_index"),
+                        "timing", "strikes", F.timestamp_millis("fired").alias("fired_at"),
+                        (F.col("fired") - F.col("to") - 1).alias("delay_ms"))

@@ -24,6 +24,16 @@ def _classified(spark: SparkSession, tables: str) -> DataFrame:
     return L.classify(strike_records(topic), clock=L.topic_clock(topic))
 
 
+def pane_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """When each pane of the hourly count fires, and how long after the end
+    of its window: on-time counts appear about a day after their hour."""
+    apply_defaults(spark)
+    topic = read_table(spark, tables, "strike_topic")
+    clock = L.topic_clock(topic)
+    classified = L.classify(strike_records(topic), clock=clock)
+    return L.pane_firing(classified, L.tick_watermarks(clock))
+
+
 def watermark_per_tick(spark: SparkSession, tables: str) -> DataFrame:
     """The watermark in force during each arrival tick of the topic."""
     apply_defaults(spark)
@@ -149,3 +159,22 @@ SELECT count(*) AS strikes, ws - 1 AS "from", ws + 3599999 AS "to" FROM r WHERE
 EVENTS_ADAPTER_PANES_SQL = ADAPTER_RECORDS + CLASSES + PANES + """
 SELECT strikes, "from", "to", pane_index, timing FROM history
 """
+
+PANE_LATENCY_SQL = TOPIC_RECORDS + CLASSES + PANES + """
+, closes AS (
+  SELECT o."from", o."to", (SELECT min(tick) FROM wm WHERE wm.w > o."to") AS closes,
+         (SELECT min(tick) FROM wm WHERE wm.w > o."to" + 7200000) AS expires
+  FROM (SELECT DISTINCT "from", "to" FROM history) o),
+fired AS (
+  SELECT "from", "to", 0 AS pane_index, 'ON_TIME' AS timing, on_time AS strikes,
+         c.closes AS fired
+  FROM ot JOIN closes c USING ("from", "to")
+  UNION ALL
+  SELECT lp."from", lp."to",
+         CAST(lp.late_index - 1 + CASE WHEN lp.has_on_time THEN 1 ELSE 0 END AS INTEGER),
+         'LATE', lp.strikes, least(lp.t0 + 600000, c.expires)
+  FROM late_panes lp JOIN closes c USING ("from", "to"))
+SELECT "from", "to", CAST(pane_index AS INTEGER) AS pane_index, timing, strikes,
+       make_timestamp(fired * 1000) AS fired_at, fired - "to" - 1 AS delay_ms
+FROM fired
+"""

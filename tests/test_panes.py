@@ -26,3 +26,29 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pane_latency_matches_reference_sql(spark, scale):
+    tables = data_dir(scale)
+    assert_same(panes.pane_latency(spark, tables), duck(tables), panes.PANE_LATENCY_SQL)
+
+
+def test_pane_latency_on_the_trace(spark, scratch_dir):
+    import os
+
+    from fulgur.operators import lateness as L
+    from fulgur.operators.records import strike_records
+    from fulgur.sources.topic import read_topic
+    from tests.trace import trace_records, write_files
+
+    folder = os.path.join(scratch_dir, "topic")
+    write_files(folder, trace_records(), per_file=12)
+    topic = read_topic(spark, folder)
+    clock = L.topic_clock(topic)
+    got = L.pane_firing(L.classify(strike_records(topic), clock=clock), L.tick_watermarks(clock))
+    minutes = sorted((r["pane_index"], r["strikes"], (r["delay_ms"] + 3_600_000) // 60_000)
+                     for r in got.collect())
+    # Fired at minutes 1505 (watermark passes), 1515 and 1525 (timers) and
+    # 1622 (expiry), counted from the window's start.
+    assert minutes == [(0, 3, 1505), (1, 5, 1515), (2, 6, 1525), (3, 7, 1622)]
