@@ -14,6 +14,7 @@ from fulgur.operators import lateness as L
 from fulgur.operators.records import parse_topic, strike_records, strike_rows
 from fulgur.operators.stored_counts import current_counts
 from fulgur.operators.topic_quality import first_arrivals
+from fulgur.plans.panes import recorded_clock
 from fulgur.plans.sql_common import CLASSES, PANES, TOPIC_RECORDS, TYPED_PAYLOAD
 from fulgur.session import apply_defaults, fresh_dir
 from fulgur.sources.store import read_table
@@ -104,7 +105,7 @@ def append_to_archive(spark: SparkSession, tables: str, batch_id: int = 0) -> Da
 def _new_panes(spark: SparkSession, tables: str) -> DataFrame:
     topic = _topic(spark, tables)
     records = strike_records(topic)
-    return L.pane_history(L.classify(records, clock=L.topic_clock(topic))).select(
+    return L.pane_history(L.classify(records, clock=recorded_clock(spark, tables))).select(
         "from", "to", "strikes")
 
 

@@ -18,10 +18,16 @@ from fulgur.session import apply_defaults
 from fulgur.sources.store import read_table
 
 
+def recorded_clock(spark: SparkSession, tables: str) -> DataFrame:
+    """Tick and record time of every topic row, read without spreading: the
+    watermark needs only these two columns."""
+    return L.topic_clock(read_table(spark, tables, "strike_topic", spread_out=False))
+
+
 def _classified(spark: SparkSession, tables: str) -> DataFrame:
     apply_defaults(spark)
     topic = read_table(spark, tables, "strike_topic")
-    return L.classify(strike_records(topic), clock=L.topic_clock(topic))
+    return L.classify(strike_records(topic), clock=recorded_clock(spark, tables))
 
 
 def pane_latency(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,7 +35,7 @@ def pane_latency(spark: SparkSession, tables: str) -> DataFrame:
     of its window: on-time counts appear about a day after their hour."""
     apply_defaults(spark)
     topic = read_table(spark, tables, "strike_topic")
-    clock = L.topic_clock(topic)
+    clock = recorded_clock(spark, tables)
     classified = L.classify(strike_records(topic), clock=clock)
     return L.pane_firing(classified, L.tick_watermarks(clock))
 
@@ -37,7 +43,7 @@ def pane_latency(spark: SparkSession, tables: str) -> DataFrame:
 def watermark_per_tick(spark: SparkSession, tables: str) -> DataFrame:
     """The watermark in force during each arrival tick of the topic."""
     apply_defaults(spark)
-    clock = L.topic_clock(read_table(spark, tables, "strike_topic"))
+    clock = recorded_clock(spark, tables)
     return (L.tick_watermarks(clock)
             .select(F.timestamp_millis("tick").alias("tick"), "tick_max", "watermark"))
 

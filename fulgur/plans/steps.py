@@ -13,6 +13,7 @@ from fulgur.operators import ingest as I
 from fulgur.operators import lateness as L
 from fulgur.operators.publish import encode_events as encode
 from fulgur.operators.records import RECORD_ID, distinct_records, parse_topic, strike_records
+from fulgur.plans.panes import recorded_clock
 from fulgur.plans.sql_common import CLASSES, EVENT_JSON, PANES, TOPIC_RECORDS, TYPED_PAYLOAD
 from fulgur.session import apply_defaults, fresh_dir
 from fulgur.sources.store import read_table, table_path
@@ -90,7 +91,7 @@ def count_sink(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame
     """Append one row per pane of the topic's count to a count table (one
     partition per batch, replaced on retry); returns the stored rows."""
     topic = _topic(spark, tables)
-    history = L.pane_history(L.classify(strike_records(topic), clock=L.topic_clock(topic)))
+    history = L.pane_history(L.classify(strike_records(topic), clock=recorded_clock(spark, tables)))
     out = fresh_dir(spark, "count_sink")
     I.write_batch(history.select("strikes", "from", "to"), f"{out}/counts", batch_id)
     return spark.read.parquet(f"{out}/counts").select("strikes", "from", "to")
