@@ -28,10 +28,11 @@ def record_id() -> F.Column:
 
 
 def event_rows(parsed: DataFrame, with_extra: bool = False) -> DataFrame:
-    """Rows of the event table (plus ``day``, the UTC day of event_time) from
-    the output of :func:`fulgur.operators.records.parse_topic`."""
+    """Rows of the event table (plus the broker ``arrival`` and ``day``, the
+    UTC day of event_time) from the output of
+    :func:`fulgur.operators.records.parse_topic`."""
     cols = [record_id().alias("id"), "timestamp", "power", "struckTheGround", "longitude",
-            "latitude", "doc", "event_time", utc_day(F.col("t")).alias("day")]
+            "latitude", "doc", "event_time", "arrival", utc_day(F.col("t")).alias("day")]
     if with_extra:
         cols.append("extra")
     return parsed.where(F.col("is_event")).select(*cols)
@@ -47,6 +48,28 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
                     F.col("event_time").alias("timestamp"), "arrival"))
 
 
+def ingest_rows(parsed: DataFrame) -> DataFrame:
+    """Events and quarantined records as one frame with a ``kind`` column.
+
+    Written partitioned by ``kind``, one pass over the parsed records stores
+    both tables: ``kind=event`` holds the event table and
+    ``kind=quarantine`` the records that are not events.  This replaces
+    keeping the whole parsed topic in memory to feed two writes.
+    """
+    event = F.col("is_event")
+    reason = (F.when(event, F.lit(None).cast("string"))
+              .when(F.col("value").isNull(), F.lit("null_value"))
+              .when(F.col("doc").isNull(), F.lit("not_utf8"))
+              .otherwise(F.lit("not_object")))
+    return parsed.select(
+        F.when(event, F.lit("event")).otherwise(F.lit("quarantine")).alias("kind"),
+        utc_day(F.col("t")).alias("day"),
+        F.when(event, record_id()).alias("id"), "timestamp", "power", "struckTheGround",
+        "longitude", "latitude", F.when(event, F.col("doc")).alias("doc"), "event_time",
+        "arrival", *RECORD_ID, reason.alias("reason"),
+        F.when(~event, F.col("key")).alias("key"), F.when(~event, F.col("value")).alias("value"))
+
+
 def parsed_records(topic: DataFrame, with_extra: bool = False) -> DataFrame:
     """Parse every record once, then drop export copies.  Filters applied
     afterwards (``is_event``, ``ground``) stay above the deduplication and

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fulgur.functions.windows import millis, tick_ms, window_from, window_to
 from fulgur.operators import ingest as I
 from fulgur.operators import lateness as L
-from fulgur.operators.records import parse_topic, strike_records, strike_rows
+from fulgur.operators.records import parse_topic, strike_records
 from fulgur.operators.stored_counts import current_counts
 from fulgur.operators.topic_quality import first_arrivals
 from fulgur.plans.panes import recorded_clock
@@ -45,23 +46,31 @@ def ingest_with_counts(spark: SparkSession, tables: str, batch_id: int = 0) -> D
     """Parse the topic once; store the events and append one count row per
     pane (on-time and late) to the count table.  Returns the count rows.
 
-    The parsed records are persisted so that both branches share one parse;
-    every write is idempotent per ``batch_id``.
+    One write, partitioned by kind, stores the event table and the
+    quarantine from a single parse.  The count branch then reads back only
+    four narrow columns of the stored events (plus the topic's two time
+    columns for the watermark), so nothing of the size of the topic is held
+    in memory.  Every write is idempotent per ``batch_id``.
     """
-    topic = I.dedupe_copies(_topic(spark, tables))
     out = fresh_dir(spark, "ingest_with_counts")
-    parsed = parse_topic(topic).persist()
-    try:
-        I.write_batch(I.event_rows(parsed), f"{out}/events", batch_id, ("day",))
-        I.write_batch(I.quarantine_rows(parsed), f"{out}/quarantine", batch_id)
-        panes = L.pane_history(L.classify(strike_rows(parsed),
-                                          clock=parsed.select("tick", "t")))
-        I.write_batch(panes.select("strikes", "from", "to"), f"{out}/counts", batch_id)
-    finally:
-        parsed.unpersist()
+    parsed = I.parsed_records(_topic(spark, tables))
+    I.write_batch(I.ingest_rows(parsed), f"{out}/ingest", batch_id, ("kind", "day"))
+    events = spark.read.parquet(f"{out}/ingest/kind=event")
+    panes = L.pane_history(L.classify(stored_strikes(events), clock=recorded_clock(spark, tables)))
+    I.write_batch(panes.select("strikes", "from", "to"), f"{out}/counts", batch_id)
     return spark.read.parquet(f"{out}/counts").select("strikes", "from", "to")
 
 
+def stored_strikes(events: DataFrame) -> DataFrame:
+    """What the windowed count needs from the stored event table: the ground
+    flag, record time, arrival tick and window of each event."""
+    t = millis(F.col("event_time"))
+    return events.select(
+        "id", F.coalesce(F.col("struckTheGround"), F.lit(False)).alias("ground"),
+        t.alias("t"), tick_ms(F.col("arrival")).alias("tick"),
+        window_from(t).alias("from"), window_to(t).alias("to"))
+
+
 def bounded_ingest(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """Ingest the first ``n`` records (by arrival, partition, offset) as one
     batch: store their events and count ground strikes per hourly window.
