@@ -83,7 +83,8 @@ def dedupe_copies(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(RECORD_ID)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int,
+                partition_by: tuple[str, ...] = ()) -> None:
     """Write one batch so that a retry replaces it instead of adding to it.
 
     The batch id is a partition column; dynamic partition overwrite then

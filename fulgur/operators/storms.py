@@ -55,9 +55,9 @@ def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 10,
                            F.coalesce(F.col("sz") / norm, F.col("z")).alias("z"),
                            F.coalesce("strikes", F.lit(0)).alias("strikes")))
         updated = updated.checkpoint()
+        moved_by = F.sqrt(sum((F.col(f"n.{a}") - F.col(f"o.{a}")) ** 2 for a in "xyz"))
         shift = (updated.alias("n").join(centers.alias("o"), [group, "center"])
-                 .select((F.sqrt((F.col("n.x") - F.col("o.x")) ** 2 + (F.col("n.y") - F.col("o.y")) ** 2
-                                 + (F.col("n.z") - F.col("o.z")) ** 2) * EARTH_RADIUS_KM).alias("s"))
+                 .select((moved_by * EARTH_RADIUS_KM).alias("s"))
                  .agg(F.max("s")).first()[0])
         centers = updated
         if shift is None or shift <= tolerance_km:
@@ -99,5 +99,6 @@ def tracks(centroids: DataFrame, key: str, window_ms: int) -> DataFrame:
             .withColumn("step", F.row_number().over(w).cast("int") - 1)
             .withColumn("distance_km", dist)
             .withColumn("speed_kmh", dist / hours)
-            .withColumn("heading_deg", initial_bearing(prev_lon, prev_lat, F.col("lon"), F.col("lat")))
+            .withColumn("heading_deg",
+                        initial_bearing(prev_lon, prev_lat, F.col("lon"), F.col("lat")))
             .withColumn("window_end", F.col("window_start") + window_ms))

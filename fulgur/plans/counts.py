@@ -34,7 +34,8 @@ def current_counts(spark: SparkSession, tables: str) -> DataFrame:
 def counts_in_range(spark: SparkSession, tables: str, lo: int = 1_749_427_200_000,
                     hi: int = 1_750_032_000_000) -> DataFrame:
     """Current counts of the windows inside ``[lo, hi)``."""
-    return C.in_range(C.current_counts(_panes(spark, tables)), lo, hi).select("from", "to", "strikes")
+    current = C.current_counts(_panes(spark, tables))
+    return C.in_range(current, lo, hi).select("from", "to", "strikes")
 
 
 def late_correction_deltas(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,7 +25,8 @@ def _watermark_before(spark: SparkSession, clock_path: str, batch_id: int,
     """Greatest event time of batches before ``batch_id`` minus the delay."""
     if not path_exists(spark, clock_path):
         return None
-    latest = spark.read.parquet(clock_path).where(F.col("batch_id") < batch_id).agg(F.max("max_t")).first()[0]
+    earlier = spark.read.parquet(clock_path).where(F.col("batch_id") < batch_id)
+    latest = earlier.agg(F.max("max_t")).first()[0]
     return None if latest is None else latest - max_delay_ms
 
 
