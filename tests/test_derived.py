@@ -154,3 +154,23 @@ def test_forecast_covers_the_next_day(spark):
     rows = learning.strike_rate_forecast(spark, data_dir("sf0.01")).collect()
     assert [r["h"] for r in sorted(rows, key=lambda r: r["h"])] == list(range(1, 25))
     assert all(r["forecast"] >= 0 and r["to"] - r["from"] == 3_599_999 for r in rows)
+
+
+def test_strike_clusters_on_dense_groups(spark):
+    """Made-up dense storms: two groups of 150 strikes about 8 km apart in
+    one 10-minute span, and a third group 12 km from the second."""
+    import random
+
+    from fulgur.operators.clusters import strike_clusters
+
+    rng = random.Random(3)
+    km = 1 / 111.195
+    rows = []
+    for g, (lat0, t0) in enumerate([(20.0, 0), (20.0 + 8 * km, 100_000), (20.0 + 20 * km, 0)]):
+        for i in range(150):
+            rows.append((f"g{g}-{i:03d}", t0 + rng.randint(0, 200_000),
+                         -40.0 + rng.uniform(-0.2, 0.2) * km, lat0 + rng.uniform(-0.2, 0.2) * km))
+    df = spark.createDataFrame(rows, "id string, t long, lon double, lat double")
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in strike_clusters(df).collect()}
+    assert got == _brute_force_clusters(rows)
+    assert got["g1-000"] == ("g0-000", 300) and got["g2-000"][1] == 150
