@@ -18,7 +18,8 @@ arrival time it reproduces, deterministically, what the streaming job emits.
 
 Scale: the tick table has one row per tick that holds a record, so it is
 bounded by the arrival span (20,160 rows for two weeks), not by the row
-count.  Only that table goes through an unpartitioned window.  Strikes are
+count; its running maximum is taken per day and over a one-row-per-day
+summary.  Strikes are
 reduced to counts per (window, tick, class) with a map-side partial
 aggregate before anything is grouped per window, so a window holding a
 large share of all strikes still yields at most one small entry per tick.
@@ -42,11 +43,21 @@ def tick_watermarks(records: DataFrame, max_delay_ms: int = MAX_DELAY_MS) -> Dat
     """One row per tick: ``tick`` (ms), ``tick_max`` and ``watermark``.
 
     ``records`` needs ``tick`` and ``t`` (ms).  Export copies of a record
-    share both values, so the input need not be deduplicated.
+    share both values, so the input need not be deduplicated.  The running
+    maximum over earlier ticks is taken in two levels: within each day (one
+    window per day, in parallel) and over a one-row-per-day summary, so no
+    task orders the whole tick table.
     """
-    earlier = Window.orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
-    return (records.groupBy("tick").agg(F.max("t").alias("tick_max"))
-            .withColumn("watermark", F.max("tick_max").over(earlier) - F.lit(max_delay_ms)))
+    ticks = (records.groupBy("tick").agg(F.max("t").alias("tick_max"))
+             .withColumn("_day", F.floor(F.col("tick") / DAY_MS)))
+    in_day = (Window.partitionBy("_day").orderBy("tick")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (ticks.groupBy("_day").agg(F.max("tick_max").alias("_day_max"))
+            .select("_day", F.max("_day_max").over(earlier_days).alias("_before_day")))
+    before = F.greatest(F.max("tick_max").over(in_day), F.col("_before_day"))
+    return (ticks.join(days, "_day")
+            .select("tick", "tick_max", (before - F.lit(max_delay_ms)).alias("watermark")))
 
 
 def topic_clock(topic: DataFrame, tick: int = TICK_MS) -> DataFrame:
