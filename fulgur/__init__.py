@@ -1,4 +1,4 @@
-"""fulgur: Spark jobs for timestamped, geolocated lightning-strike streams.
+"""fulgur: Spark jobs for timestamped, geolocated streams of storm-detector strikes.
 
 The package reads strike events from a topic (Kafka, or a folder of Parquet
 files with the Kafka source columns), stores them, counts ground strikes in

@@ -14,8 +14,9 @@ from fulgur.sources.store import read_table
 from fulgur.sources.topic import append_topic, topic_records_frame
 from fulgur.streaming.ingest import run_ingest
 
-TOPIC_NAME = "lightning_topic"
-COUNTS_TOPIC = "strikes_topic"
+# Topic names used when a job publishes to a topic folder.
+TOPIC_NAME = "strikes"
+COUNTS_TOPIC = "strike_counts"
 
 
 def _publish(spark: SparkSession, records: DataFrame, name: str, topic: str) -> str:

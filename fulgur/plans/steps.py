@@ -83,7 +83,7 @@ def topic_publish(spark: SparkSession, tables: str) -> DataFrame:
     apply_defaults(spark)
     path = fresh_dir(spark, "topic_publish") + "/topic"
     append_topic(topic_records_frame(encode(read_table(spark, tables, "outgoing_events")),
-                                     "lightning_topic"), path)
+                                     "strikes"), path)
     return spark.read.parquet(path).select(*TOPIC_COLUMNS)
 
 

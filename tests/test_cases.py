@@ -45,7 +45,7 @@ def test_two_events_publish_and_read_back(spark):
     events = spark.createDataFrame(
         rows, "key long, timestamp long, power long, struckTheGround boolean, "
               "coordinates struct<longitude:double,latitude:double>")
-    topic = topic_records_frame(encode_events(events), "lightning_topic")
+    topic = topic_records_frame(encode_events(events), "strikes")
     back = (event_rows(parse_topic(topic)).select("timestamp", "power", "struckTheGround",
                                                   "longitude", "latitude").orderBy("timestamp"))
     assert [tuple(r) for r in back.collect()] == [(20, 10**9, True, -180.0, -90.0),
@@ -128,4 +128,4 @@ def test_bad_records_are_quarantined(spark, scratch_dir):
     assert quarantined == {0: "not_object", 1: "not_object", 2: "not_object", 3: "null_value",
                            4: "not_object", 5: "not_utf8", 6: "not_object"}
     assert {r["id"] for r in event_rows(parsed).collect()} == {
-        f"lightning_topic:0:{i}" for i in (7, 8, 9, 10)}
+        f"strikes:0:{i}" for i in (7, 8, 9, 10)}

@@ -66,7 +66,7 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, scratch_dir):
     run_ingest(spark, topic_dir, **args)
     stored = spark.read.parquet(args["events_path"])
     ids = [r["id"] for r in stored.select("id").collect()]
-    assert sorted(ids) == sorted(f"lightning_topic:0:{i}" for i in range(12))
+    assert sorted(ids) == sorted(f"strikes:0:{i}" for i in range(12))
     assert stored.where(F.col("struckTheGround")).count() == 8
 
 

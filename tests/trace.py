@@ -35,7 +35,7 @@ def record(offset: int, event_ms: int, arrival_ms: int, ground: bool, station: i
     value = {"timestamp": event_ms, "power": 1000 + offset, "struckTheGround": ground,
              "coordinates": {"longitude": 10.0, "latitude": 45.0}}
     return {"key": station.to_bytes(8, "big", signed=True),
-            "value": json.dumps(value).encode(), "topic": "lightning_topic", "partition": 0,
+            "value": json.dumps(value).encode(), "topic": "strikes", "partition": 0,
             "offset": offset, "timestamp": event_ms * 1000, "timestampType": 0,
             "arrival": arrival_ms * 1000}
 
