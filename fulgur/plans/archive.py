@@ -13,7 +13,7 @@ from fulgur.operators.clusters import strike_clusters as cluster_strikes
 from fulgur.operators.counting import with_window
 from fulgur.operators.ordered import sessions, with_position
 from fulgur.plans.sql_common import ARCHIVE_GROUND_WINDOWS, UTC_DAY
-from fulgur.session import apply_defaults
+from fulgur.session import apply_defaults, scratch_root
 from fulgur.sources.store import read_table
 
 
@@ -38,6 +38,7 @@ def events_newest_first(spark: SparkSession, tables: str) -> DataFrame:
     Sorting uses the stored timestamp (nulls last); the store's defaults are
     applied afterwards.
     """
+    scratch_root(spark)
     ordered = with_position(_archive(spark, tables), F.col("timestamp").desc_nulls_last())
     return R.typed_defaults(ordered, keep=("position",))
 
@@ -195,6 +196,7 @@ def strike_clusters(spark: SparkSession, tables: str, radius_km: float = 10.0,
           .select("id", F.col("timestamp").alias("t"),
                   F.col("coordinates.longitude").alias("lon"),
                   F.col("coordinates.latitude").alias("lat")))
+    scratch_root(spark)
     return cluster_strikes(df, radius_km, gap_ms)
 
 
@@ -215,6 +217,7 @@ def storm_centers_kmeans(spark: SparkSession, tables: str, k: int = 5,
     x, y, z = S.unit_vector(F.col("lon"), F.col("lat"))
     pts = R.with_day(_located_ground(spark, tables), F.col("t")).select(
         "id", "day", x.alias("x"), y.alias("y"), z.alias("z"))
+    scratch_root(spark)
     centers = S.kmeans_by_group(pts, "day", k, iterations)
     lon, lat = S.to_degrees(F.col("x"), F.col("y"), F.col("z"))
     return centers.select("day", "center", lon.alias("longitude"), lat.alias("latitude"), "strikes")
@@ -227,6 +230,7 @@ def storm_tracks(spark: SparkSession, tables: str, window_ms: int = 600_000,
     with its centroid, distance moved, speed and heading per step.  Only
     clusters seen in two or more windows are tracks."""
     located = _located_ground(spark, tables)
+    scratch_root(spark)
     clusters = cluster_strikes(located, radius_km, gap_ms).where(F.col("cluster_size") > 1)
     strikes = located.join(clusters.select("id", "cluster_id"), "id")
     centroids = S.window_centroids(strikes, "cluster_id", window_ms)

@@ -1,13 +1,14 @@
 """Session defaults and the shared scratch folder.
 
 Jobs that cut lineage or write intermediate tables put them under the
-folder the cluster names in ``spark.checkpoint.dir``.  The package never
-picks a machine-local folder by itself; a caller without that setting gets
-a clear error (tests and local runs set it on their own session).
+folder the cluster names in ``spark.checkpoint.dir``.  On a cluster that
+setting is required; only a local session without it gets a fresh
+temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,20 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs."""
+    """The shared folder for checkpoints and job outputs.
+
+    Read from the session (``spark.checkpoint.dir``).  When it is unset, a
+    local session gets a new temporary folder; any other master must name a
+    folder every executor can reach.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: give the session a folder that "
-            "every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: give the session a folder that "
+                "every executor can reach")
+        root = tempfile.mkdtemp(prefix="fulgur-scratch-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
