@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fulgur.functions import payload as P
+from fulgur.functions.keys import key_to_long
 from fulgur.functions.windows import DAY_MS, HOUR_MS, millis
 from fulgur.operators.ordered import previous_value
 from fulgur.operators.records import RECORD_ID, distinct_records, with_payload
@@ -137,3 +138,38 @@ def station_activity(records: DataFrame) -> DataFrame:
         F.count_if(F.col("ground")).alias("ground"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"))
+
+
+def station_health(topic: DataFrame, delayed_ms: int = 60_000) -> DataFrame:
+    """Per station: records, records that are not events, events without a
+    boolean ground flag, producer retries (copies after the first of equal
+    key, value and record time) and records that arrived more than
+    ``delayed_ms`` after their record time.
+
+    Both parts are partial aggregates keyed by station (or by copy group,
+    then station); a null station (missing or malformed key) is one group.
+    """
+    parsed = with_payload(topic)
+    flag_kind = P.json_kind(F.col("_obj"), "$.struckTheGround")
+    delay = millis(F.col("arrival")) - F.col("t")
+    per_record = distinct_records(
+        parsed.select(*RECORD_ID, "station", "is_event",
+                      (F.col("is_event") & F.coalesce(flag_kind != "BOOLEAN", F.lit(True)))
+                      .alias("bad_flag"),
+                      (delay > delayed_ms).alias("delayed")),
+        "station", "is_event", "bad_flag", "delayed")
+    counts = per_record.groupBy("station").agg(
+        F.count("*").alias("records"), F.count_if(~F.col("is_event")).alias("not_events"),
+        F.count_if("bad_flag").alias("bad_flag"), F.count_if("delayed").alias("delayed"),
+        F.lit(0).cast("bigint").alias("retries"))
+    copies = (_copy_identity(topic).groupBy("key", "value_sha", "timestamp")
+              .agg(F.count("*").alias("n"))
+              .groupBy(key_to_long(F.col("key")).alias("station"))
+              .agg((F.sum("n") - F.count("*")).alias("retries")))
+    zero = F.lit(0).cast("bigint")
+    return (counts.unionByName(copies.select("station", zero.alias("records"),
+                                             zero.alias("not_events"), zero.alias("bad_flag"),
+                                             zero.alias("delayed"), "retries"))
+            .groupBy("station")
+            .agg(*[F.sum(c).alias(c) for c in
+                   ("records", "not_events", "bad_flag", "retries", "delayed")]))

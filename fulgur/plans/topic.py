@@ -86,6 +86,11 @@ def station_activity(spark: SparkSession, tables: str) -> DataFrame:
     return Q.station_activity(strike_records(_topic(spark, tables)))
 
 
+def station_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-station data quality: non-events, bad flags, retries and delays."""
+    return Q.station_health(_topic(spark, tables))
+
+
 def window_strike_counts(spark: SparkSession, tables: str, size: int = 3600) -> DataFrame:
     """Ground strikes per tumbling window of ``size`` seconds; nothing is late."""
     records = strike_records(_topic(spark, tables), size_ms=size * 1000)
@@ -238,3 +243,24 @@ SELECT t - ((t % 3600000) + 3600000) % 3600000 - 1 AS "from",
        count(DISTINCT k) AS stations
 FROM x GROUP BY ALL
 """
+
+STATION_HEALTH_SQL = TOPIC_RECORDS + """
+, per AS (
+  SELECT station, count(*) AS records, count(*) FILTER (WHERE obj IS NULL) AS not_events,
+         count(*) FILTER (WHERE obj IS NOT NULL
+                          AND coalesce(json_type(obj, '$.struckTheGround'), 'MISSING') <> 'BOOLEAN')
+           AS bad_flag,
+         count(*) FILTER (WHERE a - t > 60000) AS delayed
+  FROM r GROUP BY station),
+copies AS (
+  SELECT station, CAST(sum(n - 1) AS BIGINT) AS retries FROM (
+    SELECT any_value(station) AS station, count(*) AS n FROM r GROUP BY key, value, "timestamp")
+  GROUP BY station)
+SELECT station, CAST(sum(records) AS BIGINT) AS records,
+       CAST(sum(not_events) AS BIGINT) AS not_events, CAST(sum(bad_flag) AS BIGINT) AS bad_flag,
+       CAST(sum(retries) AS BIGINT) AS retries, CAST(sum(delayed) AS BIGINT) AS delayed
+FROM (SELECT station, records, not_events, bad_flag, 0 AS retries, delayed FROM per
+      UNION ALL
+      SELECT station, 0, 0, 0, retries, 0 FROM copies)
+GROUP BY station
+"""

@@ -18,6 +18,7 @@ CASES = [
     (topic.lateness_profile, topic.LATENESS_PROFILE_SQL),
     (topic.partition_report, topic.PARTITION_REPORT_SQL),
     (topic.station_activity, topic.STATION_ACTIVITY_SQL),
+    (topic.station_health, topic.STATION_HEALTH_SQL),
     (topic.window_strike_counts, topic.WINDOW_STRIKE_COUNTS_SQL),
     (topic.station_hourly_counts, topic.STATION_HOURLY_COUNTS_SQL),
     (topic.sliding_window_counts, topic.SLIDING_WINDOW_COUNTS_SQL),
