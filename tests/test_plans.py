@@ -11,6 +11,7 @@ TOPIC_JOBS = [
     panes.strike_pane_history, panes.live_strike_counts, panes.lateness_classes,
     panes.station_counts_stream, topic.window_strike_counts, topic.topic_validation,
     topic.unknown_field_inventory, topic.payload_clock_skew, topic.station_activity,
+    topic.station_health,
     steps.parse_events, steps.ground_filter, steps.event_time, ingest.dedupe_events,
 ]
 
