@@ -185,22 +185,27 @@ def first_tick_past(marks: DataFrame, thresholds: DataFrame, name: str) -> DataF
     The watermark never decreases from tick to tick, so the tick table and the
     thresholds are merged in watermark order and each threshold takes the
     earliest tick among those ordered after it: a running minimum over the
-    merged rows in descending order (a frame that grows row by row, so the
-    pass is linear).  At equal keys thresholds come first in that order, so
-    a tick whose watermark equals the limit does not count.  Both tables are
-    bounded by the time span (one row per tick, one per window), not by the
-    row count, so the single ordered pass is small.
+    merged rows in descending order (a frame that grows row by row).  At
+    equal keys thresholds come first in that order, so a tick whose
+    watermark equals the limit does not count.  The pass runs per day of the
+    key; a threshold whose tick lies in a later day takes the least tick of
+    all later days from a one-row-per-day summary.
     """
     ticks = marks.where(F.col("watermark").isNotNull()).select(
         F.col("watermark").alias("key"), F.lit(0).alias("kind"), "tick",
         F.lit(None).cast("bigint").alias("from"), F.lit(None).cast("bigint").alias("to"))
     wants = thresholds.select(F.col("limit").alias("key"), F.lit(1).alias("kind"),
                               F.lit(None).cast("bigint").alias("tick"), "from", "to")
-    after = (Window.orderBy(F.desc("key"), F.desc("kind"), F.desc("tick"))
+    merged = ticks.unionByName(wants).withColumn("_b", F.floor(F.col("key") / DAY_MS))
+    after = (Window.partitionBy("_b").orderBy(F.desc("key"), F.desc("kind"), F.desc("tick"))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = ticks.unionByName(wants).withColumn(
-        name, F.min("tick").over(after))
-    return merged.where(F.col("kind") == 1).select("from", "to", name)
+    later_buckets = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (merged.groupBy("_b").agg(F.min("tick").alias("_bmin"))
+               .select("_b", F.min("_bmin").over(later_buckets).alias("_later")))
+    return (merged.withColumn("_here", F.min("tick").over(after))
+            .where(F.col("kind") == 1)
+            .join(buckets, "_b")
+            .select("from", "to", F.least("_here", "_later").alias(name)))
 
 
 def pane_firing(classified: DataFrame, marks: DataFrame, lateness_ms: int = LATENESS_MS,
