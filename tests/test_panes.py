@@ -52,3 +52,31 @@ def test_pane_latency_on_the_trace(spark, scratch_dir):
     # Fired at minutes 1505 (watermark passes), 1515 and 1525 (timers) and
     # 1622 (expiry), counted from the window's start.
     assert minutes == [(0, 3, 1505), (1, 5, 1515), (2, 6, 1525), (3, 7, 1622)]
+
+
+@pytest.mark.parametrize("scale,expected", [
+    ("sf0.001", (412, 306, 363, 35, 14, 278, 34, 398)),
+    ("sf0.01", (3987, 718, 3096, 687, 204, 703, 569, 3783)),
+    ("sf0.1", (39947, 720, 30403, 7650, 1894, 720, 4101, 38053)),
+])
+def test_adapter_totals(spark, scale, expected):
+    """Ground strikes, hourly windows, strikes by timing, panes by timing and
+    the sum of each window's last pane for the shared-events stand-in log."""
+    from pyspark.sql import functions as F
+
+    from fulgur.operators import lateness as L
+    from fulgur.operators.adapter import adapter_records
+    from fulgur.sources.store import read_table
+
+    tables = data_dir(scale)
+    records = adapter_records(read_table(spark, tables, "events"))
+    classes = {r["timing"]: r["count"] for r in
+               L.classify(records).groupBy("timing").count().collect()}
+    history = panes.events_adapter_panes(spark, tables)
+    timings = {r["timing"]: r["count"] for r in history.groupBy("timing").count().collect()}
+    last = (history.groupBy("from", "to").agg(F.max_by("strikes", "pane_index").alias("s"))
+            .agg(F.sum("s")).first()[0])
+    got = (sum(classes.values()), panes.events_adapter_counts(spark, tables).count(),
+           classes["ON_TIME"], classes["LATE"], classes["DROPPED"],
+           timings["ON_TIME"], timings["LATE"], last)
+    assert got == expected
