@@ -19,7 +19,7 @@ from fulgur.plans.panes import recorded_clock
 from fulgur.plans.sql_common import CLASSES, PANES, TOPIC_RECORDS, TYPED_PAYLOAD
 from fulgur.session import apply_defaults, fresh_dir
 from fulgur.sources.store import read_table
-from fulgur.streaming.ingest import run_ingest
+from fulgur.streaming.ingest import event_table, run_ingest
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,9 +37,8 @@ def ingest_events(spark: SparkSession, tables: str) -> DataFrame:
     apply_defaults(spark)
     out = fresh_dir(spark, "ingest_events")
     run_ingest(spark, f"{tables.rstrip('/')}/strike_topic.parquet",
-               events_path=f"{out}/events", quarantine_path=f"{out}/quarantine",
-               checkpoint=f"{out}/_checkpoint")
-    return _stored_events(spark, f"{out}/events")
+               table_path=f"{out}/ingest", checkpoint=f"{out}/_checkpoint")
+    return _stored_events(spark, event_table(f"{out}/ingest"))
 
 
 def ingest_with_counts(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
@@ -55,7 +54,7 @@ def ingest_with_counts(spark: SparkSession, tables: str, batch_id: int = 0) -> D
     out = fresh_dir(spark, "ingest_with_counts")
     parsed = I.parsed_records(_topic(spark, tables))
     I.write_batch(I.ingest_rows(parsed), f"{out}/ingest", batch_id, ("kind", "day"))
-    events = spark.read.parquet(f"{out}/ingest/kind=event")
+    events = spark.read.parquet(event_table(f"{out}/ingest"))
     panes = L.pane_history(L.classify(stored_strikes(events), clock=recorded_clock(spark, tables)))
     I.write_batch(panes.select("strikes", "from", "to"), f"{out}/counts", batch_id)
     return spark.read.parquet(f"{out}/counts").select("strikes", "from", "to")
@@ -80,8 +79,7 @@ def bounded_ingest(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     out = fresh_dir(spark, "bounded_ingest")
     parsed = parse_topic(first).persist()
     try:
-        I.write_batch(I.event_rows(parsed), f"{out}/events", 0, ("day",))
-        I.write_batch(I.quarantine_rows(parsed), f"{out}/quarantine", 0)
+        I.write_batch(I.ingest_rows(parsed), f"{out}/ingest", 0, ("kind", "day"))
         counts = (parsed.where(F.col("ground"))
                   .groupBy("from", "to").agg(F.count("*").alias("strikes")))
         I.write_batch(counts.select("strikes", "from", "to"), f"{out}/counts", 0)

@@ -12,7 +12,7 @@ from fulgur.plans.sql_common import CURRENT, EVENT_JSON
 from fulgur.session import apply_defaults, fresh_dir
 from fulgur.sources.store import read_table
 from fulgur.sources.topic import append_topic, topic_records_frame
-from fulgur.streaming.ingest import run_ingest
+from fulgur.streaming.ingest import event_table, run_ingest
 
 # Topic names used when a job publishes to a topic folder.
 TOPIC_NAME = "strikes"
@@ -64,9 +64,9 @@ def roundtrip_publish_ingest(spark: SparkSession, tables: str) -> DataFrame:
     records = encode_events(read_table(spark, tables, "outgoing_events"))
     topic_path = _publish(spark, records, "roundtrip_publish_ingest", TOPIC_NAME)
     out = topic_path.rsplit("/", 1)[0]
-    run_ingest(spark, topic_path, events_path=f"{out}/events",
-               quarantine_path=f"{out}/quarantine", checkpoint=f"{out}/_checkpoint")
-    stored = spark.read.parquet(f"{out}/events")
+    run_ingest(spark, topic_path, table_path=f"{out}/ingest", checkpoint=f"{out}/_checkpoint")
+    stored = spark.read.parquet(event_table(f"{out}/ingest")).select(
+        "id", "timestamp", "power", "struckTheGround", "longitude", "latitude")
     topic = spark.read.parquet(topic_path).select(
         F.concat_ws(":", "topic", F.col("partition").cast("string"),
                     F.col("offset").cast("string")).alias("id"),

@@ -2,10 +2,12 @@
 
 One streaming query reads the topic, removes export copies with state that
 expires with a watermark on arrival, and hands each micro-batch to
-``foreachBatch``, which parses it once and writes both outputs.  Writes
-replace the micro-batch's own partitions, so a batch replayed after a
-failure does not add rows twice, and the checkpoint makes a restart resume
-where the last committed batch ended.
+``foreachBatch``, which parses it once and writes both outputs in a single
+write partitioned by kind: ``<table>/kind=event`` is the event table and
+``<table>/kind=quarantine`` the quarantine.  Writes replace the
+micro-batch's own partitions, so a batch replayed after a failure does not
+add rows twice, and the checkpoint makes a restart resume where the last
+committed batch ended.
 """
 
 from __future__ import annotations
@@ -24,20 +26,23 @@ from fulgur.sources.topic import read_topic_stream
 COPY_HORIZON = "1 day"
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, events_path: str,
-                 quarantine_path: str) -> None:
-    """Store one micro-batch: events by UTC day, non-events in quarantine."""
-    parsed = parse_topic(batch).persist()
-    try:
-        I.write_batch(I.event_rows(parsed), events_path, batch_id, ("day",))
-        I.write_batch(I.quarantine_rows(parsed), quarantine_path, batch_id)
-    finally:
-        parsed.unpersist()
+def event_table(path: str) -> str:
+    """Location of the event table inside an ingest table folder."""
+    return f"{path.rstrip('/')}/kind=event"
+
+
+def quarantine_table(path: str) -> str:
+    """Location of the quarantine inside an ingest table folder."""
+    return f"{path.rstrip('/')}/kind=quarantine"
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Store one micro-batch: events by UTC day and non-events, in one write."""
+    I.write_batch(I.ingest_rows(parse_topic(batch)), table_path, batch_id, ("kind", "day"))
 
 
-def start_ingest(spark: SparkSession, source: str | None, events_path: str,
-                 quarantine_path: str, checkpoint: str, fmt: str = "parquet",
-                 starting: str = "earliest", trigger: dict | None = None,
+def start_ingest(spark: SparkSession, source: str | None, table_path: str, checkpoint: str,
+                 fmt: str = "parquet", starting: str = "earliest", trigger: dict | None = None,
                  **options: str) -> StreamingQuery:
     """Start the ingest query; ``trigger`` defaults to a micro-batch a minute."""
     stream = read_topic_stream(spark, source, fmt=fmt, starting=starting, **options)
@@ -45,16 +50,15 @@ def start_ingest(spark: SparkSession, source: str | None, events_path: str,
         stream = (stream.withWatermark("arrival", COPY_HORIZON)
                   .dropDuplicatesWithinWatermark(RECORD_ID))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, i: ingest_batch(df, i, events_path, quarantine_path))
+              .foreachBatch(lambda df, i: ingest_batch(df, i, table_path))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
 
 
-def run_ingest(spark: SparkSession, source: str, events_path: str, quarantine_path: str,
-               checkpoint: str, fmt: str = "parquet", timeout_s: float = 3600.0,
-               **options: str) -> None:
+def run_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+               fmt: str = "parquet", timeout_s: float = 3600.0, **options: str) -> None:
     """Ingest everything available now, then stop (a bounded catch-up run)."""
-    query = start_ingest(spark, source, events_path, quarantine_path, checkpoint, fmt=fmt,
+    query = start_ingest(spark, source, table_path, checkpoint, fmt=fmt,
                          trigger={"availableNow": True}, **options)
     try:
         query.awaitTermination(timeout_s)

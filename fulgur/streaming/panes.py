@@ -208,8 +208,8 @@ def start_pipeline(spark: SparkSession, source: str | None, tables_path: str,
                    checkpoint: str, fmt: str = "parquet", **options: str) -> list[StreamingQuery]:
     """The whole ingest: the event table with its quarantine, and the count
     table, each a checkpointed query over the same topic."""
-    ingest = start_ingest(spark, source, f"{tables_path}/events", f"{tables_path}/quarantine",
-                          f"{checkpoint}/ingest", fmt=fmt, **options)
+    ingest = start_ingest(spark, source, f"{tables_path}/ingest", f"{checkpoint}/ingest",
+                          fmt=fmt, **options)
     counts = start_live_counts(spark, source, f"{tables_path}/counts", f"{checkpoint}/counts",
                                fmt=fmt, **options)
     return [ingest, counts]

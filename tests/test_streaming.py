@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fulgur.operators import lateness as L
 from fulgur.operators.records import strike_records
 from fulgur.sources.topic import read_topic
-from fulgur.streaming.ingest import run_ingest
+from fulgur.streaming.ingest import event_table, run_ingest
 from fulgur.streaming.panes import start_live_counts
 from tests.trace import BASE_MS, record, trace_records, write_files
 
@@ -58,13 +58,12 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, scratch_dir):
     topic_dir = os.path.join(scratch_dir, "topic")
     records = trace_records()
     write_files(topic_dir, records[:5], per_file=5, first_mtime=1_000_000)
-    args = dict(events_path=os.path.join(scratch_dir, "events"),
-                quarantine_path=os.path.join(scratch_dir, "quarantine"),
+    args = dict(table_path=os.path.join(scratch_dir, "ingest"),
                 checkpoint=os.path.join(scratch_dir, "ckpt"))
     run_ingest(spark, topic_dir, **args)
     write_files(topic_dir, records[5:], per_file=7, first_mtime=2_000_000)
     run_ingest(spark, topic_dir, **args)
-    stored = spark.read.parquet(args["events_path"])
+    stored = spark.read.parquet(event_table(args["table_path"]))
     ids = [r["id"] for r in stored.select("id").collect()]
     assert sorted(ids) == sorted(f"strikes:0:{i}" for i in range(12))
     assert stored.where(F.col("struckTheGround")).count() == 8
