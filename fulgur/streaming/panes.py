@@ -205,11 +205,13 @@ def start_live_counts(spark: SparkSession, source: str | None, counts_path: str,
 
 
 def start_pipeline(spark: SparkSession, source: str | None, tables_path: str,
-                   checkpoint: str, fmt: str = "parquet", **options: str) -> list[StreamingQuery]:
-    """The whole ingest: the event table with its quarantine, and the count
-    table, each a checkpointed query over the same topic."""
+                   checkpoint: str, fmt: str = "parquet", trigger: dict | None = None,
+                   **options: str) -> list[StreamingQuery]:
+    """The whole ingest: the event table with its quarantine
+    (``<tables>/ingest``), and the count table (``<tables>/counts``), each a
+    checkpointed query over the same topic."""
     ingest = start_ingest(spark, source, f"{tables_path}/ingest", f"{checkpoint}/ingest",
-                          fmt=fmt, **options)
+                          fmt=fmt, trigger=trigger, **options)
     counts = start_live_counts(spark, source, f"{tables_path}/counts", f"{checkpoint}/counts",
-                               fmt=fmt, **options)
+                               fmt=fmt, trigger=trigger, **options)
     return [ingest, counts]
