@@ -129,3 +129,16 @@ def test_bad_records_are_quarantined(spark, scratch_dir):
                            4: "not_object", 5: "not_utf8", 6: "not_object"}
     assert {r["id"] for r in event_rows(parsed).collect()} == {
         f"strikes:0:{i}" for i in (7, 8, 9, 10)}
+
+
+def test_batch_writes_are_idempotent(spark, scratch_dir):
+    from fulgur.operators.ingest import write_batch
+
+    path = os.path.join(scratch_dir, "counts")
+    first = spark.createDataFrame([(3, -1, 59_999), (5, -1, 59_999)], "strikes long, `from` long, `to` long")
+    second = spark.createDataFrame([(7, -1, 59_999)], "strikes long, `from` long, `to` long")
+    write_batch(first, path, 0)
+    write_batch(second, path, 1)
+    write_batch(first, path, 0)  # a retry of batch 0 replaces it
+    got = sorted((r["strikes"], r["batch_id"]) for r in spark.read.parquet(path).collect())
+    assert got == [(3, 0), (5, 0), (7, 1)]
