@@ -174,3 +174,19 @@ def test_strike_clusters_on_dense_groups(spark):
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in strike_clusters(df).collect()}
     assert got == _brute_force_clusters(rows)
     assert got["g1-000"] == ("g0-000", 300) and got["g2-000"][1] == 150
+
+
+def test_forecast_beats_the_mean_on_a_held_out_day(spark):
+    from fulgur.operators import learn as M
+    from fulgur.operators import stored_counts as C
+
+    hourly = C.hourly(C.current_counts(read_table(spark, data_dir("sf0.01"), "strike_panes")))
+    hourly = hourly.select("from", "strikes")
+    cut = hourly.agg(F.max("from")).first()[0] - 86_400_000
+    train = hourly.where(F.col("from") <= cut)
+    actual = {r["from"]: r["strikes"] for r in hourly.where(F.col("from") > cut).collect()}
+    forecast = {r["from"]: r["forecast"] for r in M.seasonal_forecast(train, 24).collect()}
+    mean = train.agg(F.avg("strikes")).first()[0]
+    error = sum(abs(f - actual.get(h, 0)) for h, f in forecast.items()) / 24
+    baseline = sum(abs(mean - actual.get(h, 0)) for h in forecast) / 24
+    assert error < baseline
