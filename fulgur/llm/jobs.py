@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulgur.llm.decontamination import benchmark_hits
+from fulgur.llm.edited_counts import edited_token_counts
+from fulgur.llm.grammar_files import read_token_files, write_token_files
 from fulgur.llm.labels import held_out, labelled_sample
 from fulgur.llm.near_duplicates import near_duplicate_groups
 from fulgur.llm.packing import pack_documents
+from fulgur.llm.quality import fit_quality, quality_score
 from fulgur.llm.surrogates import replace_personal_data
 from fulgur.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
+from fulgur.llm.vector_search import scaled_vectors, top_k_products
+from fulgur.session import fresh_dir
 
 #: Labelled documents of each class that the toxicity model learns from, at most.
 TOXICITY_EXAMPLES = 2000
+#: The same for the quality model.
+QUALITY_EXAMPLES = 1500
 #: Where a deployment keeps the secret that surrogates are derived from.
 SURROGATE_KEY_VARIABLE = "SURROGATE_KEY"
 
@@ -28,6 +35,33 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def tokenized_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all documents' token ids to compressed files and lists what they hold."""
+    path = fresh_dir(spark, "token-files")
+    write_token_files(table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return read_token_files(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others."""
+    vectors = scaled_vectors(table(spark, tables, "embeddings"), 64)
+    return top_k_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality score; one fifth of the labels is never learned from."""
+    docs = table(spark, tables, "documents")
+    net = fit_quality(labelled_sample(docs, table(spark, tables, "labels"), "quality", QUALITY_EXAMPLES))
+    score = quality_score(spark, net)
+    return (docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def token_counts_after_cleaning(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's token count as it is and after masking private data and repeated words."""
+    return edited_token_counts(table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack_documents(table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
