@@ -12,26 +12,48 @@ import re
 from array import array
 from functools import lru_cache
 
+import regex
 from tokenizers import Tokenizer
 
 #: Chunks remembered per process (about 200 bytes each); a full table starts anew.
-KNOWN_CHUNKS = 1_000_000
+KNOWN_CHUNKS = 1_500_000
 # A space inside a longer run of white space: such texts are encoded in one piece.
 _INSIDE_WHITE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
+# Runs of letters and of other characters are encoded on their own, unless a
+# contraction, an accent or white space could join them.
+_RUNS = regex.compile(r"\p{L}+|\P{L}+")
+_JOINED = regex.compile(r"'|\p{M}|\s\s")
+# Capitals that Python and tokenizers turn into different small letters.
+_OWN_CASE_RULES = re.compile("[\u0130\u03a3]")
+
+
 class _Chunks(dict):
-    """Chunk -> its ids as little-endian 32-bit integers, encoded when first asked for."""
+    """Chunk -> its ids as little-endian 32-bit integers, encoded when first asked for.
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    ``inner`` has the chunks that follow no space; this table's own do if it is given.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, inner: _Chunks | None = None):
         super().__init__()
-        self._tokenizer, self._before = tokenizer, before
+        self._tokenizer, self._before = tokenizer, "" if inner is None else " "
+        self._inner = self if inner is None else inner
+        ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self._ignores_case = ids("A") == ids("a")
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
-        ids = self._tokenizer.encode(self._before + chunk, add_special_tokens=False).ids
-        out = self[chunk] = array("I", ids).tobytes()
+        runs = _RUNS.findall(chunk) if not _JOINED.search(chunk) else ()
+        if len(runs) > 1:
+            out = self[runs[0]] + b"".join(map(self._inner.__getitem__, runs[1:]))
+        elif self._ignores_case and not _OWN_CASE_RULES.search(chunk) and chunk != (lower := chunk.lower()):
+            out = self[lower]
+        else:
+            ids = self._tokenizer.encode(self._before + chunk, add_special_tokens=False).ids
+            out = array("I", ids).tobytes()
+        self[chunk] = out
         return out
 
 
@@ -49,8 +71,8 @@ class TextEncoder:
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         self._tokenizer = tokenizer
         self._marks_spaces = ids("a a")[-1:] != ids("a")
-        self._first = _Chunks(tokenizer, "")
-        self._later = _Chunks(tokenizer, " ") if self._marks_spaces else self._first
+        self._first = _Chunks(tokenizer)
+        self._later = _Chunks(tokenizer, self._first) if self._marks_spaces else self._first
 
     def encode(self, text: str | None) -> bytes:
         if not text:
