@@ -146,7 +146,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """
     prints = stored(document_fingerprints(docs, shingle_words), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    components = connected_components(fingerprint_links(nodes.where("node is not null")))
+    links = stored(fingerprint_links(nodes.where("node is not null")), "fingerprint-links")
+    components = connected_components(links)
     named = (nodes.join(components, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return (prints.join(named, "fingerprint")
