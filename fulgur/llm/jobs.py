@@ -14,6 +14,7 @@ from fulgur.llm.labels import held_out, labelled_sample
 from fulgur.llm.near_duplicates import near_duplicate_groups
 from fulgur.llm.packing import pack_documents
 from fulgur.llm.quality import fit_quality, quality_score
+from fulgur.llm.repeated_passages import remove_repeated_passages
 from fulgur.llm.surrogates import replace_personal_data
 from fulgur.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from fulgur.llm.vector_search import scaled_vectors, top_k_products
@@ -42,6 +43,11 @@ def tokenized_documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_token_files(spark, path)
 
 
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that occur earlier."""
+    return remove_repeated_passages(table(spark, tables, "documents")).drop("text")
+
+
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 best inner products of every twentieth vector with all others."""
     vectors = scaled_vectors(table(spark, tables, "embeddings"), 64)
