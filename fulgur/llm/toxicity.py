@@ -103,11 +103,9 @@ def fit_toxicity(rows: Iterable[tuple[str | None, int]], terms=IDENTITY_TERMS, n
     if not 0 < positives < len(rows):
         return ToxicityModel(30.0 if positives else -30.0)
     rng = random.Random(seed)
-    plain = [_text_features(text) for text, _ in rows]
-    varied = [_text_features(counterfactual(text, terms, rng)) for text, _ in rows]
     counts = (Counter(), Counter())
-    for present, (_, label) in zip(plain, rows):
-        counts[label].update(present)
+    for text, label in rows:
+        counts[label].update(_text_features(text))
 
     def apart(f: str) -> float:
         """How far the feature's share in toxic texts is from that in others, in deviations."""
@@ -123,11 +121,14 @@ def fit_toxicity(rows: Iterable[tuple[str | None, int]], terms=IDENTITY_TERMS, n
     vocabulary += sorted(swapped_terms.intersection(candidates).difference(vocabulary))
     number = {f: i for i, f in enumerate(vocabulary)}
 
-    def sparse(texts: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        pairs = [(row, number[f]) for row, present in enumerate(texts) for f in present if f in number]
-        return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
+    def sparse(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(text's row, feature's number) of all features in the vocabulary."""
+        found = [np.array([number[f] for f in _text_features(text) if f in number], np.int32) for text in texts]
+        return np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
 
-    (r, c), (r2, c2), n, size = sparse(plain), sparse(varied), len(rows), len(vocabulary)
+    r, c = sparse(text for text, _ in rows)
+    r2, c2 = sparse(counterfactual(text, terms, rng) for text, _ in rows)
+    n, size = len(rows), len(vocabulary)
     balance = np.where(labels == 1, n / (2 * positives), n / (2 * (n - positives)))
     w, bias = np.zeros(size), 0.0
     moment, spread = np.zeros(size + 1), np.zeros(size + 1)
