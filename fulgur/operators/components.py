@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = (e.select(F.col("u").alias("a"), F.col("v").alias("b"))
@@ -48,12 +46,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
              .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
     e = (edges.select(F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v"))
          .where(F.col("u") != F.col("v")).distinct().checkpoint())
-    for _ in range(MAX_ROUNDS):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         if _is_stars(e):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     linked = e.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
     return (nodes.join(linked, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

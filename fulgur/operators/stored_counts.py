@@ -52,7 +52,8 @@ def preceding_stats(current: DataFrame, n: int) -> DataFrame:
     targets = current.select(F.col("from").alias("t_from"),
                              F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
     targets = targets.withColumn("s_from", F.col("t_from") - F.col("k") * HOUR_MS)
-    source = current.select(F.col("from").alias("s_from"), F.col("strikes").alias("c"))
+    # Squares of counts pass 64 bits long before the counts do.
+    source = current.select(F.col("from").alias("s_from"), F.col("strikes").cast("decimal(19,0)").alias("c"))
     stats = (targets.join(source, "s_from", "left")
              .groupBy("t_from")
              .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("s"),

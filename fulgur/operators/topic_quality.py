@@ -84,7 +84,7 @@ def clock_skew(topic: DataFrame) -> DataFrame:
                              "event_ms", "payload_ms")
             .where(F.col("payload_ms").isNotNull() & (F.col("payload_ms") != F.col("event_ms")))
             .select("partition", "offset", "event_ms", "payload_ms",
-                    (F.col("payload_ms") - F.col("event_ms")).alias("skew_ms")))
+                    F.try_subtract("payload_ms", "event_ms").alias("skew_ms")))
 
 
 def unknown_fields(topic: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def bounded_ingest(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
         I.write_batch(counts.select("strikes", "from", "to"), f"{out}/counts", 0)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out}/counts").select("strikes", "from", "to")
+    columns = "strikes long, `from` long, `to` long"  # declared, as there may be no count
+    return spark.read.schema(columns).parquet(f"{out}/counts").select("strikes", "from", "to")
 
 
 def append_to_archive(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:

@@ -21,7 +21,7 @@ from fulgur.sources.store import read_table
 def recorded_clock(spark: SparkSession, tables: str) -> DataFrame:
     """Tick and record time of every topic row, read without spreading: the
     watermark needs only these two columns."""
-    return L.topic_clock(read_table(spark, tables, "strike_topic", spread_out=False))
+    return L.topic_clock(read_table(spark, tables, "strike_topic"))
 
 
 def _classified(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _topic(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "strike_topic")
 
 
-def stream_source(spark: SparkSession, tables: str, timeout_s: float = 3600.0) -> DataFrame:
+def stream_source(spark: SparkSession, tables: str) -> DataFrame:
     """Read the topic as a stream from its earliest record and land every
     record it delivers (a checkpointed file sink); returns what was read."""
     apply_defaults(spark)
@@ -34,11 +34,7 @@ def stream_source(spark: SparkSession, tables: str, timeout_s: float = 3600.0) -
              .writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start(f"{out}/records"))
-    try:
-        query.awaitTermination(timeout_s)
-    finally:
-        if query.isActive:
-            query.stop()
+    query.awaitTermination()
     return spark.read.parquet(f"{out}/records").select(*TOPIC_COLUMNS)
 
 

@@ -28,10 +28,10 @@ def table_path(tables: str, name: str) -> str:
 WIDE_WORK_TABLES = {"strike_topic", "strike_archive", "events", "outgoing_events"}
 
 
-def read_table(spark: SparkSession, tables: str, name: str, spread_out: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables: str, name: str, spread_out: bool = False) -> DataFrame:
     """Read one table of a folder with its declared schema.  ``spread_out``
-    (default) spreads a scan of a table with per-row parsing work over the
-    cores (see :func:`spread`); pass False for cheap column-only reads."""
+    spreads a scan of a table with per-row parsing work over the cores (see
+    :func:`spread`), for tables that were written as one large row group."""
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
     return spread(df) if spread_out and name in WIDE_WORK_TABLES else df
 

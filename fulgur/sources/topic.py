@@ -70,14 +70,12 @@ def topic_records_frame(df: DataFrame, topic: str, partitions: int = 1) -> DataF
     """Shape keyed records (``key``, ``value``, ``timestamp``) as topic rows.
 
     The partition follows the key, as a producer's default partitioner does.
-    Offsets grow with the record time: a range-partitioned sort followed by
-    ``monotonically_increasing_id`` gives unique, ordered offsets (with gaps,
-    as a real log may have) without funnelling a partition through one task.
+    Offsets are numbered per task, so they are unique but have gaps, as a real
+    log may have, and no shuffle is needed.
     """
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))).cast("int")
     return (df.select("key", F.col("value").cast("binary").alias("value"), "timestamp")
-            .orderBy("timestamp")
             .withColumn("offset", F.monotonically_increasing_id())
             .select("key", "value", F.lit(topic).alias("topic"), part.alias("partition"),
                     "offset", "timestamp", F.lit(0).alias("timestampType"),
@@ -89,10 +87,16 @@ def append_topic(records: DataFrame, path: str | None = None, fmt: str = "parque
     """Append records to a topic.
 
     Kafka takes ``key``, ``value`` and ``topic`` (the record time is set by
-    the producer); a folder keeps every topic column, ``timestamp`` included.
+    the producer); a folder keeps every topic column, ``timestamp`` included,
+    and continues after the greatest offset it holds.
     """
     if fmt == "kafka":
         (records.select("key", "value", "topic").write.format("kafka")
          .options(**options).save())
         return
+    if path_exists(records.sparkSession, path):
+        held = records.sparkSession.read.schema(schemas.TOPIC).format(fmt).load(path)
+        last = held.agg(F.max("offset")).first()[0]
+        if last is not None:
+            records = records.withColumn("offset", F.col("offset") + F.lit(last + 1))
     records.write.mode("append").format(fmt).options(**options).save(path)

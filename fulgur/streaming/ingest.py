@@ -1,9 +1,9 @@
 """Continuous ingest: topic stream to the event table and the quarantine.
 
-One streaming query reads the topic, removes export copies with state that
-expires with a watermark on arrival, and hands each micro-batch to
-``foreachBatch``, which parses it once and writes both outputs in a single
-write partitioned by kind: ``<table>/kind=event`` is the event table and
+One streaming query reads the topic and hands each micro-batch to
+``foreachBatch``, which parses it once, leaves out records that are stored
+already (overlapping exports bring copies, however late) and writes both
+outputs in a single write partitioned by kind: ``<table>/kind=event`` is the event table and
 ``<table>/kind=quarantine`` the quarantine.  Writes replace the
 micro-batch's own partitions, so a batch replayed after a failure does not
 add rows twice, and the checkpoint makes a restart resume where the last
@@ -12,18 +12,15 @@ committed batch ended.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fulgur.operators import ingest as I
 from fulgur.operators.records import RECORD_ID, parse_topic
-from fulgur.sources.topic import read_topic_stream
-
-# Export copies of a record share its arrival; state for a record id is kept
-# this long after the latest arrival.  A streaming dedupe also discards rows
-# whose arrival is older than that, so a recorded folder must be read in
-# roughly arrival order.  Live Kafka delivers no copies and skips the step.
-COPY_HORIZON = "1 day"
+from fulgur.sources.topic import path_exists, read_topic_stream
 
 
 def event_table(path: str) -> str:
@@ -36,9 +33,36 @@ def quarantine_table(path: str) -> str:
     return f"{path.rstrip('/')}/kind=quarantine"
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Store one micro-batch: events by UTC day and non-events, in one write."""
-    I.write_batch(I.ingest_rows(parse_topic(batch)), table_path, batch_id, ("kind", "day"))
+def stored_batch_id(checkpoint: str, batch_id: int) -> int:
+    """A batch id that differs between queries, whose own ids all start at 0, so
+    that a new query never replaces what another one stored."""
+    return (zlib.crc32(checkpoint.rstrip("/").encode()) << 31) + batch_id
+
+
+def _without_stored(rows: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+    """Drop copies within the batch and records that other batches have stored.
+
+    A copy has the record time of its original, so only the event days of the
+    batch are read.  Rows of this batch id are an earlier try, to be replaced.
+    """
+    rows = rows.dropDuplicates(RECORD_ID)
+    spark = rows.sparkSession
+    if not path_exists(spark, table_path):
+        return rows
+    schema = rows.select("kind", "day", *RECORD_ID).schema.add("batch_id", "long")
+    stored = (spark.read.schema(schema).parquet(table_path)
+              .where(F.col("batch_id") != batch_id).select("day", *RECORD_ID))
+    return rows.join(stored, ["day", *RECORD_ID], "left_anti").select(*rows.columns)
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, table_path: str,
+                 may_repeat: bool = True) -> None:
+    """Store one micro-batch: events by UTC day and non-events, in one write.
+    ``may_repeat`` says whether the source delivers copies of records."""
+    rows = I.ingest_rows(parse_topic(batch))
+    if may_repeat:
+        rows = _without_stored(rows, table_path, batch_id)
+    I.write_batch(rows, table_path, batch_id, ("kind", "day"))
 
 
 def start_ingest(spark: SparkSession, source: str | None, table_path: str, checkpoint: str,
@@ -46,24 +70,16 @@ def start_ingest(spark: SparkSession, source: str | None, table_path: str, check
                  **options: str) -> StreamingQuery:
     """Start the ingest query; ``trigger`` defaults to a micro-batch a minute."""
     stream = read_topic_stream(spark, source, fmt=fmt, starting=starting, **options)
-    if fmt != "kafka":
-        stream = (stream.withWatermark("arrival", COPY_HORIZON)
-                  .dropDuplicatesWithinWatermark(RECORD_ID))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, i: ingest_batch(df, i, table_path))
+              .foreachBatch(lambda df, i: ingest_batch(df, stored_batch_id(checkpoint, i), table_path,
+                                                       may_repeat=fmt != "kafka"))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
 
 
 def run_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-               fmt: str = "parquet", timeout_s: float = 3600.0, **options: str) -> None:
+               fmt: str = "parquet", **options: str) -> None:
     """Ingest everything available now, then stop (a bounded catch-up run)."""
     query = start_ingest(spark, source, table_path, checkpoint, fmt=fmt,
                          trigger={"availableNow": True}, **options)
-    try:
-        query.awaitTermination(timeout_s)
-    finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()

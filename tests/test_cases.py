@@ -13,7 +13,8 @@ from fulgur.operators.ingest import event_rows, quarantine_rows
 from fulgur.operators.publish import encode_events
 from fulgur.operators.records import parse_topic, strike_records, validate_records
 from fulgur.operators.store_reads import since, typed_defaults
-from fulgur.sources.topic import read_topic, topic_records_frame
+from fulgur.sources.topic import append_topic, read_topic, topic_records_frame
+from fulgur.streaming.ingest import event_table, run_ingest
 from tests.trace import record, write_files
 
 NOW = 1_704_067_230_000
@@ -24,34 +25,53 @@ def _topic(spark, folder, records):
     return read_topic(spark, folder)
 
 
-def test_hundred_events_give_one_count(spark, scratch_dir):
+def test_one_window_counts_only_ground_strikes(spark, scratch_dir):
+    """Sixty strikes over half a minute, every third one to the ground."""
     records = []
-    for i in range(100):
-        r = record(i, NOW, NOW, i % 2 == 0, station=i)
-        r["value"] = json.dumps({"timestamp": NOW, "power": i, "struckTheGround": i % 2 == 0,
-                                 "coordinates": {"longitude": float(i), "latitude": float(i)}}).encode()
+    for i in range(60):
+        r = record(i, NOW + 500 * i, NOW + 500 * i, i % 3 == 1, station=7)
+        r["value"] = json.dumps({"power": 4000 - i, "struckTheGround": i % 3 == 1, "timestamp": NOW + 500 * i,
+                                 "coordinates": {"latitude": 47.25, "longitude": 8.5 + i / 64}}).encode()
         records.append(r)
     topic = _topic(spark, os.path.join(scratch_dir, "t"), records)
-    counts = window_count(strike_records(topic, size_ms=60_000)).collect()
-    assert [(r["strikes"], r["from"], r["to"]) for r in counts] == [(50, 1704067199999, 1704067259999)]
-    stored = event_rows(parse_topic(topic)).orderBy("power").collect()
-    assert len(stored) == 100
-    assert [r["latitude"] for r in stored] == [float(i) for i in range(100)]
+    counts = window_count(strike_records(topic, size_ms=3_600_000)).collect()
+    start = NOW - NOW % 3_600_000
+    assert [(r["strikes"], r["from"], r["to"]) for r in counts] == [(20, start - 1, start + 3_599_999)]
+    stored = event_rows(parse_topic(topic)).orderBy("timestamp").collect()
+    assert [r["longitude"] for r in stored] == [8.5 + i / 64 for i in range(60)]
 
 
-def test_two_events_publish_and_read_back(spark):
-    rows = [(i, i + 20, (i + 1) * 10**9, i % 2 == 0, (float(i % 360 - 180), float(i % 180 - 90)))
-            for i in range(2)]
+def test_published_events_keep_values_keys_and_times(spark):
+    rows = [(-5, NOW + 7, 12_345, False, (8.54, 47.37)), (2**62, NOW, -1, True, (-70.66, -33.45)),
+            (31, NOW + 3, 0, True, None)]
     events = spark.createDataFrame(
         rows, "key long, timestamp long, power long, struckTheGround boolean, "
               "coordinates struct<longitude:double,latitude:double>")
     topic = topic_records_frame(encode_events(events), "strikes")
-    back = (event_rows(parse_topic(topic)).select("timestamp", "power", "struckTheGround",
-                                                  "longitude", "latitude").orderBy("timestamp"))
-    assert [tuple(r) for r in back.collect()] == [(20, 10**9, True, -180.0, -90.0),
-                                                  (21, 2 * 10**9, False, -179.0, -89.0)]
-    keys = sorted(bytes(r["key"]) for r in topic.collect())
-    assert keys == [(0).to_bytes(8, "big"), (1).to_bytes(8, "big")]
+    back = event_rows(parse_topic(topic)).select("timestamp", "power", "struckTheGround", "longitude", "latitude")
+    assert {tuple(r) for r in back.collect()} == {row[1:4] + (row[4] or (None, None)) for row in rows}
+    sent = {(int.from_bytes(r["key"], "big", signed=True), r["ms"])
+            for r in topic.selectExpr("key", "unix_millis(timestamp) ms").collect()}
+    assert sent == {row[:2] for row in rows}
+
+
+def test_two_appends_to_a_topic_are_all_ingested(spark, scratch_dir):
+    """Appends continue the offsets; copies in a later file and a new checkpoint
+    neither lose nor double a record."""
+    path, table = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "table")
+    events = lambda first: spark.createDataFrame(
+        [(k, NOW - k * 86_400_000, k, True, None) for k in range(first, first + 4)],
+        "key long, timestamp long, power long, struckTheGround boolean, "
+        "coordinates struct<longitude:double,latitude:double>")
+    append_topic(topic_records_frame(encode_events(events(0)), "strikes"), path)
+    run_ingest(spark, path, table, os.path.join(scratch_dir, "first"))
+    append_topic(topic_records_frame(encode_events(events(4)), "strikes"), path)
+    read_topic(spark, path).write.parquet(os.path.join(scratch_dir, "copy"))
+    read_topic(spark, os.path.join(scratch_dir, "copy")).write.mode("append").parquet(path)
+    for checkpoint in ("first", "second"):
+        run_ingest(spark, path, table, os.path.join(scratch_dir, checkpoint))
+        stored = [r["power"] for r in spark.read.parquet(event_table(table)).select("power").collect()]
+        assert sorted(stored) == list(range(8))
 
 
 def test_window_edges(spark, scratch_dir):
