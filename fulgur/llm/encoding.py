@@ -27,6 +27,23 @@ _RUNS = regex.compile(r"\p{L}+|\P{L}+")
 _JOINED = regex.compile(r"'|\p{M}|\s\s")
 # Capitals that Python and tokenizers turn into different small letters.
 _OWN_CASE_RULES = re.compile("[\u0130\u03a3]")
+# Letters that no Unicode normal form changes; a run of them is one word of the model.
+_LATIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers spell bytes: printable ones as themselves, the
+    others, in order, as the characters from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
+def _spelled(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
 
 class _Chunks(dict):
@@ -41,15 +58,23 @@ class _Chunks(dict):
         self._inner = self if inner is None else inner
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         self._ignores_case = ids("A") == ids("a")
+        # Asking the model itself skips the steps that find words and their places in the text.
+        model, before = tokenizer.model, self._before.translate(_BYTE_LETTERS)
+        self._word_ids = lambda word: [token.id for token in model.tokenize(before + _spelled(word))]
+        self._is_byte_level = all(self._word_ids(word) == ids(self._before + word)
+                                  for word in ("the", "international", "qzxjkv", "\u00e9t\u00e9"))
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
-        runs = _RUNS.findall(chunk) if not _JOINED.search(chunk) else ()
+        is_word = chunk.isalpha() and (chunk.isascii() or _LATIN_WORD.fullmatch(chunk) is not None)
+        runs = () if is_word or _JOINED.search(chunk) else _RUNS.findall(chunk)
         if len(runs) > 1:
             out = self[runs[0]] + b"".join(map(self._inner.__getitem__, runs[1:]))
         elif self._ignores_case and not _OWN_CASE_RULES.search(chunk) and chunk != (lower := chunk.lower()):
             out = self[lower]
+        elif is_word and self._is_byte_level:
+            out = array("I", self._word_ids(chunk)).tobytes()
         else:
             ids = self._tokenizer.encode(self._before + chunk, add_special_tokens=False).ids
             out = array("I", ids).tobytes()
