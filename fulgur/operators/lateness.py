@@ -20,8 +20,8 @@ Scale: the tick table has one row per tick that holds a record, so it is
 bounded by the arrival span (20,160 rows for two weeks), not by the row
 count; its running maximum is taken per day and over a one-row-per-day
 summary.  Strikes are
-reduced to counts per (window, tick, class) with a map-side partial
-aggregate before anything is grouped per window, so a window holding a
+reduced to counts per (window, tick) with a map-side partial aggregate
+before they meet the tick table or are grouped per window, so a window holding a
 large share of all strikes still yields at most one small entry per tick.
 """
 
@@ -43,20 +43,21 @@ def tick_watermarks(records: DataFrame, max_delay_ms: int = MAX_DELAY_MS) -> Dat
     """One row per tick: ``tick`` (ms), ``tick_max`` and ``watermark``.
 
     ``records`` needs ``tick`` and ``t`` (ms).  Export copies of a record
-    share both values, so the input need not be deduplicated.  The running
-    maximum over earlier ticks is taken in two levels: within each day (one
-    window per day, in parallel) and over a one-row-per-day summary, so no
-    task orders the whole tick table.
+    share both values, so the input need not be deduplicated.  It is read
+    once.  The running maximum over earlier ticks is taken in two levels:
+    over one row per day, which carries its ticks along, and within each day
+    (one window per day, in parallel).
     """
-    ticks = (records.groupBy("tick").agg(F.max("t").alias("tick_max"))
-             .withColumn("_day", F.floor(F.col("tick") / DAY_MS)))
+    day = F.floor(F.col("tick") / DAY_MS).alias("_day")
+    ticks = records.groupBy("tick").agg(F.max("t").alias("tick_max"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (ticks.groupBy(day).agg(F.collect_list(F.struct("tick", "tick_max")).alias("_ticks"),
+                                   F.max("tick_max").alias("_day_max"))
+            .select("_day", "_ticks", F.max("_day_max").over(earlier_days).alias("_before_day")))
     in_day = (Window.partitionBy("_day").orderBy("tick")
               .rowsBetween(Window.unboundedPreceding, -1))
-    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (ticks.groupBy("_day").agg(F.max("tick_max").alias("_day_max"))
-            .select("_day", F.max("_day_max").over(earlier_days).alias("_before_day")))
     before = F.greatest(F.max("tick_max").over(in_day), F.col("_before_day"))
-    return (ticks.join(days, "_day")
+    return (days.select("_day", "_before_day", F.inline("_ticks"))
             .select("tick", "tick_max", (before - F.lit(max_delay_ms)).alias("watermark")))
 
 
@@ -74,19 +75,34 @@ def timing(watermark: Column, to: Column, lateness_ms: int = LATENESS_MS) -> Col
 
 def classify(records: DataFrame, max_delay_ms: int = MAX_DELAY_MS,
              lateness_ms: int = LATENESS_MS, clock: DataFrame | None = None) -> DataFrame:
-    """Ground strikes of ``records`` with the watermark and ``timing``.
+    """Ground strikes of ``records`` with the watermark, ``timing`` and ``n`` = 1.
 
     ``records`` needs ``tick``, ``t``, ``ground``, ``from`` and ``to``, one
     row per record.  ``clock`` (``tick`` and ``t`` of every record, copies
     allowed) feeds the watermark; it defaults to ``records``.  Passing the
     raw topic's two time columns avoids deduplicating for the watermark.
-    The join to the tick table is left to the planner: with AQE the
-    measured tick table is broadcast when it is under the broadcast
-    threshold, and a sort-merge join (with skew splitting) is the fallback.
+    Where counts are enough, :func:`classify_counts` moves far fewer rows.
+    """
+    strikes = records.where(F.col("ground")).withColumn("n", F.lit(1).cast("bigint"))
+    return _timed(strikes, records if clock is None else clock, max_delay_ms, lateness_ms)
+
+
+def classify_counts(records: DataFrame, keys: tuple[str, ...] = ("from", "to"),
+                    max_delay_ms: int = MAX_DELAY_MS, lateness_ms: int = LATENESS_MS,
+                    clock: DataFrame | None = None) -> DataFrame:
+    """Ground strikes counted (``n``) per ``keys`` and tick, with ``timing``.
+
+    Strikes of a window and tick share their timing, so they are counted
+    before they meet the tick table; ``keys`` must hold ``from`` and ``to``.
     """
-    source = records if clock is None else clock
-    marks = tick_watermarks(source, max_delay_ms).select("tick", "watermark")
-    strikes = records.where(F.col("ground"))
+    counts = records.where(F.col("ground")).groupBy(*keys, "tick").agg(F.count("*").alias("n"))
+    return _timed(counts, records if clock is None else clock, max_delay_ms, lateness_ms)
+
+
+def _timed(strikes: DataFrame, clock: DataFrame, max_delay_ms: int, lateness_ms: int) -> DataFrame:
+    """Joins the watermark of each row's tick.  The kind of join is left to
+    the planner, which measures the tick table before it broadcasts it."""
+    marks = tick_watermarks(clock, max_delay_ms).select("tick", "watermark")
     return (strikes.join(marks, "tick", "left")
             .withColumn("timing", timing(F.col("watermark"), F.col("to"), lateness_ms)))
 
@@ -137,7 +153,7 @@ def window_panes(classified: DataFrame, late_delay_ms: int = LATE_DELAY_MS,
     ``late_starts`` (the first tick of each late pane)."""
     keys = list(keys)
     per_tick = (classified.where(F.col("timing") != DROPPED)
-                .groupBy(*keys, "tick", "timing").agg(F.count("*").alias("n")))
+                .groupBy(*keys, "tick", "timing").agg(F.sum("n").alias("n")))
     late_entry = F.when(F.col("timing") == LATE, F.struct("tick", "n"))
     per_window = per_tick.groupBy(*keys).agg(
         F.sum(F.when(F.col("timing") == ON_TIME, F.col("n"))).alias("on_time"),
@@ -166,13 +182,18 @@ def pane_history(classified: DataFrame, late_delay_ms: int = LATE_DELAY_MS,
                     F.col("p.timing").alias("timing")))
 
 
+def strikes_of(kind: str) -> Column:
+    """How many strikes of a group have this timing."""
+    return F.coalesce(F.sum(F.when(F.col("timing") == kind, F.col("n"))), F.lit(0))
+
+
 def settled_counts(classified: DataFrame, keys: tuple[str, ...] = ("from", "to")) -> DataFrame:
     """Each window's final total after on-time and late panes."""
     keys = list(keys)
     return (classified.where(F.col("timing") != DROPPED)
             .groupBy(*keys)
-            .agg(F.count_if(F.col("timing") == ON_TIME).alias("on_time_strikes"),
-                 F.count_if(F.col("timing") == LATE).alias("late_strikes"))
+            .agg(strikes_of(ON_TIME).alias("on_time_strikes"),
+                 strikes_of(LATE).alias("late_strikes"))
             .select(*keys,
                     (F.col("on_time_strikes") + F.col("late_strikes")).alias("strikes"),
                     "on_time_strikes", "late_strikes"))

@@ -55,7 +55,7 @@ def ingest_with_counts(spark: SparkSession, tables: str, batch_id: int = 0) -> D
     parsed = I.parsed_records(_topic(spark, tables))
     I.write_batch(I.ingest_rows(parsed), f"{out}/ingest", batch_id, ("kind", "day"))
     events = spark.read.parquet(event_table(f"{out}/ingest"))
-    panes = L.pane_history(L.classify(stored_strikes(events), clock=recorded_clock(spark, tables)))
+    panes = L.pane_history(L.classify_counts(stored_strikes(events), clock=recorded_clock(spark, tables)))
     I.write_batch(panes.select("strikes", "from", "to"), f"{out}/counts", batch_id)
     return spark.read.parquet(f"{out}/counts").select("strikes", "from", "to")
 
@@ -113,7 +113,7 @@ def append_to_archive(spark: SparkSession, tables: str, batch_id: int = 0) -> Da
 def _new_panes(spark: SparkSession, tables: str) -> DataFrame:
     topic = _topic(spark, tables)
     records = strike_records(topic)
-    return L.pane_history(L.classify(records, clock=recorded_clock(spark, tables))).select(
+    return L.pane_history(L.classify_counts(records, clock=recorded_clock(spark, tables))).select(
         "from", "to", "strikes")
 
 

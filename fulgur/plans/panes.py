@@ -30,14 +30,18 @@ def _classified(spark: SparkSession, tables: str) -> DataFrame:
     return L.classify(strike_records(topic), clock=recorded_clock(spark, tables))
 
 
+def _counted(spark: SparkSession, tables: str, *keys: str) -> DataFrame:
+    """Strikes per window and tick (and ``keys``) with their timing."""
+    apply_defaults(spark)
+    topic = read_table(spark, tables, "strike_topic")
+    return L.classify_counts(strike_records(topic), (*keys, "from", "to"),
+                             clock=recorded_clock(spark, tables))
+
+
 def pane_latency(spark: SparkSession, tables: str) -> DataFrame:
     """When each pane of the hourly count fires, and how long after the end
     of its window: on-time counts appear about a day after their hour."""
-    apply_defaults(spark)
-    topic = read_table(spark, tables, "strike_topic")
-    clock = recorded_clock(spark, tables)
-    classified = L.classify(strike_records(topic), clock=clock)
-    return L.pane_firing(classified, L.tick_watermarks(clock))
+    return L.pane_firing(_counted(spark, tables), L.tick_watermarks(recorded_clock(spark, tables)))
 
 
 def watermark_per_tick(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,26 +61,26 @@ def lateness_classes(spark: SparkSession, tables: str) -> DataFrame:
 
 def on_time_panes(spark: SparkSession, tables: str) -> DataFrame:
     """Each window's count when the watermark passes its end."""
-    return (_classified(spark, tables).where(F.col("timing") == L.ON_TIME)
-            .groupBy("from", "to").agg(F.count("*").alias("strikes"))
+    return (_counted(spark, tables).where(F.col("timing") == L.ON_TIME)
+            .groupBy("from", "to").agg(F.sum("n").alias("strikes"))
             .select("strikes", "from", "to"))
 
 
 def late_panes(spark: SparkSession, tables: str) -> DataFrame:
     """Late corrections as running totals, numbered within their window."""
-    panes = L.window_panes(_classified(spark, tables))
+    panes = L.window_panes(_counted(spark, tables))
     return (panes.select("from", "to", F.posexplode("late_totals").alias("i", "strikes"))
             .select("strikes", "from", "to", (F.col("i") + 1).cast("int").alias("late_index")))
 
 
 def strike_pane_history(spark: SparkSession, tables: str) -> DataFrame:
     """All panes of the hourly count in firing order, with index and timing."""
-    return L.pane_history(_classified(spark, tables))
+    return L.pane_history(_counted(spark, tables))
 
 
 def live_strike_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each window's settled total once the whole log is read."""
-    return L.settled_counts(_classified(spark, tables))
+    return L.settled_counts(_counted(spark, tables))
 
 
 def dropped_strikes(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,16 +91,15 @@ def dropped_strikes(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_share_by_station(spark: SparkSession, tables: str) -> DataFrame:
     """Per station, its ground strikes by timing."""
-    return (_classified(spark, tables).groupBy("station")
-            .agg(F.count_if(F.col("timing") == L.ON_TIME).alias("on_time"),
-                 F.count_if(F.col("timing") == L.LATE).alias("late"),
-                 F.count_if(F.col("timing") == L.DROPPED).alias("dropped")))
+    return (_counted(spark, tables, "station").groupBy("station")
+            .agg(L.strikes_of(L.ON_TIME).alias("on_time"), L.strikes_of(L.LATE).alias("late"),
+                 L.strikes_of(L.DROPPED).alias("dropped")))
 
 
 def station_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Per station and window, the strikes counted when the window closes."""
-    return (_classified(spark, tables).where(F.col("timing") == L.ON_TIME)
-            .groupBy("station", "from", "to").agg(F.count("*").alias("strikes")))
+    return (_counted(spark, tables, "station").where(F.col("timing") == L.ON_TIME)
+            .groupBy("station", "from", "to").agg(F.sum("n").alias("strikes")))
 
 
 def events_adapter_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,7 +113,7 @@ def events_adapter_counts(spark: SparkSession, tables: str) -> DataFrame:
 def events_adapter_panes(spark: SparkSession, tables: str) -> DataFrame:
     """Pane history of the stand-in records under their replayed arrival."""
     apply_defaults(spark)
-    return L.pane_history(L.classify(adapter_records(read_table(spark, tables, "events"))))
+    return L.pane_history(L.classify_counts(adapter_records(read_table(spark, tables, "events"))))
 
 
 # Reference SQL (DuckDB) of the jobs above.

@@ -87,7 +87,7 @@ def count_sink(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame
     """Append one row per pane of the topic's count to a count table (one
     partition per batch, replaced on retry); returns the stored rows."""
     topic = _topic(spark, tables)
-    history = L.pane_history(L.classify(strike_records(topic), clock=recorded_clock(spark, tables)))
+    history = L.pane_history(L.classify_counts(strike_records(topic), clock=recorded_clock(spark, tables)))
     out = fresh_dir(spark, "count_sink")
     I.write_batch(history.select("strikes", "from", "to"), f"{out}/counts", batch_id)
     return spark.read.parquet(f"{out}/counts").select("strikes", "from", "to")

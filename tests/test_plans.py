@@ -51,3 +51,15 @@ def test_tick_table_is_broadcast_after_measuring(spark):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final
+
+
+def test_strikes_are_counted_before_they_meet_the_ticks(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(panes.strike_pane_history(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("FileScan parquet") == 2  # records and clock, once each
+    below = plan[plan.index("SortMergeJoin"):]
+    by_tick = re.search(r"Exchange hashpartitioning\(tick#\d+L?, \d+\)[^\n]*\n[^\n]*HashAggregate", below)
+    assert by_tick, below
