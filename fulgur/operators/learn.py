@@ -55,28 +55,34 @@ def ground_probability(model: PipelineModel, events: DataFrame) -> DataFrame:
         "raw", "features", "rawPrediction", "probability", "prediction")
 
 
-def seasonal_forecast(hourly: DataFrame, horizon: int = 24, days: int = 7) -> DataFrame:
+def seasonal_forecast(hourly: DataFrame, horizon: int = 24, half_life_days: float = 7.0) -> DataFrame:
     """Forecast the ``horizon`` hours after the last stored hour.
 
     Each future hour gets the mean count of the same hour of day over the
-    last ``days`` days (a missing hour counts 0), scaled by the ratio of the
-    last day's total to the mean daily total of those days, a seasonal
-    profile with a level adjustment.  All steps are joins and aggregates over
-    the hourly table.
+    whole history (a missing hour counts 0), in which a day weighs half as
+    much as one ``half_life_days`` later, scaled by the ratio of the last
+    day's total to the mean daily total: a seasonal profile with a level
+    adjustment.  An empty history gives no rows.
     """
-    last_from = hourly.agg(F.max("from")).scalar()
-    future = (hourly.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("h"))
-              .select((last_from + F.col("h") * HOUR_MS).alias("from"), "h"))
-    lags = future.select("from", "h", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("d"))
-    lags = lags.withColumn("past_from", F.col("from") - F.col("d") * DAY_MS)
-    past = hourly.select(F.col("from").alias("past_from"), F.col("strikes").alias("c"))
-    profile = (lags.join(past, "past_from", "left").groupBy("from", "h")
-               .agg((F.sum(F.coalesce("c", F.lit(0))) / days).alias("profile")))
-    recent = hourly.where(F.col("from") > last_from - days * DAY_MS)
-    last_day = recent.agg(
-        F.sum(F.when(F.col("from") > last_from - DAY_MS, F.col("strikes")))).scalar()
-    mean_day = recent.agg(F.sum("strikes") / days).scalar()
+    first_from, last_from = hourly.agg(F.min("from")).scalar(), hourly.agg(F.max("from")).scalar()
+    # Days before the last stored hour: 0 for the last 24 hours.
+    age = lambda start: F.floor((last_from - start) / DAY_MS)
+    weight = lambda days: F.pow(F.lit(0.5), days / F.lit(half_life_days))
+    past = hourly.select(F.pmod("from", F.lit(DAY_MS)).alias("slot"), "strikes", age(F.col("from")).alias("age"))
+    slots = (past.groupBy("slot")
+             .agg(F.sum(F.col("strikes") * weight(F.col("age"))).alias("weighted"),
+                  F.sum(F.when(F.col("age") == 0, F.col("strikes"))).alias("last_day")))
+    # All days' weights are a geometric series.
+    weights = (1 - weight(age(first_from) + 1)) / (1 - 0.5 ** (1 / half_life_days))
+    mean_day = slots.agg(F.sum("weighted")).scalar() / F.col("weights")
+    last_day = slots.agg(F.sum("last_day")).scalar()
+    future = (hourly.sparkSession.range(1, horizon + 1)
+              .select((last_from + F.col("id") * HOUR_MS).alias("from"), F.col("id").cast("int").alias("h"),
+                      weights.alias("weights"))
+              .where(F.col("from").isNotNull())
+              .withColumn("slot", F.pmod("from", F.lit(DAY_MS))))
+    profile = F.coalesce(F.col("weighted"), F.lit(0.0)) / F.col("weights")
     level = F.when(mean_day > 0, last_day / mean_day).otherwise(F.lit(1.0))
-    return profile.select("from", (F.col("from") + (HOUR_MS - 1)).alias("to"), "h",
-                          (F.col("profile") * F.coalesce(level, F.lit(1.0))).alias("forecast"),
-                          "profile")
+    return (future.join(slots.select("slot", "weighted"), "slot", "left")
+            .select("from", (F.col("from") + (HOUR_MS - 1)).alias("to"), "h",
+                    (profile * level).alias("forecast"), profile.alias("profile")))

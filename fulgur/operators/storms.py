@@ -18,7 +18,11 @@ def to_degrees(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
     return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
 
 
-def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 10,
+#: Centres up to this number go to every task; more are joined by group.
+BROADCAST_CENTERS = 100_000
+
+
+def kmeans_by_group(points: DataFrame, group: str, k: int,
                     tolerance_km: float = 1.0) -> DataFrame:
     """Spherical k-means of unit vectors (``x``, ``y``, ``z``) within each
     ``group``; returns group, ``center``, ``x``, ``y``, ``z``, ``strikes``.
@@ -26,18 +30,23 @@ def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 10,
     Seeds are the ``k`` points of each group with the smallest hash of
     ``id`` (a reproducible random choice; the rank filter runs map-side).
     Each round assigns points to the nearest centre of their group, with the
-    group's centres as one array per group (``days * k`` entries, joined by
-    group), and recomputes centres with a partial aggregate, so a large
-    group is never held by one task.  Centre tables are checkpointed.
+    group's centres as one array per group, and recomputes centres with a
+    partial aggregate, so a large group is never held by one task.  Rounds
+    end when no centre moves more than ``tolerance_km``; each longer move
+    lowers the summed squared distance, so that happens.  Centre tables are
+    checkpointed.
     """
     seed_order = Window.partitionBy(group).orderBy(F.xxhash64("id"), "id")
     centers = (points.withColumn("_r", F.row_number().over(seed_order)).where(F.col("_r") <= k)
                .select(group, (F.col("_r") - 1).cast("int").alias("center"), "x", "y", "z")
                .checkpoint())
     points = points.persist()
-    for _ in range(iterations):
+    few_centers = centers.count() <= BROADCAST_CENTERS
+    moving = True
+    while moving:
         per_group = centers.groupBy(group).agg(
             F.collect_list(F.struct("center", "x", "y", "z")).alias("cs"))
+        per_group = F.broadcast(per_group) if few_centers else per_group
         nearest = F.array_min(F.transform(
             "cs", lambda c: F.struct(
                 ((F.col("x") - c["x"]) ** 2 + (F.col("y") - c["y"]) ** 2
@@ -60,10 +69,9 @@ def kmeans_by_group(points: DataFrame, group: str, k: int, iterations: int = 10,
                  .select((moved_by * EARTH_RADIUS_KM).alias("s"))
                  .agg(F.max("s")).first()[0])
         centers = updated
-        if shift is None or shift <= tolerance_km:
-            break
+        moving = shift is not None and shift > tolerance_km
     points.unpersist()
-    return centers if "strikes" in centers.columns else centers.withColumn("strikes", F.lit(0))
+    return centers
 
 
 def window_centroids(strikes: DataFrame, key: str, window_ms: int) -> DataFrame:

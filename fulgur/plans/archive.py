@@ -210,15 +210,14 @@ def _located_ground(spark: SparkSession, tables: str) -> DataFrame:
                     F.col("coordinates.latitude").alias("lat")))
 
 
-def storm_centers_kmeans(spark: SparkSession, tables: str, k: int = 5,
-                         iterations: int = 10) -> DataFrame:
+def storm_centers_kmeans(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """``k`` storm centres per UTC day by spherical k-means of ground-strike
     locations: day, center, longitude, latitude, strikes assigned."""
     x, y, z = S.unit_vector(F.col("lon"), F.col("lat"))
     pts = R.with_day(_located_ground(spark, tables), F.col("t")).select(
         "id", "day", x.alias("x"), y.alias("y"), z.alias("z"))
     scratch_root(spark)
-    centers = S.kmeans_by_group(pts, "day", k, iterations)
+    centers = S.kmeans_by_group(pts, "day", k)
     lon, lat = S.to_degrees(F.col("x"), F.col("y"), F.col("z"))
     return centers.select("day", "center", lon.alias("longitude"), lat.alias("latitude"), "strikes")
 

@@ -35,7 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fulgur.functions.windows import HOUR_MS
 from fulgur.operators.lateness import LATE, LATE_DELAY_MS, LATENESS_MS, ON_TIME
-from fulgur.operators.records import parse_topic
+from fulgur.operators.records import RECORD_ID, parse_topic
 from fulgur.sources.topic import read_topic_stream
 from fulgur.streaming.ingest import start_ingest
 
@@ -176,11 +176,24 @@ def live_station_counts(records: DataFrame, max_delay: str = "1 day",
         STATION_COUNT, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
+def _parsed_once(spark: SparkSession, source: str | None, fmt: str, starting: str = "earliest",
+                 size_ms: int = HOUR_MS, **options: str) -> DataFrame:
+    """Parsed records of the topic, each one once.
+
+    Exports of a topic to files can overlap, and copies can come however late,
+    so for files the checkpoint remembers the ids of all records seen (three
+    short values each; choose Spark's RocksDB state store for long runs).
+    Kafka delivers each offset once.
+    """
+    stream = read_topic_stream(spark, source, fmt=fmt, starting=starting, **options)
+    return parse_topic(stream if fmt == "kafka" else stream.dropDuplicates(RECORD_ID), size_ms=size_ms)
+
+
 def start_station_counts(spark: SparkSession, source: str | None, counts_path: str,
                          checkpoint: str, fmt: str = "parquet", clock: str = "processing",
                          trigger: dict | None = None, **options: str) -> StreamingQuery:
     """Stream per-station hourly on-time counts into a table (append once)."""
-    records = parse_topic(read_topic_stream(spark, source, fmt=fmt, **options))
+    records = _parsed_once(spark, source, fmt, **options)
     writer = (live_station_counts(records, clock=clock).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start(counts_path)
@@ -196,8 +209,7 @@ def start_live_counts(spark: SparkSession, source: str | None, counts_path: str,
     data), and the state lives in ``checkpoint``, so a restart neither loses
     nor repeats panes.
     """
-    records = parse_topic(read_topic_stream(spark, source, fmt=fmt, starting=starting, **options),
-                          size_ms=size_ms)
+    records = _parsed_once(spark, source, fmt, starting, size_ms, **options)
     panes = live_panes(records, clock=clock)
     writer = (panes.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))

@@ -190,3 +190,19 @@ def test_forecast_beats_the_mean_on_a_held_out_day(spark):
     error = sum(abs(f - actual.get(h, 0)) for h, f in forecast.items()) / 24
     baseline = sum(abs(mean - actual.get(h, 0)) for h in forecast) / 24
     assert error < baseline
+
+
+@pytest.mark.parametrize("radius_km", [1.0, 50.0])
+def test_strike_clusters_match_brute_force_at_other_radii(spark, radius_km):
+    """Made-up strikes: small groups 2,000 km apart, some on the same meridian."""
+    import random
+
+    from fulgur.operators.clusters import strike_clusters
+
+    rng = random.Random(8)
+    km = 1 / 111.195
+    rows = [(f"{g}-{i}", 1000 * i, 10.0 + 18 * (g % 2) + rng.uniform(-1, 1) * radius_km * km,
+             18.0 * g - 40 + rng.uniform(-1, 1) * radius_km * km) for g in range(5) for i in range(12)]
+    df = spark.createDataFrame(rows, "id string, t long, lon double, lat double")
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in strike_clusters(df, radius_km).collect()}
+    assert got == _brute_force_clusters(rows, radius_km)

@@ -54,6 +54,23 @@ def test_live_stream_follows_the_trace(spark, scratch_dir):
     assert sorted(tuple(r) for r in got.collect()) == EXPECTED
 
 
+def test_live_counts_ignore_copies_and_survive_a_restart(spark, scratch_dir):
+    """Each file holds its record twice, and the log is read in two runs."""
+    topic_dir = os.path.join(scratch_dir, "topic")
+    out, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
+    doubled = [r for r in trace_records() for _ in range(2)]
+    for part, mtime in ((doubled[:12], 1_000_000), (doubled[12:], 2_000_000)):
+        write_files(topic_dir, part, per_file=2, first_mtime=mtime)
+        query = start_live_counts(spark, topic_dir, out, ckpt, clock="arrival",
+                                  trigger={"processingTime": "0 seconds"}, maxFilesPerTrigger="1")
+        try:
+            await_rows(query, len(part), timeout_s=300)
+        finally:
+            query.stop()
+    got = spark.read.parquet(out).select("strikes", "from", "to", "pane_index", "timing")
+    assert sorted(tuple(r) for r in got.collect()) == EXPECTED
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark, scratch_dir):
     topic_dir = os.path.join(scratch_dir, "topic")
     records = trace_records()
