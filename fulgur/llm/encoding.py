@@ -22,7 +22,7 @@ _INSIDE_WHITE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
 # Runs of letters and of other characters are encoded on their own, unless a
-# contraction, an accent or white space could join them.
+# contraction, an accent or white space, that before the chunk included, could join them.
 _RUNS = regex.compile(r"\p{L}+|\P{L}+")
 _JOINED = regex.compile(r"'|\p{M}|\s\s")
 # Capitals that Python and tokenizers turn into different small letters.
@@ -68,7 +68,8 @@ class _Chunks(dict):
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
         is_word = chunk.isalpha() and (chunk.isascii() or _LATIN_WORD.fullmatch(chunk) is not None)
-        runs = () if is_word or _JOINED.search(chunk) else _RUNS.findall(chunk)
+        in_white_space = self._before and chunk[:1].isspace()
+        runs = () if is_word or in_white_space or _JOINED.search(chunk) else _RUNS.findall(chunk)
         if len(runs) > 1:
             out = self[runs[0]] + b"".join(map(self._inner.__getitem__, runs[1:]))
         elif self._ignores_case and not _OWN_CASE_RULES.search(chunk) and chunk != (lower := chunk.lower()):

@@ -32,6 +32,7 @@ DOCS = "doc_id long, text string, score string, mentions string"
 PASSAGE = " ".join(f"stone{i} river" for i in range(15))
 ODD_TEXTS = [None, "", " ", "one", "  two   spaces\n\n here ", "Ça va? l'été", "<|endoftext|>", "x " * 5000,
              PASSAGE, "before " + PASSAGE + " after", PASSAGE, "the " * 60]
+ODD_SPACES = [f"foo {space}bar{space} baz" for space in "\u00a0\u2002\u2003\u2009\u2028\u202f"]
 
 
 def docs_of(spark, texts):
@@ -52,9 +53,10 @@ def ids_of(path, text):
 
 def test_token_files_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "tokens")
-    write_token_files(docs_of(spark, ODD_TEXTS), BYTES, path)
+    texts = ODD_TEXTS + ODD_SPACES
+    write_token_files(docs_of(spark, texts), BYTES, path)
     expected, start = [], 0
-    for i, text in enumerate(ODD_TEXTS):
+    for i, text in enumerate(texts):
         ids = ids_of(BYTES, text)
         expected.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
