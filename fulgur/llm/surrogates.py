@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from fulgur.llm.tables import stored
 
-_WORD = r"[\p{L}\p{N}._%+-]"
+_WORD = r"[\p{L}\p{M}\p{N}._%+-]"
 #: Kind -> pattern; where two kinds could match, the first one does.
 PATTERNS = {
-    "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+",
+    "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{M}}\p{{N}}-]+(?:\.[\p{{L}}\p{{M}}\p{{N}}-]+)+",
     "ip": r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])(?:\d{4}[ -]?){3}\d{4}(?![\p{L}\p{N}])",
@@ -34,10 +34,16 @@ PATTERNS = {
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # Start and end that a surrogate keeps: country code or title, and top-level domain.
 _KEPT = (r"^(\+\d{1,3}(?=[^\d])|(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señora?|Monsieur|Madame)\b\.? |)"
-         r"(.*?)(\.\p{L}+|)$")
+         r"(.*?)(\.[\p{L}\p{M}]+|)$")
 # Letters and digits change within their row.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñ",
              "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
+# First and last code point of scripts with thousands of letters.
+LARGE_SCRIPTS = ((0x3400, 0x4DB5), (0x4E00, 0x9FEF), (0xAC00, 0xD7A3), (0x20000, 0x2A6D6))
+# Other letters change within this many code points, which hardly ever hold two scripts.
+_NEIGHBOURS = 32
+#: Attempts at a surrogate of the entity's length; each further one is longer by one more character.
+SAME_LENGTH_ATTEMPTS = 4
 HEXADECIMAL = ("0123456789", "abcdef")
 FIRST_NAMES = {
     "female": ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia"),
@@ -45,10 +51,32 @@ FIRST_NAMES = {
 }
 
 
+def _from_code(code: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+
+
+def _case(character: Column) -> Column:
+    """Tells capitals, small letters, letters without case and digits apart; null for all else."""
+    kinds = (r"\p{Lu}", r"\p{Ll}", r"\p{L}", r"\p{N}")
+    return F.coalesce(*(F.when(character.rlike(kind), F.lit(i)) for i, kind in enumerate(kinds)))
+
+
+def _neighbour(character: Column, draw: Column) -> Column:
+    """A letter or digit of the same script and case, found by code point; other characters stay."""
+    code = F.ascii(character)
+    first = code - code % _NEIGHBOURS
+    near = F.filter(F.transform(F.sequence(first, first + _NEIGHBOURS - 1), _from_code),
+                    lambda other: (_case(other) == _case(character)) & (other != character))
+    out = F.coalesce(F.get(near, F.pmod(draw, F.greatest(F.size(near), F.lit(1))).cast("int")), F.lit("x"))
+    for low, high in LARGE_SCRIPTS:
+        out = F.when(code.between(low, high), _from_code(F.pmod(draw, F.lit(high - low + 1)) + low)).otherwise(out)
+    return F.when((code > 127) & _case(character).isNotNull(), out).otherwise(character)
+
+
 def _other_character(character: Column, draw: Column, alphabets: tuple[str, ...]) -> Column:
-    """A character of the same alphabet and case; others stay."""
+    """A letter or digit of the same alphabet or script and case; other characters stay."""
     lower = F.lower(character)
-    out = character
+    out = _neighbour(character, draw)
     for alphabet in alphabets:
         place = F.instr(F.lit(alphabet), lower)
         new = F.substring(F.lit(alphabet), (place - 1 + F.pmod(draw, F.lit(len(alphabet)))).cast("int")
@@ -68,10 +96,21 @@ def _address(entity: Column, seed: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The entity's surrogate under a key; another one for each attempt."""
-    seed = F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), entity), 256)
+def _lengthened(core: Column, more: int) -> Column:
+    """``core`` with its last letter or digit repeated; one is added if it has none."""
+    last = F.regexp_extract(core, r"([\p{L}\p{N}])[^\p{L}\p{N}]*$", 1)
+    return F.concat(core, F.repeat(F.when(last == "", "a").otherwise(F.lower(last)), F.lit(more))) if more else core
+
+
+def surrogate(entity: Column, key: str, attempt: int) -> Column:
+    """The entity's surrogate under a key; another one for each attempt.
+
+    Late attempts give longer ones, so that some attempt gives one that is free.
+    """
+    more = max(0, attempt + 1 - SAME_LENGTH_ATTEMPTS)
+    seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), entity), 256)
     start, core, end = (F.regexp_extract(entity, _KEPT, i) for i in (1, 2, 3))
+    core = _lengthened(core, more)
     out = F.concat(start, _replaced(core, seed), end)
     for names in FIRST_NAMES.values():
         known = F.regexp_extract(core, rf"^({'|'.join(names)})(?= |$)", 1)
@@ -80,8 +119,8 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         rest = F.substring(core, F.length(known) + 1, F.length(core))
         out = F.when(known != "", F.concat(start, name, _replaced(rest, seed), end)).otherwise(out)
     is_a = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (F.when(is_a("ip"), _address(entity, seed))
-            .when(is_a("secret"), _replaced(entity, seed, HEXADECIMAL)).otherwise(out))
+    return (F.when(is_a("ip"), _address(F.concat(entity, F.lit(".0" * more)), seed))
+            .when(is_a("secret"), _replaced(_lengthened(entity, more), seed, HEXADECIMAL)).otherwise(out))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -89,13 +128,13 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
     No surrogate is an entity of the corpus or serves two entities: of those
     that clash, the smallest entity keeps its surrogate and the others try
-    again, until none is left.
+    again, until none is left.  Surrogates get longer when short ones run out.
     """
     pending = entities.select("entity").distinct()
     known = pending.select(F.col("entity").alias("taken"))
     settled, attempt = [], 0
     while attempt == 0 or not pending.isEmpty():
-        tried = pending.withColumn("surrogate", surrogate(F.col("entity"), key, F.lit(attempt)))
+        tried = pending.withColumn("surrogate", surrogate(F.col("entity"), key, attempt))
         free = tried.join(known, F.col("surrogate") == F.col("taken"), "left_anti")
         own = stored(free.groupBy("surrogate").agg(F.min("entity").alias("entity"))
                      .select("entity", "surrogate"), "surrogates")

@@ -6,6 +6,7 @@ All texts, addresses and numbers below are made up for the tests.
 import hashlib
 import os
 import random
+import unicodedata
 import zlib
 from functools import lru_cache
 
@@ -183,6 +184,26 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert not {r.entity for r in table} & {r.surrogate for r in table}
 
 
+def test_surrogates_in_any_script(spark):
+    mails = ["用户@例子.中国", "王伟@example.com", "иван@почта.рф", "דנה@דואר.קום", "हिन्दी@डाक.भारत", "łuß@ňő.pl",
+             "ლალი@ფოსტა.გე", "ひろ@はな.jp", "𐐨𐐩@𐐪𐐫.com", "%@-.-", "٣٤@٥.com"]
+    rows = replace_personal_data(docs_of(spark, [f"to {mail} now" for mail in mails]), "key").collect()
+    for row in rows:
+        old, new = mails[row.doc_id], row.text.removeprefix("to ").removesuffix(" now")
+        assert row.n_replaced == 1 and new != old
+        if old != "%@-.-":
+            assert new.split("@")[0] != old.split("@")[0]
+            script = lambda text: [unicodedata.name(c).split()[0].split("-")[0] for c in text if c.isalnum()]
+            assert script(new)[:len(script(old))] == script(old)
+
+
+def test_surrogates_when_short_ones_run_out(spark):
+    # All addresses of one small form: no surrogate of the same length is free.
+    vowels = spark.createDataFrame([(f"{a}@{b}.org",) for a in "aeiou" for b in "aeiou"] + [("1@2",)], "entity string")
+    table = surrogate_table(vowels, "key").collect()
+    assert len({r.surrogate for r in table}) == 26 and not {r.entity for r in table} & {r.surrogate for r in table}
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "Which stone turns the old mill wheel when seven grey herons cross the frozen lake before noon today?"
     edited = item.replace("grey", "white").replace("old ", "")
