@@ -2,14 +2,20 @@
 
 All steps are DataFrame expressions.  Every different entity of the corpus gets
 one surrogate, derived from a secret key, so that mentions that referred to the
-same person or address still do and different ones stay apart.  Letters become
+same person or address still do and different ones stay apart.  Numbers are the
+same with any separators, and names are replaced part by part.  Letters become
 letters of the same script, kind and case, digits become digits, and titles,
 country codes and top-level domains stay; a first name that is known for a
 gender is replaced by one of the same gender.
+
+Names are found after a title; elsewhere in that document, their surname is
+replaced too, with the parts of names before it.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +24,12 @@ from pyspark.sql import functions as F
 from fulgur.llm.tables import stored
 
 _WORD = r"[\p{L}\p{M}\p{N}._%+-]"
+_TITLE = r"(?:Mr|Mrs|Ms|Mx|Miss|Dr|Prof|Professor|Sir|Herr|Frau|Señora?|Monsieur|Madame)\b\.?"
+# Small words inside names.
+_PARTICLE = "(?:van|von|de|der|den|del|della|di|da|do|dos|du|la|le|ten|ter|zu|zur|al|el|bin|ibn)"
+# A word with inner capitals, hyphens and apostrophes, but without a genitive's 's, or an initial.
+_NAME = (r"(?:(?:\p{Ll}{1,2}['’-])?\p{Lu}(?:[\p{L}\p{M}]|-(?=\p{L})|['’](?=\p{L})(?!s(?![\p{L}\p{M}])))+"
+         r"|\p{Lu}\.)")
 #: Kind -> pattern; where two kinds could match, the first one does.
 PATTERNS = {
     "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{M}}\p{{N}}-]+(?:\.[\p{{L}}\p{{M}}\p{{N}}-]+)+",
@@ -29,12 +41,13 @@ PATTERNS = {
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})",
     "foreign_phone": r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\p{N})",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])",
-    "person": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señora?|Monsieur|Madame)\b\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "person": rf"(?<!\p{{L}})(?:{_TITLE} )+(?:{_PARTICLE} )*{_NAME}(?: (?:{_PARTICLE} )*{_NAME})*",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
-# Start and end that a surrogate keeps: country code or title, and top-level domain.
-_KEPT = (r"^(\+\d{1,3}(?=[^\d])|(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señora?|Monsieur|Madame)\b\.? |)"
+# Start and end that a surrogate keeps: country code and top-level domain.
+_KEPT = (r"^(\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|)"
          r"(.*?)(\.[\p{L}\p{M}]+|)$")
+_SEPARATORS = " .()-"
 # Letters and digits change within their row.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñ",
              "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
@@ -102,6 +115,10 @@ def _lengthened(core: Column, more: int) -> Column:
     return F.concat(core, F.repeat(F.when(last == "", "a").otherwise(F.lower(last)), F.lit(more))) if more else core
 
 
+def _is_a(kind: str, entity: Column) -> Column:
+    return entity.rlike(f"^(?:{PATTERNS[kind]})$")
+
+
 def surrogate(entity: Column, key: str, attempt: int) -> Column:
     """The entity's surrogate under a key; another one for each attempt.
 
@@ -111,16 +128,9 @@ def surrogate(entity: Column, key: str, attempt: int) -> Column:
     seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), entity), 256)
     start, core, end = (F.regexp_extract(entity, _KEPT, i) for i in (1, 2, 3))
     core = _lengthened(core, more)
-    out = F.concat(start, _replaced(core, seed), end)
-    for names in FIRST_NAMES.values():
-        known = F.regexp_extract(core, rf"^({'|'.join(names)})(?= |$)", 1)
-        name = F.element_at(F.array(*map(F.lit, names)),
-                            F.pmod(F.xxhash64(seed), F.lit(len(names))).cast("int") + 1)
-        rest = F.substring(core, F.length(known) + 1, F.length(core))
-        out = F.when(known != "", F.concat(start, name, _replaced(rest, seed), end)).otherwise(out)
-    is_a = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (F.when(is_a("ip"), _address(F.concat(entity, F.lit(".0" * more)), seed))
-            .when(is_a("secret"), _replaced(_lengthened(entity, more), seed, HEXADECIMAL)).otherwise(out))
+    return (F.when(_is_a("ip", entity), _address(F.concat(entity, F.lit(".0" * more)), seed))
+            .when(_is_a("secret", entity), _replaced(_lengthened(entity, more), seed, HEXADECIMAL))
+            .otherwise(F.concat(start, _replaced(core, seed), end)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -145,12 +155,57 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
+def _exchanged(words: Iterable[str], key: str) -> dict[str, str]:
+    """Each word's successor in an order that depends on the key."""
+    order = sorted(words, key=lambda word: hashlib.sha256(f"{key}\n{word}".encode()).digest())
+    return dict(zip(order, order[1:] + order[:1]))
+
+
+def _common_part(part: Column, key: str) -> Column:
+    """What becomes of a part that many names share: titles and particles stay, initials and
+    known first names are exchanged among themselves.  Null for other parts."""
+    initials, names = {}, {}
+    for alphabet in ALPHABETS[1:]:
+        initials |= _exchanged(alphabet.upper(), key)
+    for group in FIRST_NAMES.values():
+        names |= _exchanged(group, key)
+    initial = F.translate(part, "".join(initials), "".join(initials.values()))
+    return (F.when(part.rlike(f"^(?:{_TITLE}|{_PARTICLE})$"), part)
+            .when(part.rlike(r"^\p{Lu}\.$") & (initial != part), initial)
+            .otherwise(F.try_element_at(F.create_map(*(F.lit(x) for pair in names.items() for x in pair)), part)))
+
+
+def _is_name(mention: Column) -> Column:
+    return ~mention.rlike(r"[@\d]")
+
+
+def _with_surnames(mentions: Column) -> Column:
+    """A pattern for personal data and the surnames in ``mentions``, alone or after other
+    parts of these names; null if there are none."""
+    names = F.transform(F.filter(mentions, _is_name), lambda name: F.split(name, " "))
+    any_of = lambda parts: F.regexp_replace(F.regexp_replace(
+        F.array_join(F.sort_array(F.array_distinct(parts), asc=False), "|"), r"\.", r"\\."), "['’]", "['’]")
+    surnames = F.filter(F.transform(names, lambda parts: F.element_at(parts, -1)), lambda part: ~part.endswith("."))
+    return F.when(F.size(surnames) > 0, F.concat(
+        F.lit(ANY + r"|(?<![\p{L}\p{M}\p{N}])(?:(?:"), any_of(F.flatten(names)), F.lit(") )*(?:"), any_of(surnames),
+        F.lit(r")(?![\p{L}\p{M}\p{N}])")))
+
+
+def _in_form(number: Column, digits: Column) -> Column:
+    """``digits`` with the separators of ``number``; further digits follow at the end."""
+    plain = lambda text: F.translate(text, _SEPARATORS, "")
+    formed = F.transform(F.split(number, ""), lambda c, i: F.when(plain(c) == "", c).otherwise(
+        F.substring(digits, F.length(plain(F.substring(number, F.lit(1), i + 1))), F.lit(1))))
+    return F.concat(F.array_join(formed, ""), F.substring(digits, F.length(plain(number)) + 1, F.length(digits)))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced``: how many mentions.
 
     All other columns stay; one named ``n_replaced`` is overwritten.  Texts
     without personal data, null and empty ones included, stay as they are.
-    Equal rows stay equal.  Mail addresses that differ in case are one entity.
+    Equal rows stay equal.  Mail addresses that differ in case are one entity, and
+    so are numbers that differ in separators.
     """
     columns = [c for c in docs.columns if c != "n_replaced"]
     found = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc"),
@@ -159,19 +214,33 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     of_doc = lambda text, count: [*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns),
                                   count.alias("n_replaced")]
     clean = found.where(none).select(*of_doc(F.col("doc.text"), F.lit(0)))
-    marked = stored(found.where(~none), "mentions")
+    pattern = F.col("pattern")
+    marked = stored(found.where(~none).withColumn("pattern", _with_surnames(F.col("mentions"))).withColumn(
+        "mentions", F.when(pattern.isNotNull(), F.regexp_extract_all("doc.text", pattern, F.lit(0)))
+        .otherwise(F.col("mentions"))), "mentions")
 
     # The surrogates of a text depend only on its list of mentions, and few lists differ.
-    mail = F.col("mention").contains("@")
-    mention = (marked.select("mentions").distinct()
-               .select("mentions", F.posexplode("mentions").alias("place", "mention"))
-               .withColumn("entity", F.when(mail, F.lower("mention")).otherwise(F.col("mention"))))
-    table = surrogate_table(mention, key)
-    in_case = F.when(mail & (F.upper("mention") == F.col("mention")), F.upper("surrogate")).otherwise(F.col("surrogate"))
-    lists = (mention.join(table, "entity").groupBy("mentions")
-             .agg(F.array_sort(F.collect_list(F.struct("place", in_case.alias("new")))).alias("new"))
-             .select("mentions", F.transform("new", lambda x: x["new"]).alias("new")))
-    between = F.split("doc.text", ANY, -1)
+    part, new = F.col("part"), F.col("surrogate")
+    is_name, is_mail, is_address = _is_name(part), part.contains("@"), _is_a("ip", part)
+    parts = (marked.select("mentions").distinct()
+             .select("mentions", F.posexplode("mentions").alias("place", "mention"))
+             .select("mentions", "place", F.posexplode(
+                 F.when(_is_name(F.col("mention")), F.split("mention", " ")).otherwise(F.array("mention"))).alias("at", "part"))
+             .withColumn("new", F.when(is_name, _common_part(part, key))))
+    single = parts.where("new is null").drop("new").withColumn(
+        "entity", F.when(is_mail, F.lower(part)).when(is_name, F.translate(part, "’", "'"))
+        .when(is_address, part).otherwise(F.translate(part, _SEPARATORS, "")))
+    formed = (F.when(is_mail, F.when(F.upper(part) == part, F.upper(new)).otherwise(new))
+              .when(is_name, F.when(part.contains("’"), F.translate(new, "'", "’")).otherwise(new))
+              .when(is_address | (part == F.col("entity")), new).otherwise(_in_form(part, new)))
+    replaced_parts = single.join(surrogate_table(single, key), "entity").select(
+        "mentions", "place", "at", "part", formed.alias("new"))
+    # Parts of a mention are joined by spaces, and mentions, which hold no line break, by line breaks.
+    joined = F.array_join(F.transform("new", lambda x: F.concat(F.when(x["at"] == 0, "\n").otherwise(" "), x["new"])), "")
+    lists = (replaced_parts.unionByName(parts.where("new is not null")).groupBy("mentions")
+             .agg(F.array_sort(F.collect_list(F.struct("place", "at", "new"))).alias("new"))
+             .select("mentions", F.split(F.substring(joined, F.lit(2), F.length(joined)), "\n").alias("new")))
+    between = F.split("doc.text", F.coalesce(pattern, F.lit(ANY)), -1)
     text = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     replaced = marked.join(lists, "mentions").select(*of_doc(text, F.size("mentions")))
     return clean.unionByName(replaced)

@@ -6,6 +6,7 @@ All texts, addresses and numbers below are made up for the tests.
 import hashlib
 import os
 import random
+import re
 import unicodedata
 import zlib
 from functools import lru_cache
@@ -184,6 +185,26 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert not {r.entity for r in table} & {r.surrogate for r in table}
 
 
+def test_names_and_numbers_keep_their_surrogates(spark):
+    texts = ["Mr. John Fitzgerald Kennedy spoke. Kennedy's car, Fitzgerald Kennedy and Kennedyesque.",
+             "Mr. Kennedy met Mr. McDonald, Mrs. O'Brien, Frau Smith-Jones and Dr. J. F. van der Berg.",
+             "+1 (212) 555-0100, +1 212-555-0100, 4000 1234 1234 1234, 4000123412341234, 4000-1234-1234-1234",
+             "Kennedy airport"]
+    rows = {r.doc_id: r for r in replace_personal_data(docs_of(spark, texts), "key").collect()}
+    assert [rows[i].n_replaced for i in range(4)] == [3, 5, 5, 0] and rows[3].text == texts[3]
+    full = re.fullmatch(r"Mr\. (\w+) (\w+) (\w+) spoke\. (\w+)'s car, (\w+) (\w+) and Kennedyesque\.", rows[0].text)
+    john, middle, surname = full.groups()[:3]
+    assert full.groups()[3:] == (surname, middle, surname)
+    assert not {john, middle, surname} & {"John", "Fitzgerald", "Kennedy"}
+    assert rows[1].text.startswith(f"Mr. {surname} met Mr. ")
+    assert not re.search("Donald|Brien|Smith|Jones|Berg|J\\. F", rows[1].text) and " van der " in rows[1].text
+    numbers = rows[2].text.split(", ")
+    digits = [re.sub(r"\D", "", number) for number in numbers]
+    assert digits[0] == digits[1] and digits[2] == digits[3] == digits[4] and len(set(digits)) == 2
+    assert [re.sub(r"\d", "0", n) for n in numbers] == [re.sub(r"\d", "0", n) for n in texts[2].split(", ")]
+    assert digits[0][0] == "1" and digits[0] != "12125550100" and digits[2] != "4000123412341234"
+
+
 def test_surrogates_in_any_script(spark):
     mails = ["用户@例子.中国", "王伟@example.com", "иван@почта.рф", "דנה@דואר.קום", "हिन्दी@डाक.भारत", "łuß@ňő.pl",
              "ლალი@ფოსტა.გე", "ひろ@はな.jp", "𐐨𐐩@𐐪𐐫.com", "%@-.-", "٣٤@٥.com"]
