@@ -87,14 +87,14 @@ def _neighbour(character: Column, draw: Column) -> Column:
 
 
 def _other_character(character: Column, draw: Column, alphabets: tuple[str, ...]) -> Column:
-    """A letter or digit of the same alphabet or script and case; other characters stay."""
+    """A letter or digit of the same alphabet or script and case; other and empty characters stay."""
     lower = F.lower(character)
     out = _neighbour(character, draw)
     for alphabet in alphabets:
         place = F.instr(F.lit(alphabet), lower)
         new = F.substring(F.lit(alphabet), (place - 1 + F.pmod(draw, F.lit(len(alphabet)))).cast("int")
                           % len(alphabet) + 1, F.lit(1))
-        out = F.when(place > 0, F.when(character == lower, new).otherwise(F.upper(new))).otherwise(out)
+        out = F.when((place > 0) & (character != ""), F.when(character == lower, new).otherwise(F.upper(new))).otherwise(out)
     return out
 
 

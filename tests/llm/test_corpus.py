@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fulgur.llm.decontamination import benchmark_hits, without_benchmark
@@ -23,7 +24,7 @@ from fulgur.llm.near_duplicates import fingerprint_links, near_duplicate_groups,
 from fulgur.llm.packing import pack_documents
 from fulgur.llm.quality import fit_quality
 from fulgur.llm.repeated_passages import remove_repeated_passages
-from fulgur.llm.surrogates import replace_personal_data, surrogate_table
+from fulgur.llm.surrogates import FIRST_NAMES, _replaced, replace_personal_data, surrogate_table
 from fulgur.llm.toxicity import fit_toxicity
 from fulgur.llm.vector_search import scaled_vectors, top_k_products
 from fulgur.operators.components import connected_components
@@ -205,6 +206,13 @@ def test_names_and_numbers_keep_their_surrogates(spark):
     assert digits[0][0] == "1" and digits[0] != "12125550100" and digits[2] != "4000123412341234"
 
 
+def test_first_name_alone(spark):
+    text, = (r.text for r in replace_personal_data(docs_of(spark, ["Miss Anna"]), "key").collect())
+    assert text.removeprefix("Miss ") in set(FIRST_NAMES["female"]) - {"Anna"}
+    empty = spark.range(1).select(_replaced(F.lit(""), F.lit("seed")).alias("text"))
+    assert empty.first().text == ""
+
+
 def test_surrogates_in_any_script(spark):
     mails = ["用户@例子.中国", "王伟@example.com", "иван@почта.рф", "דנה@דואר.קום", "हिन्दी@डाक.भारत", "łuß@ňő.pl",
              "ლალი@ფოსტა.გე", "ひろ@はな.jp", "𐐨𐐩@𐐪𐐫.com", "%@-.-", "٣٤@٥.com"]
