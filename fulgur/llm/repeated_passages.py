@@ -140,9 +140,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept
     words joined by spaces) and ``text``: these words where some were removed,
     else null.  Runs are compared in the input, not in what is left.  ``docs``
-    needs distinct ``doc_id`` and ``text``; rows without a doc_id are left out,
-    and rows that repeat one count as copies of one document.  A null text has
-    no words.
+    needs one ``text`` for each ``doc_id``; rows without a doc_id are left out.  A
+    document delivered several times is searched once, and each of its rows gets
+    the same result.  A null text has no words.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
@@ -192,7 +192,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 ["doc_id", "n_words", "sha256"])
 
     shared = _joined(docs.mapInArrow(groups, _ENTRIES), parts, _seen_twice, "<u8")
-    suspects = stored(docs.join(shared, "doc_id"), "shared-word-groups")
+    suspects = stored(docs.join(shared, "doc_id").dropDuplicates(["doc_id"]), "shared-word-groups")
     repeats = _joined(suspects.mapInArrow(suffixes, _ENTRIES), parts, _not_first, "<i4")
     changed = (suspects.drop("found").join(repeats, "doc_id")
                .mapInArrow(cut, "doc_id long, n_removed long, cut_sha256 string, text string"))

@@ -85,6 +85,14 @@ def test_repeated_passages_match_brute_force(spark):
     assert {row[0]: tuple(row[1:]) for row in found} == expected
 
 
+def test_rows_delivered_twice_keep_their_words(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = docs_of(spark, [text, "short", text + " more"])
+    rows = remove_repeated_passages(docs.unionByName(docs)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in rows) == [
+        (0, 30, 0), (0, 30, 0), (1, 1, 0), (1, 1, 0), (2, 31, 30), (2, 31, 30)]
+
+
 @pytest.mark.parametrize("spread", [0.05, 1.0])
 def test_search_matches_brute_force(spark, spread):
     draw = np.random.default_rng(3)
