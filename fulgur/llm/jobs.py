@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,8 +98,14 @@ def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
     return benchmark_hits(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
 
 
+@lru_cache
+def _drawn_key() -> str:
+    return secrets.token_hex(32)
+
+
 def surrogate_key() -> str:
-    return os.environ.get(SURROGATE_KEY_VARIABLE, "")
+    """The deployment's secret, or else a random one that this process keeps."""
+    return os.environ.get(SURROGATE_KEY_VARIABLE) or _drawn_key()
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fulgur.llm import jobs
 from fulgur.llm.decontamination import benchmark_hits, without_benchmark
 from fulgur.llm.edited_counts import PRE_TOKEN, Edit, PieceCounts, TokenTree, edited_token_counts
 from fulgur.llm.fingerprints import simhash
@@ -214,6 +215,13 @@ def test_names_and_numbers_keep_their_surrogates(spark):
     assert digits[0][0] == "1" and digits[0] != "12125550100" and digits[2] != "4000123412341234"
 
 
+def test_surrogates_are_keyed_without_a_setting(monkeypatch):
+    monkeypatch.delenv(jobs.SURROGATE_KEY_VARIABLE, raising=False)
+    assert len(jobs.surrogate_key()) == 64 and jobs.surrogate_key() == jobs.surrogate_key()
+    monkeypatch.setenv(jobs.SURROGATE_KEY_VARIABLE, "own")
+    assert jobs.surrogate_key() == "own"
+
+
 def test_first_name_alone(spark):
     text, = (r.text for r in replace_personal_data(docs_of(spark, ["Miss Anna"]), "key").collect())
     assert text.removeprefix("Miss ") in set(FIRST_NAMES["female"]) - {"Anna"}
