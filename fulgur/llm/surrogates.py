@@ -30,18 +30,19 @@ _PARTICLE = "(?:van|von|de|der|den|del|della|di|da|do|dos|du|la|le|ten|ter|zu|zu
 # A word with inner capitals, hyphens and apostrophes, but without a genitive's 's, or an initial.
 _NAME = (r"(?:(?:\p{Ll}{1,2}['’-])?\p{Lu}(?:[\p{L}\p{M}]|-(?=\p{L})|['’](?=\p{L})(?!s(?![\p{L}\p{M}])))+"
          r"|\p{Lu}\.)")
-#: Kind -> pattern; where two kinds could match, the first one does.
+#: Kind -> pattern; where two kinds could match, the first one does.  Most begin with a look
+#: at the next character, which rules out nearly all places at little cost.
 PATTERNS = {
     "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{M}}\p{{N}}-]+(?:\.[\p{{L}}\p{{M}}\p{{N}}-]+)+",
-    "ip": r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "card": r"(?<![\p{L}\p{N}])(?:\d{4}[ -]?){3}\d{4}(?![\p{L}\p{N}])",
-    "card_15": r"(?<![\p{L}\p{N}])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\p{L}\p{N}])",
-    "social_security": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})",
-    "foreign_phone": r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\p{N})",
-    "secret": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])",
-    "person": rf"(?<!\p{{L}})(?:{_TITLE} )+(?:{_PARTICLE} )*{_NAME}(?: (?:{_PARTICLE} )*{_NAME})*",
+    "ip": r"(?=\d)(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    "iban": r"(?=[A-Z]{2}\d)(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "card": r"(?=\d)(?<![\p{L}\p{N}])(?:\d{4}[ -]?){3}\d{4}(?![\p{L}\p{N}])",
+    "card_15": r"(?=3)(?<![\p{L}\p{N}])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\p{L}\p{N}])",
+    "social_security": r"(?=\d)(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
+    "phone": r"(?=[+(\d])(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})",
+    "foreign_phone": r"(?=\+)(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\p{N})",
+    "secret": r"(?=[0-9a-fA-F]{32})(?<![\p{L}\p{N}])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])",
+    "person": rf"(?=[DFHMPS])(?<!\p{{L}})(?:{_TITLE} )+(?:{_PARTICLE} )*{_NAME}(?: (?:{_PARTICLE} )*{_NAME})*",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # Start and end that a surrogate keeps: country code and top-level domain.
@@ -213,11 +214,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     none = F.coalesce(F.size("mentions") < 1, F.lit(True))
     of_doc = lambda text, count: [*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns),
                                   count.alias("n_replaced")]
-    clean = found.where(none).select(*of_doc(F.col("doc.text"), F.lit(0)))
+    # The search takes most of the time, so all documents are stored with what it found.
     pattern = F.col("pattern")
-    marked = stored(found.where(~none).withColumn("pattern", _with_surnames(F.col("mentions"))).withColumn(
+    found = stored(found.withColumn("pattern", _with_surnames(F.col("mentions"))).withColumn(
         "mentions", F.when(pattern.isNotNull(), F.regexp_extract_all("doc.text", pattern, F.lit(0)))
         .otherwise(F.col("mentions"))), "mentions")
+    clean = found.where(none).select(*of_doc(F.col("doc.text"), F.lit(0)))
+    marked = found.where(~none)
 
     # The surrogates of a text depend only on its list of mentions, and few lists differ.
     part, new = F.col("part"), F.col("surrogate")
