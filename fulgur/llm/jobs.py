@@ -16,9 +16,13 @@ from fulgur.llm.labels import held_out, labelled_sample
 from fulgur.llm.near_duplicates import near_duplicate_groups
 from fulgur.llm.packing import pack_documents
 from fulgur.llm.quality import fit_quality, quality_score
+from fulgur.llm.ranked_search import rank_documents
+from fulgur.llm.repeated_bytes import remove_repeated_bytes
 from fulgur.llm.repeated_passages import remove_repeated_passages
 from fulgur.llm.surrogates import replace_personal_data
+from fulgur.llm.tables import stored
 from fulgur.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
+from fulgur.llm.vector_codes import codebook_digest, fit_codebooks, vector_codes
 from fulgur.llm.vector_search import scaled_vectors, top_k_products
 from fulgur.session import fresh_dir
 
@@ -112,3 +116,26 @@ def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's text with personal data replaced, and how many mentions were."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
     return replace_personal_data(docs, surrogate_key())
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's code of four entries, its error and the error of its label's vectors together."""
+    whole = (table(spark, tables, "embeddings").select("vec_id", "embedding", "label")
+             .where("vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null"
+                    " and not isnan(x) and abs(x) < double('infinity'))")
+             .selectExpr("vec_id", "label", "transform(embedding, x -> floor(1024 * double(x))) vector"))
+    books = fit_codebooks(whole)
+    codes = stored(vector_codes(whole, books), "vector-codes")
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return (codes.join(errors, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256")))
+
+
+def documents_without_byte_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    return remove_repeated_bytes(table(spark, tables, "documents")).drop("kept")
+
+
+def benchmark_rankings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(table(spark, tables, "documents"), table(spark, tables, "benchmark"), 10)
