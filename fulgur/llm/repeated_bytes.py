@@ -28,6 +28,8 @@ from fulgur.llm.tables import stored
 
 #: A hash met more often than this is too common for one group: its strings are filed one by one.
 COMMON = 10_000
+#: Bytes hashed at once.
+PIECE = 1 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = "doc_id long, start int, strings int, least long, times int"
 _FILED = "key long, doc_id long, start int, strings int, bytes binary, source_doc long, source_start int"
@@ -63,52 +65,82 @@ def _least(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:len(values) - span + width], values[span - width:]) if width < span else values
 
 
-def _filed_places(text: bytes, size: int) -> tuple[np.ndarray, ...]:
-    """(start, strings, least hash, times): runs of neighbouring strings with one least hash.
+def _pieces(doc_ids: list[int], texts: list[bytes | None], size: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """(doc_id, offset, bytes) in lists of about ``PIECE`` bytes; neighbours of a text share the strings' overlap."""
+    some, total = [], 0
+    for doc_id, text in zip(doc_ids, texts):
+        for offset in range(0, len(text or b"") - size + 1, PIECE):
+            some.append((doc_id, offset, text[offset:offset + PIECE + size - 1]))
+            total += len(some[-1][2])
+            if total >= PIECE:
+                yield some
+                some, total = [], 0
+    if some:
+        yield some
+
+
+def _runs(pieces: list[tuple[int, int, bytes]], size: int) -> tuple[np.ndarray, ...]:
+    """(doc_id, start, strings, least hash, times): runs of neighbouring strings with one least hash.
 
     ``times`` is 2 where strings of a run can equal each other, as in periodic texts.
     """
-    half = size // 2
-    span = size - half + 1
-    if len(text) < size:
-        return tuple(np.empty(0, kind) for kind in (np.int32, np.int32, np.uint64, np.int32))
-    hashes = _hashes(text, half)
+    span = size - size // 2 + 1
+    doc_ids, offsets, texts = zip(*pieces)
+    hashes = _hashes(b"".join(texts), size // 2)
     least = _least(hashes, span)
+    lengths = np.array([len(text) for text in texts])
+    starts = np.cumsum(lengths) - lengths
+    # Strings from here to the next piece would cross into it.
+    crossing = starts + lengths - size + 1
     new = np.append(True, least[1:] != least[:-1])
+    new[starts] = new[crossing[:-1]] = True
     begins = np.flatnonzero(new)
+    ends = np.append(begins[1:], len(least))
     # No run is longer than the strings around one place of its hash.
-    offset = np.arange(len(least)) - np.repeat(begins, np.diff(np.append(begins, len(least))))
-    begins = np.flatnonzero(new | (offset % span == 0))
+    for i in np.flatnonzero(ends - begins > span).tolist():
+        new[begins[i]:ends[i]:span] = True
+    begins = np.flatnonzero(new)
     ends = np.append(begins[1:], len(least))
-    at_start = np.append(np.flatnonzero(hashes[:len(least)] == least), len(text))
+    at_start = np.append(np.flatnonzero(hashes[:len(least)] == least), len(hashes) + size)
     at_end = np.append(-1, np.flatnonzero(hashes[span - 1:] == least))
     first = at_start[np.searchsorted(at_start, begins)]
     last = at_end[np.searchsorted(at_end, ends - 1, "right") - 1]
     twice = (first < ends) & (last >= begins) & (first != last + span - 1)
-    return begins.astype(np.int32), (ends - begins).astype(np.int32), least[begins], 1 + twice.astype(np.int32)
+    piece = np.searchsorted(starts, begins, "right") - 1
+    own = begins < crossing[piece]
+    piece = piece[own]
+    return (np.array(doc_ids, np.int64)[piece], (begins[own] - starts[piece] + np.array(offsets)[piece]).astype(np.int32),
+            (ends - begins)[own].astype(np.int32), least[begins[own]].view(np.int64), 1 + twice[own].astype(np.int32))
 
 
-def _intervals(shared: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
-    """(first, last, length): the suffix array's intervals whose suffixes share ``size`` bytes or more.
+def _intervals(shared: np.ndarray, order: np.ndarray, size: int) -> Iterator[tuple[int, int, int, list[int]]]:
+    """(first, last, length, members): the intervals whose suffixes share ``size`` bytes or more.
 
-    ``shared[i]`` is the length of the prefix that suffixes i and i + 1 share.
+    ``shared[i]`` is the length of the prefix that suffixes i and i + 1 share.  The members
+    are the least ``order`` of each interval directly below and of each suffix in none.
     """
-    stack: list[tuple[int, int]] = []
-    for i, length in enumerate([*shared.tolist(), 0]):
+    stack: list[tuple[int, int, list[int]]] = []
+    for i, (length, member) in enumerate(zip([*shared.tolist(), 0], order.tolist())):
         first = i
         while stack and stack[-1][1] > length:
-            first, longer = stack.pop()
-            yield first, i, longer
-        if length >= size and (not stack or stack[-1][1] < length):
-            stack.append((first, length))
+            first, longer, members = stack.pop()
+            members.append(member)
+            yield first, i, longer, members
+            member = min(members)
+        if stack and stack[-1][1] == length:
+            stack[-1][2].append(member)
+        elif length >= size:
+            stack.append((first, length, [member]))
 
 
 def maximal_repeats(texts: list[bytes], strings: list[int], size: int) -> Iterator[tuple[list[tuple[int, int]], int]]:
     """(places, length) of each maximal repeat of ``size`` bytes or more in some texts.
 
     A place is a text's number and a position in it; repeats start at one of the
-    first ``strings`` positions of a text.  What stands before a text is unknown and
-    counts as different from everything.
+    first ``strings`` positions of a text.  Places that share a longer repeat as well are
+    all listed there, and here by the first of them, so the list of all repeats
+    grows with the texts only.  What stands before a text is unknown and counts as
+    different from everything.
     """
     joined = b"".join(texts)
     ends = np.cumsum([len(text) for text in texts])
@@ -124,16 +156,17 @@ def maximal_repeats(texts: list[bytes], strings: list[int], size: int) -> Iterat
     suffixes = sorted((joined[a:b], i) for i, a, b in zip(again.tolist(), start[again].tolist(), ends[number[again]].tolist()))
     order = np.array([i for _, i in suffixes])
     lengths = np.array([len(suffix) for suffix, _ in suffixes])
-    padded = np.frombuffer(b"".join(suffix.ljust(lengths.max(), b"\0") for suffix, _ in suffixes), np.uint8).reshape(len(order), -1)
+    longest = int(lengths.max())
+    padded = np.frombuffer(b"".join(suffix.ljust(longest, b"\0") for suffix, _ in suffixes), np.uint8).reshape(len(order), -1)
     differ = np.column_stack([padded[1:] != padded[:-1], np.ones(len(order) - 1, bool)]).argmax(axis=1)
     shared = np.minimum(differ, np.minimum(lengths[1:], lengths[:-1]))
     before = np.where(position[order] > 0, np.frombuffer(joined, np.uint8)[start[order] - 1].astype(int), -1)
     # How many neighbours up to each suffix are preceded by different bytes.
     changes = np.append(0, np.cumsum((before[1:] != before[:-1]) | (before[1:] < 0)))
-    for first, last, length in _intervals(shared, size):
+    places, changes = list(zip(number.tolist(), position.tolist())), changes.tolist()
+    for first, last, length, members in _intervals(shared, order, size):
         if changes[last] > changes[first]:
-            own = order[first:last + 1]
-            yield list(zip(number[own].tolist(), position[own].tolist())), length
+            yield [places[i] for i in sorted(members)], length
 
 
 def _row_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -153,16 +186,13 @@ def byte_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     Returns ``doc_id``, ``start``, ``length``, ``source_doc`` and ``source_start``.  Places of one
     repeat form a group: their sources lead to its first place, by ``doc_id`` and then
     position, which has no row of its own.  A repeat longer than about one and a half
-    times ``size`` comes as several that overlap.  ``docs`` has a unique long ``doc_id`` and
+    times ``size`` comes as several that overlap; repeats inside a longer one are left out.  ``docs`` has a unique long ``doc_id`` and
     ``text``, a binary; rows that are equal in both are one document.
     """
     def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_filed_places(text.as_py() or b"", size) for text in batch["text"]]
-            if found:
-                start, strings, least, times = map(np.concatenate, zip(*found))
-                doc_id = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (doc_id, start, strings, least.view(np.int64), times))),
+            for pieces in _pieces(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), size):
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, _runs(pieces, size))),
                                                  ["doc_id", "start", "strings", "least", "times"])
 
     def filed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,20 +227,27 @@ def byte_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
         yield from of_groups(group)
 
     def of_groups(runs: list[dict]) -> Iterator[pa.RecordBatch]:
-        rows = []
+        rows, distinct = [], []
         first: dict[bytes, tuple[int, int]] = {}
-        distinct = []
         for run in runs:
             place = run["doc_id"], run["start"]
-            source = first.setdefault(run["bytes"], place)
-            if source == place:
+            source = first.get(run["bytes"])
+            if source is None:
+                first[run["bytes"]] = place
                 distinct.append(run)
-            else:
+            elif source != place:
                 rows.append((*place, len(run["bytes"]), *source))
         if distinct:
-            for places, length in maximal_repeats([r["bytes"] for r in distinct], [r["strings"] for r in distinct], size):
-                known = sorted((distinct[text]["doc_id"], distinct[text]["start"] + position) for text, position in places)
-                rows += [(*place, length, *known[0]) for place in known if place != known[0]]
+            # Runs are in order, so a repeat's first place is the earliest.
+            found = sorted((text, position, -length, *places[0])
+                           for places, length in maximal_repeats([r["bytes"] for r in distinct], [r["strings"] for r in distinct], size)
+                           for text, position in places[1:])
+            last, end = -1, 0
+            for text, position, length, source, at in found:
+                if text != last or position - length > end:
+                    last, end = text, position - length
+                    rows.append((distinct[text]["doc_id"], distinct[text]["start"] + position, -length,
+                                 distinct[source]["doc_id"], distinct[source]["start"] + at))
         yield _row_batch(rows, _REPEATS_SCHEMA)
 
     runs = docs.select("doc_id", "text").mapInArrow(places, _PLACES)
