@@ -8,7 +8,7 @@ differ too, the repeat is maximal.
 
 The array of a whole corpus would be many times its size, so it is made in
 memory-sized groups that hold only what can repeat.  A string of ``size`` bytes is
-filed under the least hash of the half-sized strings in it (winnowing: Schleimer,
+filed under the least hash of the shorter strings in it (winnowing: Schleimer,
 Wilkerson and Aiken, SIGMOD 2003).  Equal strings have equal least hashes, so
 strings whose hash is met once are left out, and those of one hash form a group.
 """
@@ -24,8 +24,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulgur.llm.tables import stored
-
 #: A hash met more often than this is too common for one group: its strings are filed one by one.
 COMMON = 10_000
 #: Bytes hashed at once.
@@ -84,9 +82,10 @@ def _runs(pieces: list[tuple[int, int, bytes]], size: int) -> tuple[np.ndarray,
 
     ``times`` is 2 where strings of a run can equal each other, as in periodic texts.
     """
-    span = size - size // 2 + 1
+    inner = max(1, 2 * size // 5)
+    span = size - inner + 1
     doc_ids, offsets, texts = zip(*pieces)
-    hashes = _hashes(b"".join(texts), size // 2)
+    hashes = _hashes(b"".join(texts), inner)
     least = _least(hashes, span)
     lengths = np.array([len(text) for text in texts])
     starts = np.cumsum(lengths) - lengths
@@ -271,8 +270,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     each with the same result.  A null text has no bytes.
     """
     docs = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "cast(text as binary) text")
-    spans = (stored(byte_repeats(docs, size), "byte-repeats").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "length")).alias("spans")))
+    spans = byte_repeats(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -292,5 +290,6 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                         ("kept_sha256", pa.string()), ("kept", pa.binary())])
+    # The texts are dealt out by doc_id once: this join uses the exchange made for the search.
     return (docs.join(spans, "doc_id", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
