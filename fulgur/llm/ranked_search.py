@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fulgur.llm.tables import stored
 
 #: A block ends after so many documents or points, whatever comes first.
-BLOCK_DOCUMENTS, BLOCK_POINTS = 1 << 14, 1 << 20
+BLOCK_DOCUMENTS, BLOCK_POINTS = 1 << 14, 1 << 18
 #: Searches that share a row, and document ranges opened at once.
 SEARCHES, WIDTH = 1024, 512
 # ASCII letters in lower case and digits stay, as do all bytes of other characters.
