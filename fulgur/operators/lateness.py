@@ -99,6 +99,21 @@ def classify_counts(records: DataFrame, keys: tuple[str, ...] = ("from", "to"),
     return _timed(counts, records if clock is None else clock, max_delay_ms, lateness_ms)
 
 
+def tallies(records: DataFrame) -> DataFrame:
+    """Records of all kinds reduced to one row per window and tick: ``n`` ground
+    strikes and the greatest event time ``t``.  Nothing else is needed to find
+    their panes later, and tallies of several batches can be put together."""
+    return (records.groupBy("tick", "from", "to")
+            .agg(F.sum(F.col("ground").cast("bigint")).alias("n"), F.max("t").alias("t")))
+
+
+def classify_tallies(tallied: DataFrame, max_delay_ms: int = MAX_DELAY_MS,
+                     lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """:func:`classify_counts` over the output of :func:`tallies`."""
+    counts = tallied.where(F.col("n") > 0).groupBy("from", "to", "tick").agg(F.sum("n").alias("n"))
+    return _timed(counts, tallied, max_delay_ms, lateness_ms)
+
+
 def _timed(strikes: DataFrame, clock: DataFrame, max_delay_ms: int, lateness_ms: int) -> DataFrame:
     """Joins the watermark of each row's tick.  The kind of join is left to
     the planner, which measures the tick table before it broadcasts it."""

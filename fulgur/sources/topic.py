@@ -55,6 +55,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches ``pattern``, which may hold wildcards."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """A file stream source reads a folder; a topic recorded as one file is
     read through its parent folder with a file-name filter."""

@@ -8,19 +8,24 @@ outputs in a single write partitioned by kind: ``<table>/kind=event`` is the eve
 micro-batch's own partitions, so a batch replayed after a failure does not
 add rows twice, and the checkpoint makes a restart resume where the last
 committed batch ended.
+
+What is stored is known from ``<table>/_offsets``: the intervals of offsets that
+each batch brought.  A partition's offsets follow each other, so a batch adds a
+few intervals, however many records it has.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fulgur.operators import ingest as I
 from fulgur.operators.records import RECORD_ID, parse_topic
-from fulgur.sources.topic import path_exists, read_topic_stream
+from fulgur.sources.topic import path_exists, read_topic, read_topic_stream
 
 
 def event_table(path: str) -> str:
@@ -39,46 +44,122 @@ def stored_batch_id(checkpoint: str, batch_id: int) -> int:
     return (zlib.crc32(checkpoint.rstrip("/").encode()) << 31) + batch_id
 
 
-def _without_stored(rows: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+#: Intervals end at multiples of this, so that a join finds them by equality first.
+OFFSET_BUCKET = 1_000_000
+
+
+def _bucket(offset: Column) -> Column:
+    return F.floor(offset / OFFSET_BUCKET)
+
+
+def offset_intervals(records: DataFrame) -> DataFrame:
+    """Runs of offsets without a gap: ``topic``, ``partition``, ``bucket``, ``first`` and ``last``."""
+    keys = ["topic", "partition", "bucket"]
+    in_bucket = Window.partitionBy(*keys).orderBy("offset")
+    return (records.select("topic", "partition", _bucket(F.col("offset")).alias("bucket"), "offset").distinct()
+            .withColumn("run", F.col("offset") - F.row_number().over(in_bucket))
+            .groupBy(*keys, "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run"))
+
+
+def _without_stored(rows: DataFrame, batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
     """Drop copies within the batch and records that other batches have stored.
 
-    A copy has the record time of its original, so only the event days of the
-    batch are read.  Rows of this batch id are an earlier try, to be replaced.
+    Only intervals that reach the batch's least offset are read; files of older
+    ones are skipped by their statistics.  Intervals of this batch id are an
+    earlier try, to be replaced.
     """
     rows = rows.dropDuplicates(RECORD_ID)
     spark = rows.sparkSession
-    if not path_exists(spark, table_path):
+    path = f"{table_path}/_offsets"
+    least = batch.agg(F.min("offset")).first()[0] if path_exists(spark, path) else None
+    if least is None:
         return rows
-    schema = rows.select("kind", "day", *RECORD_ID).schema.add("batch_id", "long")
-    stored = (spark.read.schema(schema).parquet(table_path)
-              .where(F.col("batch_id") != batch_id).select("day", *RECORD_ID))
-    return rows.join(stored, ["day", *RECORD_ID], "left_anti").select(*rows.columns)
+    stored = (spark.read.schema(INTERVALS).parquet(path)
+              .where((F.col("batch_id") != batch_id) & (F.col("last") >= least)).drop("batch_id").alias("s"))
+    held = ((F.col("s.topic") == rows["topic"]) & (F.col("s.partition") == rows["partition"])
+            & (F.col("s.bucket") == _bucket(rows["offset"])) & rows["offset"].between(F.col("s.first"), F.col("s.last")))
+    return rows.join(stored, held, "left_anti")
+
+
+INTERVALS = "topic string, `partition` int, bucket long, first long, last long, batch_id long"
+
+
+def _all_good(rows: DataFrame) -> DataFrame:
+    """``rows``, but a job over them fails at a record that is no event or has no boolean ground flag."""
+    bad = (F.col("kind") == "quarantine") | F.col("struckTheGround").isNull()
+    name = F.concat_ws(":", *(F.col(c).cast("string") for c in RECORD_ID))
+    return rows.withColumn("kind", F.when(bad, F.raise_error(F.concat(F.lit("bad record "), name))).otherwise(F.col("kind")))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, table_path: str,
-                 may_repeat: bool = True) -> None:
+                 may_repeat: bool = True, strict: bool = False) -> None:
     """Store one micro-batch: events by UTC day and non-events, in one write.
-    ``may_repeat`` says whether the source delivers copies of records."""
+
+    ``may_repeat`` says whether the source delivers copies of records.  With
+    ``strict``, the first bad record fails the write before anything of the batch
+    is committed.
+    """
     rows = I.ingest_rows(parse_topic(batch))
+    if strict:
+        rows = _all_good(rows)
     if may_repeat:
-        rows = _without_stored(rows, table_path, batch_id)
+        rows = _without_stored(rows, batch, table_path, batch_id)
     I.write_batch(rows, table_path, batch_id, ("kind", "day"))
+    if may_repeat:
+        I.write_batch(offset_intervals(batch).coalesce(1), f"{table_path}/_offsets", batch_id)
+
+
+def start_position(spark: SparkSession, source: str, starting: str | int, checkpoint: str) -> int | None:
+    """The arrival (ms) from which on a folder topic is read; null for all of it.
+
+    ``starting`` is ``earliest``, ``latest`` (after all records that the topic holds
+    now) or a time in ms.  The first start keeps its position with the checkpoint,
+    and later ones go on from there.
+    """
+    if starting == "earliest":
+        return None
+    path = f"{checkpoint.rstrip('/')}/_start"
+    if not path_exists(spark, path):
+        begin = starting
+        if starting == "latest":
+            newest = read_topic(spark, source).agg(F.unix_millis(F.max("arrival"))).first()[0]
+            begin = 0 if newest is None else newest + 1
+        spark.range(1).select(F.lit(int(begin)).cast("long").alias("begin")).write.parquet(path)
+    return spark.read.schema("begin long").parquet(path).first()[0]
+
+
+def topic_from(spark: SparkSession, source: str | None, checkpoint: str, fmt: str = "parquet",
+               starting: str | int = "earliest", **options: str) -> DataFrame:
+    """The topic as a stream from a start position on (see :func:`start_position`)."""
+    if fmt == "kafka":
+        return read_topic_stream(spark, source, fmt=fmt, starting=starting, **options)
+    begin = start_position(spark, source, starting, checkpoint)
+    stream = read_topic_stream(spark, source, fmt=fmt, **options)
+    return stream if begin is None else stream.where(F.col("arrival") >= F.timestamp_millis(F.lit(begin)))
 
 
 def start_ingest(spark: SparkSession, source: str | None, table_path: str, checkpoint: str,
-                 fmt: str = "parquet", starting: str = "earliest", trigger: dict | None = None,
+                 fmt: str = "parquet", starting: str | int = "earliest", trigger: dict | None = None,
+                 strict: bool = False, after: Callable[[SparkSession, int], None] | None = None,
                  **options: str) -> StreamingQuery:
-    """Start the ingest query; ``trigger`` defaults to a micro-batch a minute."""
-    stream = read_topic_stream(spark, source, fmt=fmt, starting=starting, **options)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, i: ingest_batch(df, stored_batch_id(checkpoint, i), table_path,
-                                                       may_repeat=fmt != "kafka"))
-              .option("checkpointLocation", checkpoint))
+    """Start the ingest query; ``trigger`` defaults to a micro-batch a minute.
+
+    ``after(spark, batch_id)`` runs once a batch is stored and belongs to it: if it
+    fails, both are done again.
+    """
+    def store(batch: DataFrame, i: int) -> None:
+        batch_id = stored_batch_id(checkpoint, i)
+        ingest_batch(batch, batch_id, table_path, may_repeat=fmt != "kafka", strict=strict)
+        if after:
+            after(batch.sparkSession, batch_id)
+
+    stream = topic_from(spark, source, checkpoint, fmt, starting, **options)
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
 
 
 def run_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-               fmt: str = "parquet", **options: str) -> None:
+               fmt: str = "parquet", **options) -> None:
     """Ingest everything available now, then stop (a bounded catch-up run)."""
     query = start_ingest(spark, source, table_path, checkpoint, fmt=fmt,
                          trigger={"availableNow": True}, **options)

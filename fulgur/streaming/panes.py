@@ -36,8 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fulgur.functions.windows import HOUR_MS
 from fulgur.operators.lateness import LATE, LATE_DELAY_MS, LATENESS_MS, ON_TIME
 from fulgur.operators.records import RECORD_ID, parse_topic
-from fulgur.sources.topic import read_topic_stream
-from fulgur.streaming.ingest import start_ingest
+from fulgur.streaming.ingest import topic_from
 
 REDUCED = T.StructType([
     T.StructField("from", T.LongType()),
@@ -176,8 +175,8 @@ def live_station_counts(records: DataFrame, max_delay: str = "1 day",
         STATION_COUNT, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
-def _parsed_once(spark: SparkSession, source: str | None, fmt: str, starting: str = "earliest",
-                 size_ms: int = HOUR_MS, **options: str) -> DataFrame:
+def _parsed_once(spark: SparkSession, source: str | None, checkpoint: str, fmt: str,
+                 starting: str | int = "earliest", size_ms: int = HOUR_MS, **options: str) -> DataFrame:
     """Parsed records of the topic, each one once.
 
     Exports of a topic to files can overlap, and copies can come however late,
@@ -185,7 +184,7 @@ def _parsed_once(spark: SparkSession, source: str | None, fmt: str, starting: st
     short values each; choose Spark's RocksDB state store for long runs).
     Kafka delivers each offset once.
     """
-    stream = read_topic_stream(spark, source, fmt=fmt, starting=starting, **options)
+    stream = topic_from(spark, source, checkpoint, fmt, starting, **options)
     return parse_topic(stream if fmt == "kafka" else stream.dropDuplicates(RECORD_ID), size_ms=size_ms)
 
 
@@ -193,14 +192,14 @@ def start_station_counts(spark: SparkSession, source: str | None, counts_path: s
                          checkpoint: str, fmt: str = "parquet", clock: str = "processing",
                          trigger: dict | None = None, **options: str) -> StreamingQuery:
     """Stream per-station hourly on-time counts into a table (append once)."""
-    records = _parsed_once(spark, source, fmt, **options)
+    records = _parsed_once(spark, source, checkpoint, fmt, **options)
     writer = (live_station_counts(records, clock=clock).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start(counts_path)
 
 
 def start_live_counts(spark: SparkSession, source: str | None, counts_path: str,
-                      checkpoint: str, fmt: str = "parquet", starting: str = "earliest",
+                      checkpoint: str, fmt: str = "parquet", starting: str | int = "earliest",
                       size_ms: int = HOUR_MS, clock: str = "processing",
                       trigger: dict | None = None, **options: str) -> StreamingQuery:
     """Stream the topic into the count table: one appended row per pane.
@@ -209,21 +208,8 @@ def start_live_counts(spark: SparkSession, source: str | None, counts_path: str,
     data), and the state lives in ``checkpoint``, so a restart neither loses
     nor repeats panes.
     """
-    records = _parsed_once(spark, source, fmt, starting, size_ms, **options)
+    records = _parsed_once(spark, source, checkpoint, fmt, starting, size_ms, **options)
     panes = live_panes(records, clock=clock)
     writer = (panes.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start(counts_path)
-
-
-def start_pipeline(spark: SparkSession, source: str | None, tables_path: str,
-                   checkpoint: str, fmt: str = "parquet", trigger: dict | None = None,
-                   **options: str) -> list[StreamingQuery]:
-    """The whole ingest: the event table with its quarantine
-    (``<tables>/ingest``), and the count table (``<tables>/counts``), each a
-    checkpointed query over the same topic."""
-    ingest = start_ingest(spark, source, f"{tables_path}/ingest", f"{checkpoint}/ingest",
-                          fmt=fmt, trigger=trigger, **options)
-    counts = start_live_counts(spark, source, f"{tables_path}/counts", f"{checkpoint}/counts",
-                               fmt=fmt, trigger=trigger, **options)
-    return [ingest, counts]

@@ -181,27 +181,3 @@ def test_live_stream_equals_batch_form(spark, scratch_dir):
     assert [p for p in got if (p[1], p[2]) in expired] == \
         [p for p in expected if (p[1], p[2]) in expired]
     assert set(got) <= set(expected)
-
-
-def test_pipeline_stores_events_and_counts(spark, scratch_dir):
-    """Both queries over one topic.  With the processing-time timer no late
-    pane comes due within the test, so the window gives its on-time pane and
-    the pane flushed when it expires."""
-    from fulgur.streaming.panes import start_pipeline
-
-    topic_dir = os.path.join(scratch_dir, "topic")
-    write_files(topic_dir, trace_records())
-    tables, ckpt = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ckpt")
-    queries = start_pipeline(spark, topic_dir, tables, ckpt,
-                             trigger={"processingTime": "0 seconds"}, maxFilesPerTrigger="1")
-    try:
-        for query in queries:
-            await_rows(query, len(trace_records()), timeout_s=300)
-    finally:
-        for query in queries:
-            query.stop()
-    events = spark.read.parquet(event_table(os.path.join(tables, "ingest")))
-    assert events.count() == 12
-    counts = spark.read.parquet(os.path.join(tables, "counts"))
-    got = sorted(tuple(r) for r in counts.select("strikes", "timing").collect())
-    assert got == [(3, "ON_TIME"), (7, "LATE")]
