@@ -28,12 +28,14 @@ def payload_text(value: Column) -> Column:
 def parse_object(text: Column) -> Column:
     """VARIANT of a JSON object text; null for anything that is not an object.
 
-    The parser stops after the first complete value, so the text must also
-    start with ``{`` and end with ``}`` (JSON white space allowed around).
+    The parser stops after the first complete value.  So that more text after an
+    object is noticed, the text is parsed as the only element of an array.
     """
     looks_like_object = (text.rlike("^" + _JSON_WS + "\\{")
                          & text.rlike("\\}" + _JSON_WS + "$"))
-    return F.when(looks_like_object, F.try_parse_json(text))
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.variant_get(elements, "$[1]", "variant").isNull()
+    return F.when(looks_like_object & alone, F.variant_get(elements, "$[0]", "variant"))
 
 
 def json_kind(obj: Column, path: str) -> Column:
@@ -96,6 +98,20 @@ def unknown_field_names(obj: Column) -> Column:
     return F.filter(names, lambda k: ~k.isin(*KNOWN_FIELDS))
 
 
+def repaired_long(obj: Column, path: str) -> Column:
+    """The integer that a JSON string of digits spells, if it fits 64 bits; else null."""
+    text = F.when(json_kind(obj, path) == "STRING", F.variant_get(obj, path, "string"))
+    return F.regexp_extract(text, r"^\s*(-?[0-9]+)\s*$", 1).try_cast("bigint")
+
+
+def repaired_bool(obj: Column, path: str) -> Column:
+    """The flag that a JSON string (true or false in any case) or number (1 or 0) means; else null."""
+    text = F.when(json_kind(obj, path) == "STRING", F.lower(F.variant_get(obj, path, "string")))
+    word, number = F.regexp_extract(text, r"^\s*(true|false)\s*$", 1), json_double(obj, path)
+    return (F.when((word == "true") | (number == 1), F.lit(True))
+            .when((word == "false") | (number == 0), F.lit(False)))
+
+
 def event_json(timestamp: Column, power: Column, ground: Column,
                coordinates: Column) -> Column:
     """Compact JSON text of an event, fields in payload order, nulls kept."""

@@ -214,6 +214,22 @@ def settled_counts(classified: DataFrame, keys: tuple[str, ...] = ("from", "to")
                     "on_time_strikes", "late_strikes"))
 
 
+def delay_tradeoff(records: DataFrame, delays: tuple[int, ...], clock: DataFrame,
+                   lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """How many ground strikes are ``on_time``, ``late`` and ``dropped`` under each watermark delay.
+
+    The newest event time before a strike's tick, less the end of its window, is
+    the least delay that counts it on time.  It is found once and serves all delays.
+    """
+    newest = classify_counts(records, max_delay_ms=0, clock=clock)
+    least = F.coalesce(F.col("watermark") - F.col("to"), F.lit(-2 ** 63))
+    total = lambda holds: F.coalesce(F.sum(F.when(holds, F.col("n"))), F.lit(0))
+    classes = [F.struct(F.lit(delay).cast("bigint").alias("delay_ms"), total(least <= delay).alias("on_time"),
+                        total((least > delay) & (least <= delay + lateness_ms)).alias("late"),
+                        total(least > delay + lateness_ms).alias("dropped")) for delay in delays]
+    return newest.agg(F.array(*classes).alias("classes")).select(F.inline("classes"))
+
+
 def first_tick_past(marks: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:
     """For each row of ``thresholds`` (``from``, ``to``, ``limit``), the
     earliest tick whose watermark is strictly greater than ``limit``.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulgur.functions.geo import cell
+from fulgur.functions.payload import json_kind, parse_object
 from fulgur.functions.windows import utc_day
 
 TYPED_COLUMNS = ["id", "timestamp", "power", "struckTheGround", "longitude", "latitude"]
@@ -32,6 +33,19 @@ def typed_defaults(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def stored_event_defaults(events: DataFrame) -> DataFrame:
+    """The same defaults for rows of the ingest's event table, which keeps each
+    event's JSON.  It is looked at only where a coordinate is missing."""
+    lon, lat = F.col("longitude"), F.col("latitude")
+    placed = (lon.isNotNull() & lat.isNotNull()) | F.coalesce(
+        json_kind(parse_object(F.col("doc")), "$.coordinates").startswith("OBJECT"), F.lit(False))
+    return events.select(
+        "id", "timestamp", F.coalesce("power", F.lit(0).cast("bigint")).alias("power"),
+        F.coalesce("struckTheGround", F.lit(False)).alias("struckTheGround"),
+        F.when(placed, F.coalesce(lon, F.lit(0.0))).alias("longitude"),
+        F.when(placed, F.coalesce(lat, F.lit(0.0))).alias("latitude"))
+
+
 def since(df: DataFrame, t_ms: int) -> DataFrame:
     """Rows whose stored timestamp is strictly greater than ``t_ms``.  The
     comparison reaches the Parquet scan as a pushed filter."""

@@ -9,17 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulgur.functions.windows import millis, tick_ms, window_from, window_to
+from fulgur.functions.windows import TICK_MS, millis, tick_ms, window_from, window_to
 from fulgur.operators import ingest as I
 from fulgur.operators import lateness as L
 from fulgur.operators.records import parse_topic, strike_records
+from fulgur.operators.store_reads import stored_event_defaults
 from fulgur.operators.stored_counts import current_counts
 from fulgur.operators.topic_quality import first_arrivals
 from fulgur.plans.panes import recorded_clock
-from fulgur.plans.sql_common import CLASSES, PANES, TOPIC_RECORDS, TYPED_PAYLOAD
+from fulgur.plans.sql_common import CLASSES, PANES, TOPIC_RECORDS, TYPED_PAYLOAD, records_from
 from fulgur.session import apply_defaults, fresh_dir
-from fulgur.sources.store import read_table
-from fulgur.streaming.ingest import event_table, run_ingest
+from fulgur.sources.store import read_table, table_path
+from fulgur.streaming.ingest import event_table, read_events, run_ingest
+from fulgur.streaming.pipeline import close_panes, run_pipeline, start_pipeline, stored_panes, stored_tallies
+
+
+#: Declared, as there may be no count to take the columns from.
+COUNTS = "strikes long, `from` long, `to` long"
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,33 +47,78 @@ def ingest_events(spark: SparkSession, tables: str) -> DataFrame:
     return _stored_events(spark, event_table(f"{out}/ingest"))
 
 
-def ingest_with_counts(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
-    """Parse the topic once; store the events and append one count row per
-    pane (on-time and late) to the count table.  Returns the count rows.
+def ingest_with_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the whole ingest as one checkpointed stream and return the count table:
+    one row per pane, on-time and late."""
+    return stored_panes(spark, _ingested(spark, tables, "ingest_with_counts")).select("strikes", "from", "to")
 
-    One write, partitioned by kind, stores the event table and the
-    quarantine from a single parse.  The count branch then reads back only
-    four narrow columns of the stored events (plus the topic's two time
-    columns for the watermark), so nothing of the size of the topic is held
-    in memory.  Every write is idempotent per ``batch_id``.
-    """
-    out = fresh_dir(spark, "ingest_with_counts")
-    parsed = I.parsed_records(_topic(spark, tables))
-    I.write_batch(I.ingest_rows(parsed), f"{out}/ingest", batch_id, ("kind", "day"))
-    events = spark.read.parquet(event_table(f"{out}/ingest"))
-    panes = L.pane_history(L.classify_counts(stored_strikes(events), clock=recorded_clock(spark, tables)))
-    I.write_batch(panes.select("strikes", "from", "to"), f"{out}/counts", batch_id)
-    return spark.read.parquet(f"{out}/counts").select("strikes", "from", "to")
-
-
-def stored_strikes(events: DataFrame) -> DataFrame:
-    """What the windowed count needs from the stored event table: the ground
-    flag, record time, arrival tick and window of each event."""
+
+def _ingested(spark: SparkSession, tables: str, name: str, **options) -> str:
+    """A new folder with the tables of a whole ingest (see :mod:`fulgur.streaming.pipeline`)."""
+    apply_defaults(spark)
+    out = fresh_dir(spark, name)
+    run_pipeline(spark, table_path(tables, "strike_topic"), f"{out}/tables", f"{out}/checkpoint", **options)
+    return f"{out}/tables"
+
+
+def ingest_from_latest(spark: SparkSession, tables: str, begin: int = 1_751_932_800_000) -> DataFrame:
+    """Join the running topic at ``begin`` (ms): only what arrives from then on is
+    stored, counted and moves the watermark.  Returns each window's final counts."""
+    out = _ingested(spark, tables, "ingest_from_latest", starting=begin)
+    return L.settled_counts(L.classify_tallies(stored_tallies(spark, out)))
+
+
+def ingested_events_since(spark: SparkSession, tables: str, since: int | None = 1_752_148_800_000) -> DataFrame:
+    """Ingest the topic, then answer from the event table: events with a payload time
+    after ``since`` (ms), or without it all events, newest first."""
+    apply_defaults(spark)
+    out = fresh_dir(spark, "ingested_events_since")
+    run_ingest(spark, table_path(tables, "strike_topic"), f"{out}/ingest", f"{out}/checkpoint")
+    events = read_events(spark, f"{out}/ingest", since)
+    served = stored_event_defaults(events)
+    return served if since is not None else served.orderBy(F.desc_nulls_last("timestamp"), "id")
+
+
+def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the topic in two runs, the second from the first one's checkpoint, and
+    balance each partition's records against the tables written."""
+    topic = _topic(spark, tables)
+    out = fresh_dir(spark, "ingest_audit")
+    middle = topic.agg(F.percentile_approx(F.unix_millis("arrival"), 0.5)).first()[0] or 0
+    half = F.timestamp_millis(F.lit(middle - middle % TICK_MS))
+    for part in (F.col("arrival") < half, F.col("arrival") >= half):
+        topic.where(part).write.mode("append").parquet(f"{out}/topic")
+        start_pipeline(spark, f"{out}/topic", f"{out}/tables", f"{out}/checkpoint",
+                       trigger={"availableNow": True}).awaitTermination()
+    close_panes(spark, f"{out}/tables")
+    return audit(topic, f"{out}/tables")
+
+
+def audit(topic: DataFrame, stored: str) -> DataFrame:
+    """One row per topic partition: its ``records``, how many of them the tables in
+    ``stored`` hold as events (``stored``) or ``quarantined``, and the ``ground`` strikes among the
+    events that were ``counted`` or ``dropped``."""
+    spark, keys = topic.sparkSession, ["topic", "partition"]
+    records = topic.select(*keys, "offset").distinct().groupBy(*keys).agg(F.count("*").alias("records"))
+    kept = spark.read.schema("kind string, topic string, `partition` int, event_time timestamp, arrival timestamp, "
+                             "struckTheGround boolean").parquet(f"{stored}/ingest")
     t = millis(F.col("event_time"))
-    return events.select(
-        "id", F.coalesce(F.col("struckTheGround"), F.lit(False)).alias("ground"),
-        t.alias("t"), tick_ms(F.col("arrival")).alias("tick"),
+    strikes = kept.where("kind = 'event' and struckTheGround").select(
+        *keys, F.lit(True).alias("ground"), tick_ms(F.col("arrival")).alias("tick"),
         window_from(t).alias("from"), window_to(t).alias("to"))
+    timed = L.classify_counts(strikes, (*keys, "from", "to"), clock=stored_tallies(spark, stored))
+    ground = timed.groupBy(*keys).agg(F.sum("n").alias("ground"), L.strikes_of(L.DROPPED).alias("dropped"))
+    tables = kept.groupBy(*keys).agg(F.count_if(F.col("kind") == "event").alias("stored"),
+                                     F.count_if(F.col("kind") != "event").alias("quarantined"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (records.join(tables, keys, "full").join(ground, keys, "left")
+            .select(*keys, *map(zero, ("records", "stored", "quarantined", "ground")),
+                    (F.coalesce("ground", F.lit(0)) - F.coalesce("dropped", F.lit(0))).alias("counted"), zero("dropped")))
+
+
+def out_of_balance(audited: DataFrame) -> DataFrame:
+    """Partitions of an :func:`audit` with lost or doubled rows."""
+    return audited.where("records <> stored + quarantined or ground <> counted + dropped")
 
 
 def bounded_ingest(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
@@ -85,8 +136,7 @@ def bounded_ingest(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
         I.write_batch(counts.select("strikes", "from", "to"), f"{out}/counts", 0)
     finally:
         parsed.unpersist()
-    columns = "strikes long, `from` long, `to` long"  # declared, as there may be no count
-    return spark.read.schema(columns).parquet(f"{out}/counts").select("strikes", "from", "to")
+    return spark.read.schema(COUNTS).parquet(f"{out}/counts")
 
 
 def append_to_archive(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
@@ -126,7 +176,7 @@ def append_panes(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFra
     out = fresh_dir(spark, "append_panes")
     I.write_batch(_new_panes(spark, tables), f"{out}/appended", batch_id)
     old = read_table(spark, tables, "strike_panes").select("from", "to", "strikes")
-    return old.unionByName(spark.read.parquet(f"{out}/appended").select("from", "to", "strikes"))
+    return old.unionByName(spark.read.schema(COUNTS).parquet(f"{out}/appended"))
 
 
 def merge_current_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -170,6 +220,31 @@ INGEST_WITH_COUNTS_SQL = TOPIC_RECORDS + CLASSES + PANES + """
 SELECT strikes, "from", "to" FROM history
 """
 
+INGEST_FROM_LATEST_SQL = records_from(1_751_932_800_000) + CLASSES + """
+SELECT "from", "to", count(*) AS strikes, count(*) FILTER (timing = 'ON_TIME') AS on_time_strikes,
+       count(*) FILTER (timing = 'LATE') AS late_strikes
+FROM cls WHERE timing <> 'DROPPED' GROUP BY ALL
+"""
+
+INGESTED_EVENTS_SINCE_SQL = TOPIC_RECORDS + f"""
+, e AS (SELECT topic || ':' || "partition" || ':' || "offset" AS id, {TYPED_PAYLOAD},
+               json_type(obj, '$.coordinates') = 'OBJECT' AS placed
+        FROM r WHERE obj IS NOT NULL)
+SELECT id, "timestamp", coalesce(power, 0) AS power, coalesce(struckTheGround, false) AS struckTheGround,
+       CASE WHEN placed THEN coalesce(longitude, 0) END AS longitude,
+       CASE WHEN placed THEN coalesce(latitude, 0) END AS latitude
+FROM e WHERE "timestamp" > 1752148800000
+"""
+
+INGEST_AUDIT_SQL = TOPIC_RECORDS + CLASSES + """
+, late AS (SELECT topic, "partition", count(*) AS ground, count(*) FILTER (timing = 'DROPPED') AS dropped
+           FROM cls GROUP BY ALL)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (is_event) AS stored,
+       count(*) FILTER (NOT is_event) AS quarantined, coalesce(any_value(late.ground), 0) AS ground,
+       coalesce(any_value(late.ground - late.dropped), 0) AS counted, coalesce(any_value(late.dropped), 0) AS dropped
+FROM r LEFT JOIN late USING (topic, "partition") GROUP BY topic, "partition"
+"""
+
 BOUNDED_INGEST_SQL = """
 WITH RECURSIVE first_n AS (
   SELECT * FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM strike_topic)

@@ -39,6 +39,12 @@ r AS (
 )
 """
 
+
+def records_from(begin: int) -> str:
+    """TOPIC_RECORDS without the records that arrived before ``begin`` (ms)."""
+    return TOPIC_RECORDS.replace("FROM strike_topic", f"FROM strike_topic WHERE epoch_us(arrival) // 1000 >= {begin}")
+
+
 # Ground strikes with their watermark and timing (needs TOPIC_RECORDS or an
 # ``r`` relation with t, tick, ws and ground).
 CLASSES = """

@@ -13,14 +13,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for epoch-millisecond arithmetic and AQE
-# for runtime coalescing, skew splitting and join re-planning.
+# Settings every job relies on: UTC for epoch-millisecond arithmetic, AQE for
+# runtime coalescing, skew splitting and join re-planning, and JSON objects that
+# repeat a field name, of which the last value counts.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

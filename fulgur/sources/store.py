@@ -46,20 +46,3 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.ARCHIVE).parquet(path)
-
-
-def read_panes(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.PANES).parquet(path)
-
-
-def read_outgoing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.OUTGOING).parquet(path)
-
-
-def read_event_table(spark: SparkSession, path: str) -> DataFrame:
-    """The ingest's event table (partitioned by ``day``)."""
-    return spark.read.parquet(path)

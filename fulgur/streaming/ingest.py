@@ -11,7 +11,9 @@ committed batch ended.
 
 What is stored is known from ``<table>/_offsets``: the intervals of offsets that
 each batch brought.  A partition's offsets follow each other, so a batch adds a
-few intervals, however many records it has.
+few intervals, however many records it has.  ``<table>/_newest`` has the greatest payload
+time of each day's events by batch: events are stored by the day of their record
+time, and readers of recent ones skip the days that hold none.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fulgur.operators import ingest as I
 from fulgur.operators.records import RECORD_ID, parse_topic
-from fulgur.sources.topic import path_exists, read_topic, read_topic_stream
+from fulgur.sources.topic import any_path, path_exists, read_topic, read_topic_stream
 
 
 def event_table(path: str) -> str:
@@ -107,6 +109,34 @@ def ingest_batch(batch: DataFrame, batch_id: int, table_path: str,
     I.write_batch(rows, table_path, batch_id, ("kind", "day"))
     if may_repeat:
         I.write_batch(offset_intervals(batch).coalesce(1), f"{table_path}/_offsets", batch_id)
+    _store_newest(batch.sparkSession, table_path, batch_id)
+
+
+def _store_newest(spark: SparkSession, table_path: str, batch_id: int) -> None:
+    """The greatest payload time of each day that a batch has just stored events for."""
+    own = f"{table_path}/kind=event/day=*/batch_id={batch_id}"
+    if any_path(spark, own):
+        events = spark.read.schema("`timestamp` long, day date").option("basePath", table_path).parquet(own)
+        newest = events.groupBy("day").agg(F.max("timestamp").alias("newest"))
+        I.write_batch(newest.coalesce(1), f"{table_path}/_newest", batch_id)
+
+
+def read_events(spark: SparkSession, table_path: str, since: int | None = None) -> DataFrame:
+    """The event table; with ``since`` (ms) only events whose payload time is later,
+    from the days that hold such events."""
+    path = event_table(table_path)
+    if not any_path(spark, path):
+        return spark.createDataFrame([], EVENTS)
+    events = spark.read.schema(EVENTS).parquet(path)
+    if since is None:
+        return events
+    days = (spark.read.schema("day date, newest long").parquet(f"{table_path}/_newest")
+            .where(F.col("newest") > since).select("day").distinct().collect())
+    return events.where(F.col("day").isin([row.day for row in days]) & (F.col("timestamp") > since))
+
+
+EVENTS = ("id string, `timestamp` long, power long, struckTheGround boolean, longitude double, latitude double, "
+          "doc string, event_time timestamp, arrival timestamp, day date")
 
 
 def start_position(spark: SparkSession, source: str, starting: str | int, checkpoint: str) -> int | None:

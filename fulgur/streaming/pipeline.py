@@ -43,6 +43,11 @@ def stored_panes(spark: SparkSession, tables: str) -> DataFrame:
     return _declared(spark, f"{tables}/counts", PANES).drop("batch_id")
 
 
+def stored_tallies(spark: SparkSession, tables: str) -> DataFrame:
+    """All batches' tallies (see :func:`fulgur.operators.lateness.tallies`)."""
+    return _declared(spark, f"{tables}/tallies", TALLIES).drop("batch_id")
+
+
 def store_tallies(spark: SparkSession, tables: str, batch_id: int, size_ms: int = HOUR_MS) -> None:
     """Tally the records that a batch has just stored."""
     own = f"{tables}/ingest/kind=*/day=*/batch_id={batch_id}"
@@ -57,7 +62,7 @@ def store_tallies(spark: SparkSession, tables: str, batch_id: int, size_ms: int
 
 def append_fired_panes(spark: SparkSession, tables: str, batch_id: int) -> None:
     """Append the panes that have fired by the newest tick and are not stored yet."""
-    tallied = _declared(spark, f"{tables}/tallies", TALLIES)
+    tallied = stored_tallies(spark, tables)
     now = tallied.agg(F.max("tick")).first()[0]
     if now is None:
         return
@@ -68,7 +73,7 @@ def append_fired_panes(spark: SparkSession, tables: str, batch_id: int) -> None:
 
 def close_panes(spark: SparkSession, tables: str) -> None:
     """At the end of a log, append the panes that still wait for their time."""
-    panes = L.pane_history(L.classify_tallies(_declared(spark, f"{tables}/tallies", TALLIES)))
+    panes = L.pane_history(L.classify_tallies(stored_tallies(spark, tables)))
     _append(spark, panes, tables, CLOSING)
 
 

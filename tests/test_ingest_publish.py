@@ -2,13 +2,19 @@
 
 import pytest
 
-from fulgur.plans import ingest, publish
+from fulgur.plans import ingest, publish, recount
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = [
     (ingest.ingest_events, ingest.INGEST_EVENTS_SQL, ()),
     (ingest.ingest_with_counts, ingest.INGEST_WITH_COUNTS_SQL, ()),
+    (ingest.ingest_from_latest, ingest.INGEST_FROM_LATEST_SQL, ()),
+    (ingest.ingested_events_since, ingest.INGESTED_EVENTS_SINCE_SQL, ()),
+    (ingest.ingest_audit, ingest.INGEST_AUDIT_SQL, ()),
+    (recount.watermark_tradeoff, recount.WATERMARK_TRADEOFF_SQL, ()),
+    (recount.rebuild_counts, recount.REBUILD_COUNTS_SQL, ()),
+    (recount.repair_events, recount.REPAIR_EVENTS_SQL, ()),
     (ingest.bounded_ingest, ingest.BOUNDED_INGEST_SQL, ()),
     (ingest.append_to_archive, ingest.APPEND_TO_ARCHIVE_SQL, ("extra",)),
     (ingest.append_panes, ingest.APPEND_PANES_SQL, ()),
