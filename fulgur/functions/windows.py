@@ -37,6 +37,15 @@ def tick_ms(arrival: Column, tick: int = TICK_MS) -> Column:
     return a - F.pmod(a, F.lit(tick))
 
 
+#: Days since 1970 of the first and last date that all readers know (years 1 to 9999).
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
+
+def has_date(t_ms: Column) -> Column:
+    """Whether an epoch-millisecond time lies in the years 1 to 9999."""
+    return t_ms.between(FIRST_DAY * DAY_MS, (LAST_DAY + 1) * DAY_MS - 1)
+
+
 def utc_day(t_ms: Column) -> Column:
-    """UTC calendar day of an epoch-millisecond time."""
-    return F.date_from_unix_date(F.floor(t_ms / DAY_MS).cast("int"))
+    """UTC calendar day of an epoch-millisecond time; null if no date holds it."""
+    return F.when(has_date(t_ms), F.date_from_unix_date(F.floor(t_ms / DAY_MS).cast("int")))

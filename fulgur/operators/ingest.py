@@ -9,7 +9,7 @@ it wrote before, so it never adds a row twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulgur.functions.windows import utc_day
@@ -93,3 +93,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(path))
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """A count table written by :func:`write_batch`; its columns are declared, as it
+    may have no row to take them from."""
+    return (spark.read.schema("strikes long, `from` long, `to` long").parquet(path)
+            .select("strikes", "from", "to"))

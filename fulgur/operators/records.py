@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fulgur.functions import payload as P
 from fulgur.functions.keys import key_to_long
-from fulgur.functions.windows import HOUR_MS, TICK_MS, millis, tick_ms, window_from, window_to
+from fulgur.functions.windows import HOUR_MS, TICK_MS, has_date, millis, tick_ms, window_from, window_to
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -86,6 +86,18 @@ def parse_topic(topic: DataFrame, size_ms: int = HOUR_MS, tick: int = TICK_MS,
     return parsed.select(*cols)
 
 
+def by_payload_time(parsed: DataFrame, size_ms: int = HOUR_MS) -> DataFrame:
+    """Output of :func:`parse_topic` with the payload's time as event time.
+
+    For topics whose records carry the time they were appended.  Records without
+    a usable payload time keep the record's.
+    """
+    own = F.col("timestamp")
+    t = F.when(has_date(own), own).otherwise(F.col("t"))
+    return (parsed.withColumn("t", t).withColumn("event_time", F.timestamp_millis("t"))
+            .withColumn("from", window_from(F.col("t"), size_ms)).withColumn("to", window_to(F.col("t"), size_ms)))
+
+
 def strike_rows(parsed: DataFrame) -> DataFrame:
     """One row per record with the columns window counts need, from the
     output of :func:`parse_topic` (export copies removed here)."""

@@ -24,10 +24,6 @@ from fulgur.streaming.ingest import event_table, read_events, run_ingest
 from fulgur.streaming.pipeline import close_panes, run_pipeline, start_pipeline, stored_panes, stored_tallies
 
 
-#: Declared, as there may be no count to take the columns from.
-COUNTS = "strikes long, `from` long, `to` long"
-
-
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
     apply_defaults(spark)
     return read_table(spark, tables, "strike_topic")
@@ -136,7 +132,7 @@ def bounded_ingest(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
         I.write_batch(counts.select("strikes", "from", "to"), f"{out}/counts", 0)
     finally:
         parsed.unpersist()
-    return spark.read.schema(COUNTS).parquet(f"{out}/counts")
+    return I.read_counts(spark, f"{out}/counts")
 
 
 def append_to_archive(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
@@ -176,7 +172,7 @@ def append_panes(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFra
     out = fresh_dir(spark, "append_panes")
     I.write_batch(_new_panes(spark, tables), f"{out}/appended", batch_id)
     old = read_table(spark, tables, "strike_panes").select("from", "to", "strikes")
-    return old.unionByName(spark.read.schema(COUNTS).parquet(f"{out}/appended"))
+    return old.unionByName(I.read_counts(spark, f"{out}/appended"))
 
 
 def merge_current_counts(spark: SparkSession, tables: str) -> DataFrame:

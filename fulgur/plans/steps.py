@@ -90,7 +90,7 @@ def count_sink(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame
     history = L.pane_history(L.classify_counts(strike_records(topic), clock=recorded_clock(spark, tables)))
     out = fresh_dir(spark, "count_sink")
     I.write_batch(history.select("strikes", "from", "to"), f"{out}/counts", batch_id)
-    return spark.read.parquet(f"{out}/counts").select("strikes", "from", "to")
+    return I.read_counts(spark, f"{out}/counts")
 
 
 # Reference SQL (DuckDB) of the jobs above.

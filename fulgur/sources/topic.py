@@ -8,7 +8,7 @@ record is the processing time of its micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulgur import schemas
@@ -78,8 +78,7 @@ def topic_records_frame(df: DataFrame, topic: str, partitions: int = 1) -> DataF
     """Shape keyed records (``key``, ``value``, ``timestamp``) as topic rows.
 
     The partition follows the key, as a producer's default partitioner does.
-    Offsets are numbered per task, so they are unique but have gaps, as a real
-    log may have, and no shuffle is needed.
+    Offsets only tell the rows apart here; :func:`append_topic` numbers them anew.
     """
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))).cast("int")
@@ -90,21 +89,38 @@ def topic_records_frame(df: DataFrame, topic: str, partitions: int = 1) -> DataF
                     F.col("timestamp").alias("arrival")))
 
 
+def with_offsets(records: DataFrame, last: DataFrame) -> DataFrame:
+    """``records`` numbered without gaps in each topic partition, after its ``last`` offset.
+
+    Each task sorts its own rows by partition and numbers them; the counts of
+    the tasks before it, one row per task and partition, give where its numbers start.
+    The rows are checkpointed, so that a task done again cannot change the order.
+    """
+    rows = (records.drop("offset").withColumn("_task", F.spark_partition_id()).sortWithinPartitions("partition")
+            .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("_task", "partition").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+              .join(last, "partition", "left")
+              .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.coalesce("last", F.lit(-1)) + 1))
+    return (rows.join(starts.select("_task", "partition", "_first", "_start"), ["_task", "partition"])
+            .withColumn("offset", F.col("_start") + F.col("_row") - F.col("_first")).select(*TOPIC_COLUMNS))
+
+
 def append_topic(records: DataFrame, path: str | None = None, fmt: str = "parquet",
                  **options: str) -> None:
     """Append records to a topic.
 
-    Kafka takes ``key``, ``value`` and ``topic`` (the record time is set by
-    the producer); a folder keeps every topic column, ``timestamp`` included,
-    and continues after the greatest offset it holds.
+    Kafka takes ``key``, ``value`` and ``topic`` and sets the record time itself, so an
+    ingest of such a topic should go by the payload's time.  A folder keeps every
+    topic column, ``timestamp`` included, and each partition's offsets go on after the
+    greatest one it holds.
     """
     if fmt == "kafka":
         (records.select("key", "value", "topic").write.format("kafka")
          .options(**options).save())
         return
-    if path_exists(records.sparkSession, path):
-        held = records.sparkSession.read.schema(schemas.TOPIC).format(fmt).load(path)
-        last = held.agg(F.max("offset")).first()[0]
-        if last is not None:
-            records = records.withColumn("offset", F.col("offset") + F.lit(last + 1))
-    records.write.mode("append").format(fmt).options(**options).save(path)
+    spark = records.sparkSession
+    held = (spark.read.schema(schemas.TOPIC).format(fmt).load(path) if path_exists(spark, path)
+            else spark.createDataFrame([], schemas.TOPIC))
+    last = held.groupBy("partition").agg(F.max("offset").alias("last"))
+    with_offsets(records, last).write.mode("append").format(fmt).options(**options).save(path)

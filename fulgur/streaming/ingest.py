@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fulgur.operators import ingest as I
-from fulgur.operators.records import RECORD_ID, parse_topic
+from fulgur.operators.records import RECORD_ID, by_payload_time, parse_topic
 from fulgur.sources.topic import any_path, path_exists, read_topic, read_topic_stream
 
 
@@ -94,14 +94,15 @@ def _all_good(rows: DataFrame) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, table_path: str,
-                 may_repeat: bool = True, strict: bool = False) -> None:
+                 may_repeat: bool = True, strict: bool = False, payload_time: bool = False) -> None:
     """Store one micro-batch: events by UTC day and non-events, in one write.
 
     ``may_repeat`` says whether the source delivers copies of records.  With
     ``strict``, the first bad record fails the write before anything of the batch
-    is committed.
+    is committed.  ``payload_time`` takes the payload's time as event time.
     """
-    rows = I.ingest_rows(parse_topic(batch))
+    parsed = parse_topic(batch)
+    rows = I.ingest_rows(by_payload_time(parsed) if payload_time else parsed)
     if strict:
         rows = _all_good(rows)
     if may_repeat:
@@ -170,7 +171,8 @@ def topic_from(spark: SparkSession, source: str | None, checkpoint: str, fmt: st
 
 def start_ingest(spark: SparkSession, source: str | None, table_path: str, checkpoint: str,
                  fmt: str = "parquet", starting: str | int = "earliest", trigger: dict | None = None,
-                 strict: bool = False, after: Callable[[SparkSession, int], None] | None = None,
+                 strict: bool = False, payload_time: bool = False,
+                 after: Callable[[SparkSession, int], None] | None = None,
                  **options: str) -> StreamingQuery:
     """Start the ingest query; ``trigger`` defaults to a micro-batch a minute.
 
@@ -179,7 +181,8 @@ def start_ingest(spark: SparkSession, source: str | None, table_path: str, check
     """
     def store(batch: DataFrame, i: int) -> None:
         batch_id = stored_batch_id(checkpoint, i)
-        ingest_batch(batch, batch_id, table_path, may_repeat=fmt != "kafka", strict=strict)
+        ingest_batch(batch, batch_id, table_path, may_repeat=fmt != "kafka", strict=strict,
+                     payload_time=payload_time)
         if after:
             after(batch.sparkSession, batch_id)
 

@@ -23,6 +23,7 @@ CASES = [
     (publish.publish_events, publish.PUBLISH_EVENTS_SQL, ("value",)),
     (publish.export_counts_to_topic, publish.EXPORT_COUNTS_TO_TOPIC_SQL, ("value",)),
     (publish.replay_archive_to_topic, publish.REPLAY_ARCHIVE_TO_TOPIC_SQL, ("value",)),
+    (publish.count_published_events, publish.COUNT_PUBLISHED_EVENTS_SQL, ()),
     (publish.roundtrip_publish_ingest, publish.ROUNDTRIP_PUBLISH_INGEST_SQL, ()),
 ]
 
