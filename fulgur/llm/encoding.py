@@ -27,8 +27,8 @@ _RUNS = regex.compile(r"\p{L}+|\P{L}+")
 _JOINED = regex.compile(r"'|\p{M}|\s\s")
 # Capitals that Python and tokenizers turn into different small letters.
 _OWN_CASE_RULES = re.compile("[\u0130\u03a3]")
-# Letters that no Unicode normal form changes; a run of them is one word of the model.
-_LATIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+# Letters that no Unicode normal form or lower-casing takes apart; a run of them is one word of the model.
+_LATIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -87,13 +87,14 @@ class TextEncoder:
     """Encodes whole texts with a tokenizer file of the ``tokenizers`` library.
 
     ``encode(text)`` equals ``tokenizer.encode(text, add_special_tokens=False).ids``
-    as little-endian unsigned 32-bit integers; special tokens' strings in a
-    text are ordinary text.  A null text has no ids.
+    as little-endian unsigned 32-bit integers, with the id of a special token
+    where a text spells one.  A null text has no ids.
     """
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        # Texts that may spell a special token are encoded in one piece.
+        self._special = {token.content[:2] for token in tokenizer.get_added_tokens_decoder().values()}
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         self._tokenizer = tokenizer
         self._marks_spaces = ids("a a")[-1:] != ids("a")
@@ -103,7 +104,7 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if self._marks_spaces and _INSIDE_WHITE_SPACE.search(text):
+        if self._marks_spaces and _INSIDE_WHITE_SPACE.search(text) or any(start in text for start in self._special):
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *later = text.split(" ")
         return self._first[first] + b"".join(map(self._later.__getitem__, later))

@@ -82,7 +82,7 @@ def _runs(pieces: list[tuple[int, int, bytes]], size: int) -> tuple[np.ndarray,
 
     ``times`` is 2 where strings of a run can equal each other, as in periodic texts.
     """
-    inner = max(1, 2 * size // 5)
+    inner = max(1, size // 3)
     span = size - inner + 1
     doc_ids, offsets, texts = zip(*pieces)
     hashes = _hashes(b"".join(texts), inner)
@@ -208,6 +208,11 @@ def byte_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
                         if source == (doc_id, start):
                             key = xxhash.xxh64_intdigest(part) - (1 << 63) if run["common"] else run["least"]
                             rows.append((key, doc_id, start, step, part, None, None))
+                            continue
+                        _, last_id, last, strings, part, *last_source = rows[-1] if rows else (None,) * 7
+                        if part is None and last_id == doc_id and last + strings == start and last_source == [source[0], source[1] - strings]:
+                            # Copies go on where the last one ended: one row for both.
+                            rows[-1] = (doc_id, doc_id, last, strings + step, None, *last_source)
                         else:
                             rows.append((doc_id, doc_id, start, step, None, *source))
             yield _row_batch(rows, _FILED_SCHEMA)

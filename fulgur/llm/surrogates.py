@@ -18,7 +18,7 @@ import hashlib
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulgur.llm.tables import stored
@@ -28,12 +28,13 @@ _TITLE = r"(?:Mr|Mrs|Ms|Mx|Miss|Dr|Prof|Professor|Sir|Herr|Frau|Señora?|Monsieu
 # Small words inside names.
 _PARTICLE = "(?:van|von|de|der|den|del|della|di|da|do|dos|du|la|le|ten|ter|zu|zur|al|el|bin|ibn)"
 # A word with inner capitals, hyphens and apostrophes, but without a genitive's 's, or an initial.
-_NAME = (r"(?:(?:\p{Ll}{1,2}['’-])?\p{Lu}(?:[\p{L}\p{M}]|-(?=\p{L})|['’](?=\p{L})(?!s(?![\p{L}\p{M}])))+"
+_NAME = (r"(?:(?:\p{Ll}{1,2}['’-])?\p{Lu}(?:[\p{L}\p{M}]|-(?=\p{L})|['’](?=\p{L})(?!s(?![\p{L}\p{M}])))++"
          r"|\p{Lu}\.)")
-#: Kind -> pattern; where two kinds could match, the first one does.  Most begin with a look
+#: Kind -> pattern; where two kinds could match, the first one does.  Groups repeat possessively
+#: or a few times only: others go one call deeper with each repetition, and a long word ends the process.  Most begin with a look
 #: at the next character, which rules out nearly all places at little cost.
 PATTERNS = {
-    "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{M}}\p{{N}}-]+(?:\.[\p{{L}}\p{{M}}\p{{N}}-]+)+",
+    "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{M}}\p{{N}}-]+(?:\.[\p{{L}}\p{{M}}\p{{N}}-]+)++",
     "ip": r"(?=\d)(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "iban": r"(?=[A-Z]{2}\d)(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?=\d)(?<![\p{L}\p{N}])(?:\d{4}[ -]?){3}\d{4}(?![\p{L}\p{N}])",
@@ -42,7 +43,7 @@ PATTERNS = {
     "phone": r"(?=[+(\d])(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})",
     "foreign_phone": r"(?=\+)(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\p{N})",
     "secret": r"(?=[0-9a-fA-F]{32})(?<![\p{L}\p{N}])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])",
-    "person": rf"(?=[DFHMPS])(?<!\p{{L}})(?:{_TITLE} )+(?:{_PARTICLE} )*{_NAME}(?: (?:{_PARTICLE} )*{_NAME})*",
+    "person": rf"(?=[DFHMPS])(?<!\p{{L}})(?:{_TITLE} ){{1,9}}(?:{_PARTICLE} )*+{_NAME}(?: (?:{_PARTICLE} )*+{_NAME})*+",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # Start and end that a surrogate keeps: country code and top-level domain.
@@ -100,8 +101,9 @@ def _other_character(character: Column, draw: Column, alphabets: tuple[str, ...]
 
 
 def _replaced(core: Column, seed: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
-    letters = F.transform(F.split(core, ""), lambda c, i: _other_character(c, F.xxhash64(seed, i), alphabets))
-    return F.array_join(letters, "")
+    # As an array's only element, the seed is computed once and not for each letter.
+    letters = lambda own: F.transform(F.split(core, ""), lambda c, i: _other_character(c, F.xxhash64(own, i), alphabets))
+    return F.array_join(F.flatten(F.transform(F.array(seed), letters)), "")
 
 
 def _address(entity: Column, seed: Column) -> Column:
@@ -120,13 +122,13 @@ def _is_a(kind: str, entity: Column) -> Column:
     return entity.rlike(f"^(?:{PATTERNS[kind]})$")
 
 
-def surrogate(entity: Column, key: str, attempt: int) -> Column:
+def surrogate(entity: Column, key: Column, attempt: int) -> Column:
     """The entity's surrogate under a key; another one for each attempt.
 
     Late attempts give longer ones, so that some attempt gives one that is free.
     """
     more = max(0, attempt + 1 - SAME_LENGTH_ATTEMPTS)
-    seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), entity), 256)
+    seed = F.sha2(F.concat_ws("\n", key, F.lit(str(attempt)), entity), 256)
     start, core, end = (F.regexp_extract(entity, _KEPT, i) for i in (1, 2, 3))
     core = _lengthened(core, more)
     return (F.when(_is_a("ip", entity), _address(F.concat(entity, F.lit(".0" * more)), seed))
@@ -141,11 +143,12 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     that clash, the smallest entity keeps its surrogate and the others try
     again, until none is left.  Surrogates get longer when short ones run out.
     """
+    secrets = _secrets(entities.sparkSession, key)
     pending = entities.select("entity").distinct()
     known = pending.select(F.col("entity").alias("taken"))
     settled, attempt = [], 0
     while attempt == 0 or not pending.isEmpty():
-        tried = pending.withColumn("surrogate", surrogate(F.col("entity"), key, attempt))
+        tried = pending.crossJoin(secrets).select("entity", surrogate(F.col("entity"), F.col("secret"), attempt).alias("surrogate"))
         free = tried.join(known, F.col("surrogate") == F.col("taken"), "left_anti")
         own = stored(free.groupBy("surrogate").agg(F.min("entity").alias("entity"))
                      .select("entity", "surrogate"), "surrogates")
@@ -162,18 +165,29 @@ def _exchanged(words: Iterable[str], key: str) -> dict[str, str]:
     return dict(zip(order, order[1:] + order[:1]))
 
 
-def _common_part(part: Column, key: str) -> Column:
-    """What becomes of a part that many names share: titles and particles stay, initials and
-    known first names are exchanged among themselves.  Null for other parts."""
+_INITIALS = "".join(ALPHABETS[1:]).upper()
+
+
+def _secrets(spark: SparkSession, key: str) -> DataFrame:
+    """One row with the key and what follows from it: ``secret``, ``initials`` (those that replace
+    ``_INITIALS``) and ``first_names``.  Plans, which Spark writes to its logs, show only
+    the names of these columns."""
     initials, names = {}, {}
     for alphabet in ALPHABETS[1:]:
         initials |= _exchanged(alphabet.upper(), key)
     for group in FIRST_NAMES.values():
         names |= _exchanged(group, key)
-    initial = F.translate(part, "".join(initials), "".join(initials.values()))
+    row = key, "".join(initials[letter] for letter in _INITIALS), names
+    return F.broadcast(spark.createDataFrame([row], "secret string, initials string, first_names map<string,string>"))
+
+
+def _common_part(part: Column) -> Column:
+    """What becomes of a part that many names share: titles and particles stay, initials and
+    known first names are exchanged among themselves.  Null for other parts."""
+    initial = F.call_function("translate", part, F.lit(_INITIALS), F.col("initials"))
     return (F.when(part.rlike(f"^(?:{_TITLE}|{_PARTICLE})$"), part)
             .when(part.rlike(r"^\p{Lu}\.$") & (initial != part), initial)
-            .otherwise(F.try_element_at(F.create_map(*(F.lit(x) for pair in names.items() for x in pair)), part)))
+            .otherwise(F.try_element_at("first_names", part)))
 
 
 def _is_name(mention: Column) -> Column:
@@ -188,7 +202,7 @@ def _with_surnames(mentions: Column) -> Column:
         F.array_join(F.sort_array(F.array_distinct(parts), asc=False), "|"), r"\.", r"\\."), "['’]", "['’]")
     surnames = F.filter(F.transform(names, lambda parts: F.element_at(parts, -1)), lambda part: ~part.endswith("."))
     return F.when(F.size(surnames) > 0, F.concat(
-        F.lit(ANY + r"|(?<![\p{L}\p{M}\p{N}])(?:(?:"), any_of(F.flatten(names)), F.lit(") )*(?:"), any_of(surnames),
+        F.lit(ANY + r"|(?<![\p{L}\p{M}\p{N}])(?:(?:"), any_of(F.flatten(names)), F.lit(") ){0,9}(?:"), any_of(surnames),
         F.lit(r")(?![\p{L}\p{M}\p{N}])")))
 
 
@@ -229,7 +243,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
              .select("mentions", F.posexplode("mentions").alias("place", "mention"))
              .select("mentions", "place", F.posexplode(
                  F.when(_is_name(F.col("mention")), F.split("mention", " ")).otherwise(F.array("mention"))).alias("at", "part"))
-             .withColumn("new", F.when(is_name, _common_part(part, key))))
+             .crossJoin(_secrets(docs.sparkSession, key))
+             .select("mentions", "place", "at", "part", F.when(is_name, _common_part(part)).alias("new")))
     single = parts.where("new is null").drop("new").withColumn(
         "entity", F.when(is_mail, F.lower(part)).when(is_name, F.translate(part, "’", "'"))
         .when(is_address, part).otherwise(F.translate(part, _SEPARATORS, "")))

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -35,7 +36,8 @@ WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 DOCS = "doc_id long, text string, score string, mentions string"
 PASSAGE = " ".join(f"stone{i} river" for i in range(15))
 ODD_TEXTS = [None, "", " ", "one", "  two   spaces\n\n here ", "Ça va? l'été", "<|endoftext|>", "x " * 5000,
-             PASSAGE, "before " + PASSAGE + " after", PASSAGE, "the " * 60]
+             PASSAGE, "before " + PASSAGE + " after", PASSAGE, "the " * 60,
+             "İstanbul İ aİb <|ENDOFTEXT|> a<|endoftext|>b"]
 ODD_SPACES = [f"foo {space}bar{space} baz" for space in "\u00a0\u2002\u2003\u2009\u2028\u202f"]
 
 
@@ -46,15 +48,20 @@ def docs_of(spark, texts):
 
 @lru_cache
 def tokenizer_of(path):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def ids_of(path, text):
     return np.array([*tokenizer_of(path).encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
+def count_of_ordinary(text):
+    """Token count where special tokens' strings are ordinary text."""
+    tokenizer = Tokenizer.from_file(BYTES)
+    tokenizer.encode_special_tokens = True
+    return len(tokenizer.encode(text or "", add_special_tokens=False).ids)
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "tokens")
     texts = ODD_TEXTS + ODD_SPACES
@@ -128,7 +135,7 @@ def test_edited_trees_count_like_a_new_encoding():
 
 def test_counts_of_odd_texts(spark):
     rows = edited_token_counts(docs_of(spark, ODD_TEXTS), BYTES).collect()
-    assert [row.n_tokens for row in sorted(rows)] == [len(ids_of(BYTES, text)) - 1 for text in ODD_TEXTS]
+    assert [row.n_tokens for row in sorted(rows)] == list(map(count_of_ordinary, ODD_TEXTS))
 
 
 def test_packing_keeps_every_token_once(spark):
@@ -215,6 +222,25 @@ def test_names_and_numbers_keep_their_surrogates(spark):
     assert digits[0][0] == "1" and digits[0] != "12125550100" and digits[2] != "4000123412341234"
 
 
+def test_long_words_names_and_domains(spark):
+    texts = ["Mr. " + "Ab" * 10_000, "me@" + "a." * 4000 + "org", "Mr. " + "John " * 5000 + "Smith",
+             "Mr. Smith " + "and Smith Smith " * 500]
+    rows = {row.doc_id: row for row in replace_personal_data(docs_of(spark, texts), "key").collect()}
+    assert all(rows[i].n_replaced and rows[i].text != text for i, text in enumerate(texts))
+    assert "Smith" not in "".join(row.text for row in rows.values())
+
+
+def test_plans_do_not_show_the_key(spark, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (
+        plans.append(self._df._jdf.queryExecution().toString()), write(self, path))[1])
+    found = replace_personal_data(docs_of(spark, ["Mr. Anna B. Berg, ann@post.example.org, 10.1.2.3"]), "own secret")
+    assert found.first().n_replaced == 3
+    plans.append(found._jdf.queryExecution().toString())
+    assert len(plans) > 2 and not any("own secret" in plan for plan in plans)
+
+
 def test_surrogates_are_keyed_without_a_setting(monkeypatch):
     monkeypatch.delenv(jobs.SURROGATE_KEY_VARIABLE, raising=False)
     assert len(jobs.surrogate_key()) == 64 and jobs.surrogate_key() == jobs.surrogate_key()
