@@ -34,8 +34,10 @@ def parse_object(text: Column) -> Column:
     looks_like_object = (text.rlike("^" + _JSON_WS + "\\{")
                          & text.rlike("\\}" + _JSON_WS + "$"))
     elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.variant_get(elements, "$[1]", "variant").isNull()
-    return F.when(looks_like_object & alone, F.variant_get(elements, "$[0]", "variant"))
+    # The lambda reads the parsed array twice without parsing it twice.
+    only = F.transform(F.array(elements), lambda array: F.when(
+        F.variant_get(array, "$[1]", "variant").isNull(), F.variant_get(array, "$[0]", "variant")))
+    return F.when(looks_like_object, F.get(only, F.lit(0)))
 
 
 def json_kind(obj: Column, path: str) -> Column:
