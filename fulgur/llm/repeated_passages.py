@@ -2,21 +2,26 @@
 
 Every word starts a suffix of its document.  In a suffix tree of all of them,
 the inner nodes at a depth of ``window`` words are the word sequences of that
-length that repeat, and the suffixes below a node say where; neighbouring ones
-make up the maximal repeats.  The tree is never built whole.  First, suffixes
-whose beginnings hold no word group seen twice are pruned, as no inner node can
-be above them.  The others are split by their prefix into groups that fit in
-memory, and a group's sorted suffixes give the nodes of its subtree.
-
-Within a task, a prefix that many texts share is sent on once; where else it
-occurs there is known to be a repeat already, so no group grows with the number
-of its copies.
+length that repeat, and the leaves below a node say where; neighbouring places
+make up the maximal repeats.  The tree is never built whole:
+
+1. Suffixes whose beginnings hold no word group seen twice are pruned, as no inner
+   node can be above them.
+2. The others are put in the order of the tree's leaves and split where a group
+   would outgrow ``GROUP_BYTES``: between short prefixes where few suffixes share them,
+   between longer ones where many do, never below a node of ``window`` words.
+3. A scan over a group's leaves gives the nodes of its subtree.
+
+A suffix is known by 128 bits: hashes of its first words, of some more and of all
+``window`` words, so that their order is that of the tree.  Of the suffixes below one node,
+a task sends on only the first; the others are known to be repeats already, so
+no group grows with the number of copies in a task.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +31,15 @@ from pyspark.sql import functions as F
 
 from fulgur.llm.tables import stored
 
-#: Words of the groups by which suffixes are pruned.
-GROUP = 8
-_ENTRIES = "part int, prefix binary, doc binary, place binary, known binary"
-_TYPES = {"prefix": "<u8", "doc": "<i8", "place": "<i4", "known": "?"}
+#: Words of the groups by which suffixes are pruned; shorter ones are often shared by chance.
+GROUP = 14
+#: Text whose suffixes make up one group, about.
+GROUP_BYTES = 16 << 20
+_ENTRIES = "part int, value binary, doc binary, known binary"
+_TYPES = {"value": "<u8", "doc": "<i8", "known": "?"}
 _SCHEMA = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in _TYPES)])
+_SUFFIXES = "path long, rest long, doc_id long, start int, repeats int"
+_PASSAGES = "doc_id long, start int, length int"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,163 +48,197 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def _sequences(text_words: list[bytes], size: int) -> np.ndarray:
+def _word_hashes(text_words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, text_words), np.uint64, len(text_words))
+
+
+def _sequences(single: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each word on, as far as there are so many."""
-    single = np.fromiter(map(xxhash.xxh64_intdigest, text_words), np.uint64)
     count = max(0, len(single) - size + 1)
     out = np.zeros(count, np.uint64)
     for i in range(size):
         out = (out ^ (out >> np.uint64(31))) * _FACTOR + single[i:i + count]
-    return out
+    return out ^ (out >> np.uint64(32))
 
 
-def _least_groups(text_words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+def _least_groups(single: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window the least hash of its word groups, and all groups' hashes.
 
     Equal windows have equal least groups, wherever they stand.
     """
-    groups = _sequences(text_words, min(GROUP, window))
+    groups = _sequences(single, min(GROUP, window))
     span = window - min(GROUP, window) + 1
     if len(groups) < span:
         return groups[:0], groups
     return np.lib.stride_tricks.sliding_window_view(groups, span).min(axis=1), groups
 
 
-def _parted(entries: list[tuple[np.ndarray, ...]], parts: int) -> Iterator[pa.RecordBatch]:
-    """One row per part with this batch's (prefix, doc, place, known) entries.
+def _leaves(single: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each suffix's place in the order of the tree's leaves, as two numbers.
 
-    The first entry of a prefix goes to the prefix's part and says if there are
-    more; those are known repeats and are dealt out by document.
+    The first holds 16 bits for a quarter of the window's words, 16 for half of them and
+    32 for all; the second has 64 more for all.
     """
-    if not any(len(entry[0]) for entry in entries):
-        return
-    prefix, doc, place, known = (np.concatenate(c) for c in zip(*entries))
-    order = np.lexsort((place, doc, prefix))
-    prefix, doc, place, known = prefix[order], doc[order], place[order], known[order]
-    first = np.append(True, prefix[1:] != prefix[:-1])[:len(prefix)]
-    known[:-1] |= first[:-1] & ~first[1:]
-    part = (prefix >> np.uint64(33)) % np.uint64(parts)
-    part = np.where(first, part, doc.astype(np.uint64) % np.uint64(parts)).astype(np.int32)
-    # Later entries of a prefix are marked by a place below zero.
-    place = np.where(first, place, -1 - place)
-    order = np.argsort(part, kind="stable")
-    cuts = np.append(np.flatnonzero(np.append(True, np.diff(part[order]) > 0)), len(part))
-    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        own = order[a:b]
-        yield pa.RecordBatch.from_pylist([{"part": int(part[own[0]])} | {
-            name: column[own].astype(_TYPES[name]).tobytes()
-            for name, column in (("prefix", prefix), ("doc", doc), ("place", place), ("known", known))}], _SCHEMA)
-
-
-def _joined(entries: DataFrame, parts: int,
-            repeats: Callable[..., tuple[np.ndarray, np.ndarray]], kind: str) -> DataFrame:
-    """Applies ``repeats`` to each part; (doc, value) pairs come back as an array per document."""
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: dict[int, list[dict]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                rows.setdefault(row["part"], []).append(row)
-        for own in rows.values():
-            columns = [np.frombuffer(b"".join(row[name] for row in own), _TYPES[name]) for name in _TYPES]
-            doc, value = repeats(*columns)
-            order = np.argsort(doc, kind="stable")
-            doc, value = doc[order], value[order].astype(kind)
-            cuts = np.append(np.flatnonzero(np.append(True, np.diff(doc) != 0)[:len(doc)]), len(doc)).tolist()
-            if len(doc):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[cuts[:-1]]), pa.array([value[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])],
-                    ["doc_id", "found"])
-
-    return (entries.repartition(parts, "part").mapInArrow(find, "doc_id long, found binary")
-            .groupBy("doc_id").agg(F.collect_list("found").alias("found")))
-
-
-def _seen_twice(prefix, doc, place, known) -> tuple[np.ndarray, np.ndarray]:
-    """All entries whose word group occurs more than once."""
-    sent = place >= 0
-    values, inverse, counts = np.unique(prefix[sent], return_inverse=True, return_counts=True)
-    several = (counts > 1) | (np.bincount(inverse, known[sent], len(values)) > 0)
-    kept = ~sent
-    kept[sent] = several[inverse]
-    return doc[kept], prefix[kept]
-
-
-def _not_first(prefix, doc, place, known) -> tuple[np.ndarray, np.ndarray]:
-    """Of the suffixes below each inner node, all but the first in the corpus."""
-    order = np.lexsort((np.where(place < 0, -1 - place, place), doc, prefix))
-    order = order[place[order] >= 0]
-    later = order[1:][prefix[order[1:]] == prefix[order[:-1]]]
-    kept = np.append(later, np.flatnonzero(place < 0))
-    return doc[kept], np.where(place[kept] < 0, -1 - place[kept], place[kept])
-
-
-def _digest(kept: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(kept)).hexdigest()
+    whole = _sequences(single, window)
+    count = len(whole)
+    quarter, half = (_sequences(single, max(1, window // part))[:count] >> np.uint64(48) for part in (4, 2))
+    path = quarter << np.uint64(48) | half << np.uint64(32) | whole >> np.uint64(32)
+    return path.view(np.int64), _sequences((single ^ (single >> np.uint64(29))) * _FACTOR, window).view(np.int64)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
-    """Drops every word in a run of ``window`` words that also starts earlier:
+def _parted(value: np.ndarray, doc: np.ndarray, known: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """One row per part with the entries whose value belongs there."""
+    part = ((value >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(own):
+            yield pa.RecordBatch.from_pylist([{"part": int(part[own[0]])} | {
+                name: column[own].astype(_TYPES[name]).tobytes()
+                for name, column in (("value", value), ("doc", doc), ("known", known))}], _SCHEMA)
+
+
+def _seen_twice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per part and document, the word groups that occur more than once."""
+    rows: dict[int, list[dict]] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            rows.setdefault(row["part"], []).append(row)
+    for own in rows.values():
+        value, doc, known = (np.frombuffer(b"".join(row[name] for row in own), kind) for name, kind in _TYPES.items())
+        _, inverse, counts = np.unique(value, return_inverse=True, return_counts=True)
+        several = (counts > 1) | (np.bincount(inverse, known) > 0)
+        kept = np.flatnonzero(several[inverse])
+        kept = kept[np.argsort(doc[kept], kind="stable")]
+        cuts = [c for c in np.split(kept, np.flatnonzero(np.diff(doc[kept])) + 1) if len(c)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([int(doc[c[0]]) for c in cuts], pa.int64()), pa.array([value[c].tobytes() for c in cuts], pa.binary())],
+            ["doc_id", "found"])
+
+
+def _runs(doc: np.ndarray, start: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joins runs of suffixes, ordered by document and start, that go on where the last one ended."""
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + repeats[:-1]))[:len(doc)])
+    return doc[first], start[first], np.add.reduceat(repeats, first) if len(first) else repeats
+
+
+def _suffix_batch(*columns: np.ndarray) -> pa.RecordBatch:
+    names = ("path", "rest", "doc_id", "start", "repeats")
+    kinds = (np.int64, np.int64, np.int64, np.int32, np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(kind, copy=False)) for c, kind in zip(columns, kinds)], names)
+
+
+def _below_one_node(path: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """For leaves in order: whether each shares the node of all words with the one before."""
+    return np.append(False, (path[1:] == path[:-1]) & (rest[1:] == rest[:-1]))[:len(path)]
+
+
+def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leaves below each inner node except its first, and the repeats known before."""
+    last = None
+    for batch in batches:
+        path, rest, doc, start, repeats = (column.to_numpy() for column in batch.columns)
+        leaf = repeats == 0
+        again = np.zeros(len(leaf), bool)
+        path, rest = path[leaf], rest[leaf]
+        below = _below_one_node(path, rest)
+        if len(path):
+            below[0] = last == (path[0], rest[0])
+            last = path[-1], rest[-1]
+        again[leaf] = below
+        kept = again | ~leaf
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[kept]), pa.array(start[kept]), pa.array(np.maximum(repeats[kept], 1))], ["doc_id", "start", "repeats"])
+
+
+def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+    """Passages of ``window`` words or more whose runs of ``window`` words all start earlier too:
     in a document with a smaller ``doc_id``, or before in the same one.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept
-    words joined by spaces) and ``text``: these words where some were removed,
-    else null.  Runs are compared in the input, not in what is left.  ``docs``
-    needs one ``text`` for each ``doc_id``; rows without a doc_id are left out.  A
-    document delivered several times is searched once, and each of its rows gets
-    the same result.  A null text has no words.
+    Returns ``doc_id``, ``start`` and ``length``, in words; a long passage may come as several
+    that overlap.  ``docs`` has a long ``doc_id`` and a ``text``; rows of one doc_id count once.
     """
     spark = docs.sparkSession
-    docs = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = []
+            entries = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                least, all_groups = _least_groups(words(text.as_py()), window)
+                least, all_groups = _least_groups(_word_hashes(words(text.as_py())), window)
                 least = np.unique(least)
                 values, counts = np.unique(all_groups, return_counts=True)
-                again = counts[np.searchsorted(values, least)] > 1
-                entries.append((least, np.full(len(least), doc_id), np.zeros(len(least), np.int64), again))
-            yield from _parted(entries, parts)
+                entries.append((least, np.full(len(least), doc_id), counts[np.searchsorted(values, least)] > 1))
+            yield from _parted(*map(np.concatenate, zip(*entries)), parts)
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = []
             for doc_id, text, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "found"))):
-                own = words(text)
-                least, _ = _least_groups(own, window)
+                single = _word_hashes(words(text))
+                least, _ = _least_groups(single, window)
                 at = np.flatnonzero(np.isin(least, np.frombuffer(b"".join(found), "<u8")))
-                entries.append((_sequences(own, window)[at], np.full(len(at), doc_id), at, np.zeros(len(at), bool)))
-            yield from _parted(entries, parts)
+                entries.append((*(column[at] for column in _leaves(single, window)), np.full(len(at), doc_id), at))
+            if not entries:
+                continue
+            path, rest, doc, start = map(np.concatenate, zip(*entries))
+            order = np.lexsort((start, doc, rest, path))
+            again = _below_one_node(path[order], rest[order])
+            first, later = order[~again], order[again]
+            yield _suffix_batch(path[first], rest[first], doc[first], start[first], np.zeros(len(first)))
+            later = later[np.lexsort((start[later], doc[later]))]
+            doc, start, repeats = _runs(doc[later], start[later], np.ones(len(later), np.int64))
+            # Known repeats need no group: their path only deals them out evenly.
+            yield _suffix_batch((doc.astype(np.uint64) * _FACTOR).view(np.int64), start, doc, start, repeats)
+
+    def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, start, repeats = _runs(*(column.to_numpy() for column in batch.columns))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc), pa.array(start), pa.array((repeats + window - 1).astype(np.int32))], ["doc_id", "start", "length"])
+
+    shared = (docs.mapInArrow(groups, _ENTRIES).repartition(parts, "part")
+              .mapInArrow(_seen_twice, "doc_id long, found binary")
+              .groupBy("doc_id").agg(F.collect_list("found").alias("found")))
+    suspects = stored(docs.join(shared, "doc_id").dropDuplicates(["doc_id"]), "shared-word-groups")
+    size = suspects.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return (suspects.mapInArrow(suffixes, _SUFFIXES)
+            .repartitionByRange(1 + size // GROUP_BYTES, "path", "rest")
+            .sortWithinPartitions("path", "rest", "doc_id", "start")
+            .mapInArrow(_subtrees, "doc_id long, start int, repeats int")
+            .repartition("doc_id").sortWithinPartitions("doc_id", "start")
+            .mapInArrow(passages, _PASSAGES))
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+    """Drops every word in a run of ``window`` words that also starts earlier:
+    in a document with a smaller ``doc_id``, or before in the same one.
+
+    Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept
+    words joined by spaces) and ``text``: these words where some were removed,
+    else null.  Runs are compared in the input, not in what is left.  ``docs``
+    needs one ``text`` for each ``doc_id``; rows without a doc_id are left out.  A
+    document delivered several times is searched once, and each of its rows gets
+    the same result.  A null text has no words.
+    """
+    docs = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "found"))):
-                own = words(text)
-                change = np.zeros(len(own) + 1, np.int64)
-                starts = np.frombuffer(b"".join(found), "<i4")
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + window, -1)
-                left = [word for word, covered in zip(own, np.cumsum(change).tolist()) if not covered]
-                rows.append((doc_id, len(own) - len(left), _digest(left), b" ".join(left).decode("utf-8", "replace")))
+            for doc_id, text, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "passages"))):
+                own, left, end = words(text), [], 0
+                for start, length in sorted((p["start"], p["length"]) for p in found or ()):
+                    left += own[end:start]
+                    end = max(end, start + length)
+                left += own[end:]
+                removed = len(own) - len(left)
+                digest = hashlib.sha256(b" ".join(left)).hexdigest()
+                rows.append((doc_id, len(own), removed, digest, b" ".join(left).decode("utf-8", "replace") if removed else None))
             if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))),
-                                                 ["doc_id", "n_removed", "cut_sha256", "text"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [words(text.as_py()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(list(map(len, own)), pa.int64()), pa.array(list(map(_digest, own)), pa.string())],
-                ["doc_id", "n_words", "sha256"])
-
-    shared = _joined(docs.mapInArrow(groups, _ENTRIES), parts, _seen_twice, "<u8")
-    suspects = stored(docs.join(shared, "doc_id").dropDuplicates(["doc_id"]), "shared-word-groups")
-    repeats = _joined(suspects.mapInArrow(suffixes, _ENTRIES), parts, _not_first, "<i4")
-    changed = (suspects.drop("found").join(repeats, "doc_id")
-               .mapInArrow(cut, "doc_id long, n_removed long, cut_sha256 string, text string"))
-    return (docs.mapInArrow(whole, "doc_id long, n_words long, sha256 string").join(changed, "doc_id", "left")
-            .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-                    F.coalesce("cut_sha256", "sha256").alias("kept_sha256"), "text"))
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
+                        ("kept_sha256", pa.string()), ("text", pa.string())])
+    found = repeated_passages(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("passages"))
+    return (docs.join(found, "doc_id", "left")
+            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"))
