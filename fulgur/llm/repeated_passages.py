@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,10 @@ from fulgur.llm.tables import stored
 GROUP = 14
 #: Text whose suffixes make up one group, about.
 GROUP_BYTES = 16 << 20
-_ENTRIES = "part int, value binary, doc binary, known binary"
-_TYPES = {"value": "<u8", "doc": "<i8", "known": "?"}
-_SCHEMA = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in _TYPES)])
+#: Words hashed at once.
+PIECE = 1 << 19
+_ENTRIES = "part int, value binary, doc binary"
+_SCHEMA = pa.schema([("part", pa.int32()), ("value", pa.binary()), ("doc", pa.binary())])
 _SUFFIXES = "path long, rest long, doc_id long, start int, repeats int"
 _PASSAGES = "doc_id long, start int, length int"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -48,29 +50,65 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def _word_hashes(text_words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, text_words), np.uint64, len(text_words))
+class _Piece(NamedTuple):
+    """The words of some documents, hashed one by one, and all windows in them."""
+
+    single: np.ndarray
+    #: Per window its first word's place in ``single``, its document and its start there.
+    at: np.ndarray
+    doc: np.ndarray
+    start: np.ndarray
+
+
+def _pieces(batch: pa.RecordBatch, window: int) -> Iterator[_Piece]:
+    """The batch's documents in pieces of ``PIECE`` words, a longer document on its own."""
+    some: list[tuple[int, np.ndarray]] = []
+    total = 0
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        own = words(text.as_py())
+        if len(own) < window:
+            continue
+        some.append((doc_id, np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own))))
+        total += len(own)
+        if total >= PIECE:
+            yield _piece(some, window)
+            some, total = [], 0
+    if some:
+        yield _piece(some, window)
+
+
+def _piece(some: list[tuple[int, np.ndarray]], window: int) -> _Piece:
+    lengths = np.array([len(single) for _, single in some])
+    windows = lengths - window + 1
+    start = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+    return _Piece(np.concatenate([single for _, single in some]), start + np.repeat(np.cumsum(lengths) - lengths, windows),
+                  np.repeat(np.array([doc_id for doc_id, _ in some]), windows), start)
 
 
 def _sequences(single: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each word on, as far as there are so many."""
-    count = max(0, len(single) - size + 1)
-    out = np.zeros(count, np.uint64)
-    for i in range(size):
-        out = (out ^ (out >> np.uint64(31))) * _FACTOR + single[i:i + count]
-    return out ^ (out >> np.uint64(32))
+    if size == 1:
+        return single
+    half = size // 2
+    left = _sequences(single, half)
+    right = left if size == 2 * half else _sequences(single, size - half)
+    left = left[:max(0, len(single) - size + 1)]
+    return (left ^ (left >> np.uint64(31))) * _FACTOR + right[half:]
 
 
-def _least_groups(single: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window the least hash of its word groups, and all groups' hashes.
+def _least_groups(piece: _Piece, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window the least hash of its word groups, and that group's place.
 
-    Equal windows have equal least groups, wherever they stand.
+    Equal windows have equal least groups, at the same distance from their start.
     """
-    groups = _sequences(single, min(GROUP, window))
-    span = window - min(GROUP, window) + 1
-    if len(groups) < span:
-        return groups[:0], groups
-    return np.lib.stride_tricks.sliding_window_view(groups, span).min(axis=1), groups
+    groups = _sequences(piece.single, min(GROUP, window))
+    place = piece.at
+    least = groups[place]
+    for i in range(1, window - min(GROUP, window) + 1):
+        other = groups[piece.at + i]
+        place = np.where(other < least, piece.at + i, place)
+        least = np.minimum(other, least)
+    return least, place
 
 
 def _leaves(single: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,37 +120,32 @@ def _leaves(single: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     whole = _sequences(single, window)
     count = len(whole)
     quarter, half = (_sequences(single, max(1, window // part))[:count] >> np.uint64(48) for part in (4, 2))
+    whole = whole ^ (whole >> np.uint64(32))
     path = quarter << np.uint64(48) | half << np.uint64(32) | whole >> np.uint64(32)
     return path.view(np.int64), _sequences((single ^ (single >> np.uint64(29))) * _FACTOR, window).view(np.int64)
 
 
-def _parted(value: np.ndarray, doc: np.ndarray, known: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+def _parted(value: np.ndarray, doc: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """One row per part with the entries whose value belongs there."""
     part = ((value >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
         if len(own):
-            yield pa.RecordBatch.from_pylist([{"part": int(part[own[0]])} | {
-                name: column[own].astype(_TYPES[name]).tobytes()
-                for name, column in (("value", value), ("doc", doc), ("known", known))}], _SCHEMA)
+            yield pa.RecordBatch.from_pylist(
+                [{"part": int(part[own[0]]), "value": value[own].tobytes(), "doc": doc[own].tobytes()}], _SCHEMA)
 
 
 def _seen_twice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per part and document, the word groups that occur more than once."""
+    """The entries whose word group has more than one place."""
     rows: dict[int, list[dict]] = {}
     for batch in batches:
         for row in batch.to_pylist():
             rows.setdefault(row["part"], []).append(row)
     for own in rows.values():
-        value, doc, known = (np.frombuffer(b"".join(row[name] for row in own), kind) for name, kind in _TYPES.items())
+        value, doc = (np.frombuffer(b"".join(row[name] for row in own), np.int64) for name in ("value", "doc"))
         _, inverse, counts = np.unique(value, return_inverse=True, return_counts=True)
-        several = (counts > 1) | (np.bincount(inverse, known) > 0)
-        kept = np.flatnonzero(several[inverse])
-        kept = kept[np.argsort(doc[kept], kind="stable")]
-        cuts = [c for c in np.split(kept, np.flatnonzero(np.diff(doc[kept])) + 1) if len(c)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([int(doc[c[0]]) for c in cuts], pa.int64()), pa.array([value[c].tobytes() for c in cuts], pa.binary())],
-            ["doc_id", "found"])
+        several = counts[inverse] > 1
+        yield pa.RecordBatch.from_arrays([pa.array(doc[several]), pa.array(value[several])], ["doc_id", "value"])
 
 
 def _runs(doc: np.ndarray, start: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,22 +195,22 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                least, all_groups = _least_groups(_word_hashes(words(text.as_py())), window)
-                least = np.unique(least)
-                values, counts = np.unique(all_groups, return_counts=True)
-                entries.append((least, np.full(len(least), doc_id), counts[np.searchsorted(values, least)] > 1))
+            entries = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+            for piece in _pieces(batch, window):
+                least, place = _least_groups(piece, window)
+                # Neighbouring windows mostly share their least group.
+                new = np.append(True, place[1:] != place[:-1])
+                entries.append((least[new], piece.doc[new]))
             yield from _parted(*map(np.concatenate, zip(*entries)), parts)
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            shared = np.unique(batch["shared"].flatten().to_numpy()).view(np.uint64)
             entries = []
-            for doc_id, text, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "found"))):
-                single = _word_hashes(words(text))
-                least, _ = _least_groups(single, window)
-                at = np.flatnonzero(np.isin(least, np.frombuffer(b"".join(found), "<u8")))
-                entries.append((*(column[at] for column in _leaves(single, window)), np.full(len(at), doc_id), at))
+            for piece in _pieces(batch, window):
+                kept = np.isin(_least_groups(piece, window)[0], shared)
+                at = piece.at[kept]
+                entries.append((*(column[at] for column in _leaves(piece.single, window)), piece.doc[kept], piece.start[kept]))
             if not entries:
                 continue
             path, rest, doc, start = map(np.concatenate, zip(*entries))
@@ -197,8 +230,8 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 [pa.array(doc), pa.array(start), pa.array((repeats + window - 1).astype(np.int32))], ["doc_id", "start", "length"])
 
     shared = (docs.mapInArrow(groups, _ENTRIES).repartition(parts, "part")
-              .mapInArrow(_seen_twice, "doc_id long, found binary")
-              .groupBy("doc_id").agg(F.collect_list("found").alias("found")))
+              .mapInArrow(_seen_twice, "doc_id long, value long")
+              .groupBy("doc_id").agg(F.collect_list("value").alias("shared")))
     suspects = stored(docs.join(shared, "doc_id").dropDuplicates(["doc_id"]), "shared-word-groups")
     size = suspects.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return (suspects.mapInArrow(suffixes, _SUFFIXES)
