@@ -25,6 +25,8 @@ _INSIDE_WHITE_SPACE = re.compile(r"\s (?:\s|\Z)")
 # contraction, an accent or white space, that before the chunk included, could join them.
 _RUNS = regex.compile(r"\p{L}+|\P{L}+")
 _JOINED = regex.compile(r"'|\p{M}|\s\s")
+_ASCII_RUNS = re.compile(r"[A-Za-z]+|[^A-Za-z]+")
+_ASCII_JOINED = re.compile(r"'|\s\s")
 # Capitals that Python and tokenizers turn into different small letters.
 _OWN_CASE_RULES = re.compile("[\u0130\u03a3]")
 # Letters that no Unicode normal form or lower-casing takes apart; a run of them is one word of the model.
@@ -67,9 +69,14 @@ class _Chunks(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
-        is_word = chunk.isalpha() and (chunk.isascii() or _LATIN_WORD.fullmatch(chunk) is not None)
-        in_white_space = self._before and chunk[:1].isspace()
-        runs = () if is_word or in_white_space or _JOINED.search(chunk) else _RUNS.findall(chunk)
+        is_ascii = chunk.isascii()
+        is_word = chunk.isalpha() and (is_ascii or _LATIN_WORD.fullmatch(chunk) is not None)
+        if is_word or self._before and chunk[:1].isspace():
+            runs = ()
+        elif is_ascii:
+            runs = () if _ASCII_JOINED.search(chunk) else _ASCII_RUNS.findall(chunk)
+        else:
+            runs = () if _JOINED.search(chunk) else _RUNS.findall(chunk)
         if len(runs) > 1:
             out = self[runs[0]] + b"".join(map(self._inner.__getitem__, runs[1:]))
         elif self._ignores_case and not _OWN_CASE_RULES.search(chunk) and chunk != (lower := chunk.lower()):

@@ -27,45 +27,59 @@ ROUNDS = 6
 #: New symbols of a round; with a vocabulary of 50,000 all symbols fit in 16 bits.
 RULES_PER_ROUND = 2500
 MIN_COUNT = 8
-_SLOTS = 1 << 22
+_SLOTS = 1 << 16
 BLOCKS = ("shard int, block int, start_in_shard long, n_tokens long, first_rule int, doc_ids array<long>, "
           "doc_tokens array<long>, rules binary, rule_lengths binary, symbols binary")
 
 
-def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent pairs as sorted codes, and each position's code (-1: none of them)."""
-    codes = symbols[:-1] << 32 | symbols[1:]
-    slots = (symbols[:-1] * 0x9E3779B1 ^ symbols[1:]) & (_SLOTS - 1)
-    # Slots are shared: what is rare in its slot is rare, the others are counted exactly.
-    often = np.bincount(slots, minlength=_SLOTS)[slots] >= MIN_COUNT
-    values, counts = np.unique(codes[often], return_counts=True)
-    best = np.argsort(-counts, kind="stable")[:RULES_PER_ROUND]
-    pairs = np.sort(values[best[counts[best] >= MIN_COUNT]])
-    if len(pairs):
-        at = np.flatnonzero(often)
-        place = np.minimum(np.searchsorted(pairs, codes[at]), len(pairs) - 1)
-        often[at] = pairs[place] == codes[at]
-    return pairs, np.where(often, codes, -1)
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (codes ^ codes >> 13 ^ codes >> 19) & (_SLOTS - 1)
+
+
+def _frequent_pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent codes, the positions that hold one, and which one each holds.
+
+    Codes are looked up in a small table.  Of those that share a slot there, one
+    is returned; the others are as frequent in the next round.
+    """
+    ordered = np.sort(codes)
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    counts = np.diff(first, append=len(ordered))
+    often = np.flatnonzero(counts >= MIN_COUNT)
+    pairs = ordered[first[often[np.argsort(-counts[often], kind="stable")[:RULES_PER_ROUND]]]]
+    if not len(pairs):
+        return pairs, np.empty(0, np.int64), np.empty(0, np.int64)
+    owner = np.zeros(_SLOTS, np.int32)
+    owner[_slots(pairs)] = np.arange(len(pairs))
+    pairs = pairs[owner[_slots(pairs)] == np.arange(len(pairs))]
+    owner[:] = 0
+    owner[_slots(pairs)] = np.arange(len(pairs))
+    held = owner[_slots(codes)]
+    at = np.flatnonzero(pairs[held] == codes)
+    return pairs, at, held[at]
 
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(rules, their expansion lengths, symbols).  Rule i makes two symbols out
     of symbol ``first_rule + i``; all ids must be under ``first_rule``."""
-    symbols, rules, lengths = ids.astype(np.int64), np.empty((0, 2), np.int64), np.empty(0, np.int64)
+    # Pairs of 16-bit symbols are sorted faster than those of wider ones.
+    bits, kind = (16, np.uint32) if first_rule + ROUNDS * RULES_PER_ROUND <= 1 << 16 else (32, np.uint64)
+    symbols, rules, lengths = ids.astype(kind), np.empty((0, 2), np.int64), np.empty(0, np.int64)
     for _ in range(ROUNDS):
-        if len(symbols) < 2:
+        if len(symbols) <= MIN_COUNT:
             break
-        pairs, codes = _frequent_pairs(symbols)
+        pairs, at, rule = _frequent_pairs(symbols[:-1] << bits | symbols[1:])
         if not len(pairs):
             break
         # Of overlapping pairs, every other one from the left is replaced.
-        at = np.flatnonzero(codes >= 0)
-        new_run = np.append(True, np.diff(at) > 1)
         order = np.arange(len(at))
-        at = at[(order - np.maximum.accumulate(np.where(new_run, order, 0))) % 2 == 0]
-        own = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
-        symbols[at] = first_rule + len(rules) + np.searchsorted(pairs, codes[at])
-        symbols = np.delete(symbols, at + 1)
+        new_run = np.append(True, np.diff(at) > 1)
+        kept = (order - np.maximum.accumulate(np.where(new_run, order, 0))) % 2 == 0
+        own = np.stack([pairs >> bits, pairs & ((1 << bits) - 1)], axis=1).astype(np.int64)
+        symbols[at[kept]] = first_rule + len(rules) + rule[kept]
+        left = np.ones(len(symbols), bool)
+        left[at[kept] + 1] = False
+        symbols = symbols[left]
         size = lambda s: np.where(s < first_rule, 1, np.append(lengths, 0)[np.maximum(s - first_rule, -1)])
         rules, lengths = np.concatenate([rules, own]), np.append(lengths, size(own).sum(axis=1))
     return rules, lengths, symbols
@@ -102,7 +116,14 @@ class Block:
         self._lengths, self._symbols = _unpacked(rule_lengths), _unpacked(symbols)
 
     def ids(self) -> np.ndarray:
-        return expand(self._symbols, self._rules, self._first_rule)
+        """All ids of the block; each rule is expanded once."""
+        first = self._first_rule
+        table = np.append(np.arange(first, dtype="<u4"), expand(np.arange(first, first + len(self._rules)), self._rules, first))
+        lengths = np.append(np.ones(first, np.int64), self._lengths)
+        begins = np.cumsum(lengths) - lengths
+        sizes = lengths[self._symbols]
+        ends = np.cumsum(sizes)
+        return table[np.repeat(begins[self._symbols] - ends + sizes, sizes) + np.arange(sizes.sum())]
 
     def slice(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the block; only symbols that reach into them are expanded."""
