@@ -17,7 +17,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fulgur.llm import jobs
+from fulgur.llm import jobs, repeated_passages
 from fulgur.llm.decontamination import benchmark_hits, without_benchmark
 from fulgur.llm.edited_counts import PRE_TOKEN, Edit, PieceCounts, TokenTree, edited_token_counts
 from fulgur.llm.fingerprints import simhash
@@ -75,7 +75,9 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert (read_document(spark, path, 7)[0] == ids_of(BYTES, ODD_TEXTS[7])).all()
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("group_bytes", [500, 16 << 20])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
     rng = random.Random(1)
     texts = ODD_TEXTS + [" ".join(rng.choice("ab") for _ in range(rng.randrange(60))) for _ in range(60)]
     seen, expected = set(), {}
