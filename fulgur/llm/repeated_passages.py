@@ -93,7 +93,9 @@ def _sequences(single: np.ndarray, size: int) -> np.ndarray:
     left = _sequences(single, half)
     right = left if size == 2 * half else _sequences(single, size - half)
     left = left[:max(0, len(single) - size + 1)]
-    return (left ^ (left >> np.uint64(31))) * _FACTOR + right[half:]
+    joined = (left ^ (left >> np.uint64(31))) * _FACTOR + right[half:]
+    # Mixed at each step: bare sums would be equal for words in another order.
+    return (joined ^ (joined >> np.uint64(32))) * _FACTOR
 
 
 def _least_groups(piece: _Piece, window: int) -> tuple[np.ndarray, np.ndarray]:

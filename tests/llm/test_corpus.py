@@ -95,6 +95,16 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, group_bytes):
     assert {row[0]: tuple(row[1:]) for row in found} == expected
 
 
+def test_passages_in_another_order_are_kept(spark):
+    words = [f"w{i}" for i in range(20)]
+    # The same words with two neighbours exchanged are another passage.
+    texts = [" ".join(words)] + [" ".join(words[:i] + [words[i + 1], words[i]] + words[i + 2:]) for i in range(19)]
+    # With copies, every passage is looked at.
+    texts += [text + " end" for text in texts]
+    rows = remove_repeated_passages(docs_of(spark, texts)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in rows) == [(i, 20 * (i >= 20)) for i in range(40)]
+
+
 def test_rows_delivered_twice_keep_their_words(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = docs_of(spark, [text, "short", text + " more"])
