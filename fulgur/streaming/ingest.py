@@ -109,7 +109,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, table_path: str,
         rows = _without_stored(rows, batch, table_path, batch_id)
     I.write_batch(rows, table_path, batch_id, ("kind", "day"))
     if may_repeat:
-        I.write_batch(offset_intervals(batch).coalesce(1), f"{table_path}/_offsets", batch_id)
+        # One file; only the few intervals go through one task, not the records.
+        I.write_batch(offset_intervals(batch).repartition(1), f"{table_path}/_offsets", batch_id)
     _store_newest(batch.sparkSession, table_path, batch_id)
 
 
@@ -119,7 +120,7 @@ def _store_newest(spark: SparkSession, table_path: str, batch_id: int) -> None:
     if any_path(spark, own):
         events = spark.read.schema("`timestamp` long, day date").option("basePath", table_path).parquet(own)
         newest = events.groupBy("day").agg(F.max("timestamp").alias("newest"))
-        I.write_batch(newest.coalesce(1), f"{table_path}/_newest", batch_id)
+        I.write_batch(newest.repartition(1), f"{table_path}/_newest", batch_id)
 
 
 def read_events(spark: SparkSession, table_path: str, since: int | None = None) -> DataFrame:
