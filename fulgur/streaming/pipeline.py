@@ -57,7 +57,7 @@ def store_tallies(spark: SparkSession, tables: str, batch_id: int, size_ms: int
     records = spark.read.schema(STORED).parquet(own).select(
         F.coalesce("struckTheGround", F.lit(False)).alias("ground"), t.alias("t"), tick_ms(F.col("arrival")).alias("tick"),
         window_from(t, size_ms).alias("from"), window_to(t, size_ms).alias("to"))
-    I.write_batch(L.tallies(records).coalesce(1), f"{tables}/tallies", batch_id)
+    I.write_batch(L.tallies(records).repartition(1), f"{tables}/tallies", batch_id)
 
 
 def append_fired_panes(spark: SparkSession, tables: str, batch_id: int) -> None:
@@ -80,7 +80,7 @@ def close_panes(spark: SparkSession, tables: str) -> None:
 def _append(spark: SparkSession, panes: DataFrame, tables: str, batch_id: int) -> None:
     held = _declared(spark, f"{tables}/counts", PANES).where(F.col("batch_id") != batch_id)
     new = panes.join(held.select("from", "to", "pane_index"), ["from", "to", "pane_index"], "left_anti")
-    I.write_batch(new.select("strikes", "from", "to", "pane_index", "timing").coalesce(1), f"{tables}/counts", batch_id)
+    I.write_batch(new.select("strikes", "from", "to", "pane_index", "timing").repartition(1), f"{tables}/counts", batch_id)
 
 
 def start_pipeline(spark: SparkSession, source: str | None, tables: str, checkpoint: str,

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from fulgur.operators import ingest as writes
 from fulgur.plans import archive, counts, ingest, panes, steps, topic
+from fulgur.sources.topic import read_topic
+from fulgur.streaming.ingest import ingest_batch
+from fulgur.streaming.pipeline import append_fired_panes, store_tallies
 from tests.conftest import data_dir
+from tests.trace import trace_records, write_files
 
 TOPIC_JOBS = [
     panes.strike_pane_history, panes.live_strike_counts, panes.lateness_classes,
@@ -63,3 +68,20 @@ def test_strikes_are_counted_before_they_meet_the_ticks(spark):
     below = plan[plan.index("SortMergeJoin"):]
     by_tick = re.search(r"Exchange hashpartitioning\(tick#\d+L?, \d+\)[^\n]*\n[^\n]*HashAggregate", below)
     assert by_tick, below
+
+
+def test_no_ingest_write_draws_its_work_into_one_task(spark, scratch_dir, monkeypatch):
+    """A coalesce to one partition would also run the aggregations before it in one task."""
+    plans, write = {}, writes.write_batch
+
+    def noted(df, path, *rest):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *rest)
+
+    monkeypatch.setattr(writes, "write_batch", noted)
+    write_files(f"{scratch_dir}/topic", trace_records(), per_file=12)
+    ingest_batch(read_topic(spark, f"{scratch_dir}/topic"), 0, f"{scratch_dir}/tables/ingest")
+    store_tallies(spark, f"{scratch_dir}/tables", 0)
+    append_fired_panes(spark, f"{scratch_dir}/tables", 0)
+    assert set(plans) == {"ingest", "_offsets", "_newest", "tallies", "counts"}
+    assert not [name for name, plan in plans.items() if re.search(r"Repartition 1, false", plan)]
