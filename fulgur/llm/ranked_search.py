@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fulgur.llm.tables import stored
+from fulgur.llm.tables import LARGE_ROWS, single_row_batches, stored
 
 #: A block ends after so many documents or points, whatever comes first.
 BLOCK_DOCUMENTS, BLOCK_POINTS = 1 << 14, 1 << 18
@@ -177,7 +177,7 @@ def impact_index(docs: DataFrame) -> tuple[DataFrame, int]:
         if block.doc_ids:
             yield block.row(documents, total)
 
-    return stored(docs.mapInArrow(build, _BLOCK), "impact-index"), documents
+    return stored(docs.mapInArrow(build, _BLOCK), "impact-index", **LARGE_ROWS), documents
 
 
 def _item_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,5 +244,8 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
     # Spark broadcasts the searches if they are small, and else pairs the blocks of both sides.
     found = index.drop("frequencies").crossJoin(searches).mapInArrow(search, _FOUND)
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("item_id", "rank", "doc_id", "score"))
+    ranked = (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+              .select("item_id", "rank", "doc_id", "score"))
+    # The batches' size counts when a job runs, so the search runs here.
+    with single_row_batches(docs.sparkSession):
+        return stored(ranked, "ranked-documents")

@@ -10,9 +10,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from fulgur.llm import ranked_search, repeated_bytes
+from fulgur.llm import ranked_search, repeated_bytes, tables
 from fulgur.llm.ranked_search import rank_documents
 from fulgur.llm.repeated_bytes import byte_repeats, maximal_repeats, remove_repeated_bytes
 from fulgur.llm.vector_codes import EntryTree, fit_codebooks, vector_codes
@@ -159,6 +160,23 @@ def test_ranking_matches_brute_force(spark, monkeypatch, block, width):
     assert sorted(map(tuple, found)) == best_documents(texts, items, 5)
 
 
+def test_large_rows_are_read_a_few_at_a_time(spark, scratch_dir):
+    rows = spark.range(0, 40, 1, 1).selectExpr("id", "randstr(1 << 20, 1) text")
+    [path] = tables.stored(rows, "large-rows", **tables.LARGE_ROWS).inputFiles()
+    groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) < 20 << 20
+
+
+def test_search_takes_one_block_at_a_time(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(ranked_search, "stored", lambda df, name, **options: sizes.append(
+        (name, spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))) or tables.stored(df, name, **options))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rank_documents(docs_of(spark, ["a b", "b c"]), spark.createDataFrame([(1, "b")], "item_id long, text string"), 3)
+    assert sizes[-1] == ("ranked-documents", "1")
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_ranking_of_empty_tables(spark):
     docs = docs_of(spark, ["x"])
     items = docs.selectExpr("doc_id item_id", "text")
