@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +25,7 @@ def to_degrees(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
     return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
 
 
-#: Centres up to this number go to every task; more are joined by group.
+#: Centres up to this number are kept by the driver and go to every task; more are joined by group.
 BROADCAST_CENTERS = 100_000
 
 
@@ -29,24 +36,77 @@ def kmeans_by_group(points: DataFrame, group: str, k: int,
 
     Seeds are the ``k`` points of each group with the smallest hash of
     ``id`` (a reproducible random choice; the rank filter runs map-side).
-    Each round assigns points to the nearest centre of their group, with the
-    group's centres as one array per group, and recomputes centres with a
-    partial aggregate, so a large group is never held by one task.  Rounds
-    end when no centre moves more than ``tolerance_km``; each longer move
-    lowers the summed squared distance, so that happens.  Centre tables are
-    checkpointed.
+    Each round assigns points to the nearest centre of their group and
+    recomputes centres from partial sums, so a large group is never held by
+    one task.  Rounds end when no centre moves more than ``tolerance_km``;
+    each longer move lowers the summed squared distance, so that happens.
+    Dense groups take a hundred rounds and more.
     """
     seed_order = Window.partitionBy(group).orderBy(F.xxhash64("id"), "id")
     centers = (points.withColumn("_r", F.row_number().over(seed_order)).where(F.col("_r") <= k)
                .select(group, (F.col("_r") - 1).cast("int").alias("center"), "x", "y", "z")
                .checkpoint())
-    points = points.persist()
     few_centers = centers.count() <= BROADCAST_CENTERS
+    return (_few_centers if few_centers else _many_centers)(points, centers, group, k, tolerance_km)
+
+
+def _packed(points: DataFrame, group: str, groups: pa.Array) -> DataFrame:
+    """Points as blocks of doubles: the number of the group in ``groups``, x, y and z."""
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = pc.index_in(batch[group], value_set=groups).to_numpy(zero_copy_only=False)
+            block = np.column_stack([number, *(batch[a].to_numpy() for a in "xyz")]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array([block.tobytes()])], ["block"])
+
+    return points.select(group, *"xyz").mapInArrow(pack, "block binary")
+
+
+def _block_sums(block: bytes, centers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each group in a block, the summed x, y and z and the number of the points nearest to each centre."""
+    points = np.frombuffer(block).reshape(-1, 4)
+    number, k = points[:, 0].astype(int), centers.shape[1]
+    present, place = np.unique(number, return_inverse=True)
+    distance = ((points[:, None, 1:] - centers[number]) ** 2).sum(axis=2)
+    cell = place * k + np.where(np.isnan(distance), np.inf, distance).argmin(axis=1)
+    sums = [np.bincount(cell, weights, len(present) * k) for weights in (*points.T[1:], None)]
+    yield from zip(present.tolist(), np.stack(sums, axis=1).reshape(-1, k, 4))
+
+
+def _few_centers(points: DataFrame, seeds: DataFrame, group: str, k: int, tolerance_km: float) -> DataFrame:
+    """Rounds over points packed once; only the centres and their sums pass through the driver."""
+    spark, table = points.sparkSession, seeds.toArrow()
+    groups = table[group].combine_chunks().unique()
+    at = pc.index_in(table[group], value_set=groups).to_numpy(), table["center"].to_numpy()
+    centers = np.full((len(groups), k, 3), np.nan)
+    centers[at] = np.column_stack([table[a].to_numpy() for a in "xyz"])
+    strikes = np.zeros((len(groups), k), int)
+    blocks = _packed(points, group, groups).rdd.map(lambda row: bytes(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+    moving = len(groups) > 0
+    while moving:
+        sent = spark.sparkContext.broadcast(centers)
+        sums = np.zeros((len(groups), k, 4))
+        for number, found in blocks.flatMap(lambda block: _block_sums(block, sent.value)).reduceByKey(add).collect():
+            sums[number] = found
+        sent.unpersist()
+        strikes = sums[:, :, 3].astype(int)
+        length = np.linalg.norm(sums[:, :, :3], axis=2, keepdims=True)
+        updated = np.where(strikes[:, :, None] > 0, sums[:, :, :3] / np.where(length > 0, length, np.nan), centers)
+        moved_km = np.linalg.norm(updated - centers, axis=2) * EARTH_RADIUS_KM
+        centers, moving = updated, bool((moved_km > tolerance_km).any())
+    blocks.unpersist()
+    columns = {group: table[group], "center": table["center"]}
+    columns |= {a: pa.array(centers[at][:, i]) for i, a in enumerate("xyz")} | {"strikes": pa.array(strikes[at])}
+    schema = seeds.select(group, "center", *"xyz", F.lit(0).cast("long").alias("strikes")).schema
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
+def _many_centers(points: DataFrame, centers: DataFrame, group: str, k: int, tolerance_km: float) -> DataFrame:
+    """The same rounds with the centres in checkpointed tables, one array per group."""
+    points = points.persist()
     moving = True
     while moving:
         per_group = centers.groupBy(group).agg(
             F.collect_list(F.struct("center", "x", "y", "z")).alias("cs"))
-        per_group = F.broadcast(per_group) if few_centers else per_group
         nearest = F.array_min(F.transform(
             "cs", lambda c: F.struct(
                 ((F.col("x") - c["x"]) ** 2 + (F.col("y") - c["y"]) ** 2

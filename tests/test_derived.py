@@ -1,6 +1,7 @@
 """Jobs whose result is checked by a property or a brute-force model."""
 
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from fulgur.operators import storms
 from fulgur.operators.records import distinct_records, parse_topic
 from fulgur.plans import archive, learning
 from fulgur.sources.store import read_table
@@ -136,6 +138,34 @@ def test_kmeans_centres_cover_each_day(spark):
         assert sum(c["strikes"] for c in cs) == counts[day]
 
 
+def _two_groups(spark, points):
+    """A made-up group of points around the equator, and one of two points."""
+    turn = F.col("id") * 0.7
+    x, y, z = storms.unit_vector(turn % 360, F.sin(turn) * 30)
+    placed = spark.range(points).select(F.col("id").cast("string").alias("id"), F.when(F.col("id") < 2, "small").otherwise("large").alias("g"),
+                                        x.alias("x"), y.alias("y"), z.alias("z"))
+    return placed.repartition(3)
+
+
+def test_kmeans_rounds_write_no_tables(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    assert storms.kmeans_by_group(_two_groups(spark, 40), "g", 4).count() == 6
+    assert len(set(os.listdir(folder)) - before) == 1, "only the seeds are checkpointed"
+
+
+def test_kmeans_is_the_same_with_many_centres(spark, monkeypatch):
+    def centres():
+        return {(r.g, r.center): (r.x, r.y, r.z, r.strikes) for r in storms.kmeans_by_group(_two_groups(spark, 12), "g", 3).collect()}
+
+    few = centres()
+    monkeypatch.setattr(storms, "BROADCAST_CENTERS", 0)
+    many = centres()
+    assert few.keys() == many.keys()
+    for key, centre in few.items():
+        assert centre == pytest.approx(many[key])
+
+
 def test_classifier_ranks_ground_strikes(spark):
     tables = data_dir("sf0.01")
     scored = learning.ground_strike_classifier(spark, tables)
