@@ -74,13 +74,16 @@ def parsed_records(topic: DataFrame, with_extra: bool = False) -> DataFrame:
     """Parse every record once, then drop export copies.  Filters applied
     afterwards (``is_event``, ``ground``) stay above the deduplication and
     so never repeat the parse."""
-    parsed = parse_topic(topic, with_extra=with_extra)
-    return parsed.dropDuplicates(RECORD_ID)
+    return dedupe_copies(parse_topic(topic, with_extra=with_extra))
 
 
 def dedupe_copies(topic: DataFrame) -> DataFrame:
-    """Drop rows repeated by overlapping exports of a recorded topic."""
-    return topic.dropDuplicates(RECORD_ID)
+    """Drop rows repeated by overlapping exports of a recorded topic.
+
+    Rows are dealt out first: copies are few, and looking for them before the
+    shuffle too would sort everything that a task reads, payloads included.
+    """
+    return topic.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,

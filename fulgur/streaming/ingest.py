@@ -70,7 +70,7 @@ def _without_stored(rows: DataFrame, batch: DataFrame, table_path: str, batch_id
     ones are skipped by their statistics.  Intervals of this batch id are an
     earlier try, to be replaced.
     """
-    rows = rows.dropDuplicates(RECORD_ID)
+    rows = I.dedupe_copies(rows)
     spark = rows.sparkSession
     path = f"{table_path}/_offsets"
     least = batch.agg(F.min("offset")).first()[0] if path_exists(spark, path) else None

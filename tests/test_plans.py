@@ -32,6 +32,12 @@ def test_each_payload_is_parsed_once(spark, job):
     assert plan.count("parseJson") <= value_scans
 
 
+def test_copies_are_dropped_without_sorting_what_a_task_reads(spark):
+    plan = _plan(writes.parsed_records(read_topic(spark, f"{data_dir('sf0.001')}/strike_topic.parquet")))
+    before_shuffle = plan[plan.rindex("Exchange"):]
+    assert "FileScan" in before_shuffle and "Sort" not in before_shuffle
+
+
 @pytest.mark.parametrize("job", [archive.top_cells_per_day, archive.strongest_strikes_per_day])
 def test_top_k_limits_each_group_before_the_shuffle(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
