@@ -55,26 +55,37 @@ def _bucket(offset: Column) -> Column:
 
 
 def offset_intervals(records: DataFrame) -> DataFrame:
-    """Runs of offsets without a gap: ``topic``, ``partition``, ``bucket``, ``first`` and ``last``."""
+    """Runs of offsets without a gap: ``topic``, ``partition``, ``bucket``, ``first`` and ``last``.
+
+    Offsets become bits of 64-bit words before the shuffle, so a task never sorts
+    single records.  A bucket is a whole number of words.
+    """
+    words = (records.groupBy("topic", "partition", F.shiftright("offset", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(offset & 63)))").alias("bits")))
+    ones = "filter(sequence(0, 63), i -> shiftright({}, i) & 1 = 1)"
+    runs = words.select("topic", "partition", F.shiftleft("word", 6).alias("start"), F.explode(F.arrays_zip(
+        F.expr(ones.format("bits & ~shiftleft(bits, 1)")).alias("first"),
+        F.expr(ones.format("bits & ~shiftrightunsigned(bits, 1)")).alias("last"))).alias("run"))
     keys = ["topic", "partition", "bucket"]
-    in_bucket = Window.partitionBy(*keys).orderBy("offset")
-    return (records.select("topic", "partition", _bucket(F.col("offset")).alias("bucket"), "offset").distinct()
-            .withColumn("run", F.col("offset") - F.row_number().over(in_bucket))
-            .groupBy(*keys, "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run"))
+    in_bucket = Window.partitionBy(*keys).orderBy("first")
+    return (runs.select("topic", "partition", _bucket(F.col("start")).alias("bucket"),
+                        (F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.last")).alias("last"))
+            .withColumn("run", F.col("last") - F.sum(F.col("last") - F.col("first") + 1).over(in_bucket))
+            .groupBy(*keys, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run"))
 
 
-def _without_stored(rows: DataFrame, batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+def _without_stored(rows: DataFrame, brought: DataFrame, table_path: str, batch_id: int) -> DataFrame:
     """Drop copies within the batch and records that other batches have stored.
 
-    Only intervals that reach the batch's least offset are read; files of older
+    ``brought`` has the batch's own intervals of offsets.  Only stored intervals that reach the batch's least offset are read; files of older
     ones are skipped by their statistics.  Intervals of this batch id are an
     earlier try, to be replaced.
     """
+    least = brought.agg(F.min("first")).first()[0]
     rows = I.dedupe_copies(rows)
     spark = rows.sparkSession
     path = f"{table_path}/_offsets"
-    least = batch.agg(F.min("offset")).first()[0] if path_exists(spark, path) else None
-    if least is None:
+    if least is None or not path_exists(spark, path):
         return rows
     stored = (spark.read.schema(INTERVALS).parquet(path)
               .where((F.col("batch_id") != batch_id) & (F.col("last") >= least)).drop("batch_id").alias("s"))
@@ -105,12 +116,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, table_path: str,
     rows = I.ingest_rows(by_payload_time(parsed) if payload_time else parsed)
     if strict:
         rows = _all_good(rows)
-    if may_repeat:
-        rows = _without_stored(rows, batch, table_path, batch_id)
-    I.write_batch(rows, table_path, batch_id, ("kind", "day"))
     if may_repeat:
         # One file; only the few intervals go through one task, not the records.
-        I.write_batch(offset_intervals(batch).repartition(1), f"{table_path}/_offsets", batch_id)
+        brought = offset_intervals(batch).repartition(1).persist()
+        try:
+            I.write_batch(_without_stored(rows, brought, table_path, batch_id), table_path, batch_id, ("kind", "day"))
+            I.write_batch(brought, f"{table_path}/_offsets", batch_id)
+        finally:
+            brought.unpersist()
+    else:
+        I.write_batch(rows, table_path, batch_id, ("kind", "day"))
     _store_newest(batch.sparkSession, table_path, batch_id)
 
 

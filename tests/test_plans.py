@@ -7,7 +7,7 @@ import pytest
 from fulgur.operators import ingest as writes
 from fulgur.plans import archive, counts, ingest, panes, steps, topic
 from fulgur.sources.topic import read_topic
-from fulgur.streaming.ingest import ingest_batch
+from fulgur.streaming.ingest import ingest_batch, offset_intervals
 from fulgur.streaming.pipeline import append_fired_panes, store_tallies
 from tests.conftest import data_dir
 from tests.trace import trace_records, write_files
@@ -91,3 +91,10 @@ def test_no_ingest_write_draws_its_work_into_one_task(spark, scratch_dir, monkey
     append_fired_panes(spark, f"{scratch_dir}/tables", 0)
     assert set(plans) == {"ingest", "_offsets", "_newest", "tallies", "counts"}
     assert not [name for name, plan in plans.items() if re.search(r"Repartition 1, false", plan)]
+
+
+def test_offsets_meet_as_bits_of_words(spark, scratch_dir):
+    """Single offsets compress so well that one task would sort millions of them."""
+    write_files(f"{scratch_dir}/topic", trace_records(), per_file=12)
+    plan = _plan(offset_intervals(read_topic(spark, f"{scratch_dir}/topic")))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*offset", plan), plan
