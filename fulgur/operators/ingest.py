@@ -77,13 +77,21 @@ def parsed_records(topic: DataFrame, with_extra: bool = False) -> DataFrame:
     return dedupe_copies(parse_topic(topic, with_extra=with_extra))
 
 
-def dedupe_copies(topic: DataFrame) -> DataFrame:
+#: Records that a task looks through at once for copies, payloads included.
+ROWS_PER_TASK = 200_000
+
+
+def dedupe_copies(topic: DataFrame, records: int | None = None) -> DataFrame:
     """Drop rows repeated by overlapping exports of a recorded topic.
 
     Rows are dealt out first: copies are few, and looking for them before the
-    shuffle too would sort everything that a task reads, payloads included.
+    shuffle too would sort everything that a task reads, payloads included.  A large
+    topic is dealt out by its number of ``records``, counted here if not given: Spark
+    goes by compressed bytes, and payloads take many times that in memory.
     """
-    return topic.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
+    tasks = (topic.count() if records is None else records) // ROWS_PER_TASK
+    large = tasks > topic.sparkSession.sparkContext.defaultParallelism
+    return topic.repartition(*([tasks] if large else []), *RECORD_ID).dropDuplicates(RECORD_ID)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,

@@ -81,8 +81,8 @@ def _without_stored(rows: DataFrame, brought: DataFrame, table_path: str, batch_
     ones are skipped by their statistics.  Intervals of this batch id are an
     earlier try, to be replaced.
     """
-    least = brought.agg(F.min("first")).first()[0]
-    rows = I.dedupe_copies(rows)
+    records, least = brought.agg(F.sum(F.col("last") - F.col("first") + 1), F.min("first")).first()
+    rows = I.dedupe_copies(rows, records or 0)
     spark = rows.sparkSession
     path = f"{table_path}/_offsets"
     if least is None or not path_exists(spark, path):

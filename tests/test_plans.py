@@ -98,3 +98,11 @@ def test_offsets_meet_as_bits_of_words(spark, scratch_dir):
     write_files(f"{scratch_dir}/topic", trace_records(), per_file=12)
     plan = _plan(offset_intervals(read_topic(spark, f"{scratch_dir}/topic")))
     assert not re.search(r"Exchange hashpartitioning\([^)]*offset", plan), plan
+
+
+def test_large_topics_are_dealt_out_by_their_records(spark, monkeypatch):
+    monkeypatch.setattr(writes, "ROWS_PER_TASK", 10)
+    topic = spark.range(500).selectExpr("string(id % 2) topic", "cast(id % 3 as int) partition", "id div 2 offset", "'{}' value")
+    once = writes.dedupe_copies(topic)
+    assert once.rdd.getNumPartitions() == 50
+    assert once.count() == topic.select("topic", "partition", "offset").distinct().count()
