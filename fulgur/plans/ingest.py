@@ -20,7 +20,7 @@ from fulgur.plans.panes import recorded_clock
 from fulgur.plans.sql_common import CLASSES, PANES, TOPIC_RECORDS, TYPED_PAYLOAD, records_from
 from fulgur.session import apply_defaults, fresh_dir
 from fulgur.sources.store import read_table, table_path
-from fulgur.streaming.ingest import event_table, read_events, run_ingest
+from fulgur.streaming.ingest import event_table, offset_intervals, read_events, run_ingest
 from fulgur.streaming.pipeline import close_panes, run_pipeline, start_pipeline, stored_panes, stored_tallies
 
 
@@ -95,7 +95,7 @@ def audit(topic: DataFrame, stored: str) -> DataFrame:
     ``stored`` hold as events (``stored``) or ``quarantined``, and the ``ground`` strikes among the
     events that were ``counted`` or ``dropped``."""
     spark, keys = topic.sparkSession, ["topic", "partition"]
-    records = topic.select(*keys, "offset").distinct().groupBy(*keys).agg(F.count("*").alias("records"))
+    records = offset_intervals(topic).groupBy(*keys).agg(F.sum(F.col("last") - F.col("first") + 1).alias("records"))
     kept = spark.read.schema("kind string, topic string, `partition` int, event_time timestamp, arrival timestamp, "
                              "struckTheGround boolean").parquet(f"{stored}/ingest")
     t = millis(F.col("event_time"))
