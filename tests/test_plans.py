@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fulgur.operators import clusters
 from fulgur.operators import ingest as writes
 from fulgur.plans import archive, counts, ingest, panes, steps, topic
 from fulgur.sources.topic import read_topic
@@ -106,3 +107,13 @@ def test_large_topics_are_dealt_out_by_their_records(spark, monkeypatch):
     once = writes.dedupe_copies(topic)
     assert once.rdd.getNumPartitions() == 50
     assert once.count() == topic.select("topic", "partition", "offset").distinct().count()
+
+
+def test_clusters_link_numbered_cells_once(spark, monkeypatch):
+    edges, link = [], clusters.connected_components
+    monkeypatch.setattr(clusters, "connected_components", lambda df: edges.append(df) or link(df))
+    strikes = spark.range(200).selectExpr("cast(id as string) id", "id * 1000 t", "id % 20 / 50d lon", "id div 20 / 50d lat")
+    clusters.strike_clusters(strikes).count()
+    links = [tuple(sorted(pair)) for pair in edges[0].where("src <> dst").collect()]
+    assert links and edges[0].dtypes == [("src", "bigint"), ("dst", "bigint")]
+    assert len(links) == len(set(links))
