@@ -117,3 +117,8 @@ def test_clusters_link_numbered_cells_once(spark, monkeypatch):
     links = [tuple(sorted(pair)) for pair in edges[0].where("src <> dst").collect()]
     assert links and edges[0].dtypes == [("src", "bigint"), ("dst", "bigint")]
     assert len(links) == len(set(links))
+
+
+def test_tracks_place_strikes_in_clusters_once(spark):
+    plan = archive.storm_tracks(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1, plan
